@@ -76,11 +76,12 @@ def timed_counts(counts: DataFrame) -> DataFrame:
     return counts.withColumn("count_time", cf.count_time())
 
 
-def nearest_reports(counts: DataFrame, lines: DataFrame) -> DataFrame:
+def nearest_reports(counts: DataFrame, lines: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per count row, its authority's nearest report less than a day away.
 
     Ties go to the earlier report, then the smaller description (NULL first).
     Report columns are NULL when none qualifies or the count time is NULL.
+    ``carry`` names further count columns to keep beside the result.
     """
     c = timed_counts(counts)
     reports = _one_per_time(
@@ -94,7 +95,7 @@ def nearest_reports(counts: DataFrame, lines: DataFrame) -> DataFrame:
     joined = c.join(nearest, [AUTH, "count_time"], "left")
     return joined.select(
         "count_point_id", "direction_of_travel", "count_date", "hour", AUTH,
-        "count_time", "report_time", "description", "distance",
+        "count_time", "report_time", "description", "distance", *carry,
     )
 
 
