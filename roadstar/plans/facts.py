@@ -134,21 +134,25 @@ def weather_coverage(counts: DataFrame, lines: DataFrame) -> DataFrame:
 
 # -- reference-mode facts ----------------------------------------------------------
 
-def _fact_inputs(counts: DataFrame, lines: DataFrame, d_road: DataFrame, d_weather: DataFrame):
-    """Count rows with a road id and time, and the per-key nearest matching report."""
+def _fact_inputs(counts: DataFrame, reports: DataFrame, d_road: DataFrame, d_weather: DataFrame):
+    """Count rows with a road id and time, and the per-key nearest matching report.
+
+    ``reports`` holds parsed reports: ``ons``, ``timestamp`` and ``description``.
+    """
     c = (
         timed_counts(counts)
         .where(F.col("count_time").isNotNull())
         .join(d_road, schemas.ROAD_KEY, "inner")
         .select("direction_of_travel", "count_time", AUTH, "D_road_id", *schemas.VEHICLE_COLUMNS)
     )
-    reports = _one_per_time(
-        timed_reports(lines).join(d_weather, "description", "inner")
+    matched = _one_per_time(
+        reports.where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
+        .join(d_weather, "description", "inner")
         .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
         "ons", "report_time", "D_weather_id",
     )
     nearest = nearest_event(
-        c.select(F.col(AUTH).alias("ons"), "count_time"), reports,
+        c.select(F.col(AUTH).alias("ons"), "count_time"), matched,
         "ons", "count_time", "report_time", DAY, ["D_weather_id"],
     ).where(F.col("distance").isNotNull()).withColumnRenamed("ons", AUTH)
     return c, nearest
@@ -156,6 +160,12 @@ def _fact_inputs(counts: DataFrame, lines: DataFrame, d_road: DataFrame, d_weath
 
 def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
                 d_weather: DataFrame) -> DataFrame:
+    """Facts from count rows and raw weather lines; see :func:`rides_facts_from_reports`."""
+    return rides_facts_from_reports(counts, parsed_reports(lines), d_road, d_weather)
+
+
+def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: DataFrame,
+                             d_weather: DataFrame) -> DataFrame:
     """Facts as the established load computes them.
 
     A count row needs all five road parts, a count time and a report of its
@@ -165,7 +175,7 @@ def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
     The nearest report is already the best candidate of its row, so the choice
     is a ``min`` over a struct: an aggregate with a map-side partial step.
     """
-    c, nearest = _fact_inputs(counts, lines, d_road, d_weather)
+    c, nearest = _fact_inputs(counts, reports, d_road, d_weather)
     candidates = c.join(nearest, [AUTH, "count_time"], "inner")
     order = F.struct(
         "distance", "report_time", "D_weather_id", AUTH, "direction_of_travel",
@@ -197,7 +207,7 @@ def fact_row_loss(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
         .alias("fate"),
         F.lit(1).cast("bigint").alias("n"),
     ).where(F.col("fate").isNotNull())
-    c, nearest = _fact_inputs(counts, lines, d_road, d_weather)
+    c, nearest = _fact_inputs(counts, parsed_reports(lines), d_road, d_weather)
     matched = c.join(nearest.select(AUTH, "count_time", F.lit(True).alias("_hit")),
                      [AUTH, "count_time"], "left")
     no_report = matched.where(F.col("_hit").isNull()).select(

@@ -119,23 +119,23 @@ class Warehouse:
             raise MissingColumns(f"{table}: missing column(s) {', '.join(missing)}")
         return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
 
-    def append(self, table: str, df: DataFrame) -> None:
+    def append(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append ``df`` to ``table``, matching columns by name and casting.
 
         A missing column fails before anything is written; a value that cannot
         be cast fails the write job, which then commits nothing.
         """
         if not self.exists(table):
-            self.create_table(table)
+            self.create_table(table, schema)
         self._by_name(table, df).write.insertInto(self.qualified(table), overwrite=False)
 
-    def replace(self, table: str, df: DataFrame) -> str:
+    def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> str:
         """Write ``df`` as the new content of ``table`` and swap it in atomically.
 
         Returns the new version folder.
         """
         if not self.exists(table):
-            self.create_table(table)
+            self.create_table(table, schema)
         aligned = self._by_name(table, df)
         path = self._new_version(table)
         aligned.write.mode("errorifexists").orc(path)
