@@ -51,14 +51,26 @@ def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
 class StarLoad:
     """One load of the star schema from an input location into a warehouse."""
 
-    def __init__(self, spark: SparkSession, location: str, warehouse: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, location: str | None, warehouse: Warehouse | None = None,
+                 frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
         self.wh = warehouse or Warehouse.for_session(spark)
-        self.counts = inputs.counts(spark, location)
-        self.lines = inputs.weather_lines(spark, location)
-        self.authorities = inputs.authorities(spark, location)
-        self.regions = inputs.regions(spark, location)
+        if frames:
+            self.counts, self.lines = frames["counts"], frames["lines"]
+            self.authorities, self.regions = frames["authorities"], frames["regions"]
+        else:
+            self.counts = inputs.counts(spark, location)
+            self.lines = inputs.weather_lines(spark, location)
+            self.authorities = inputs.authorities(spark, location)
+            self.regions = inputs.regions(spark, location)
+
+    @classmethod
+    def from_frames(cls, spark: SparkSession, warehouse: Warehouse, counts: DataFrame,
+                    lines: DataFrame, authorities: DataFrame, regions: DataFrame) -> "StarLoad":
+        """A load over DataFrames instead of an input location."""
+        return cls(spark, None, warehouse, {"counts": counts, "lines": lines,
+                                            "authorities": authorities, "regions": regions})
 
     def fingerprint(self) -> str:
         return input_fingerprint(
