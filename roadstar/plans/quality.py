@@ -100,31 +100,48 @@ def _as_text(col: F.Column, dtype: T.DataType) -> F.Column:
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct values, minimum and maximum as text.
 
-    One aggregation computes every column's statistics in a single scan; the
-    result (one row) is reshaped to one row per column.
+    One scan stacks every cell as (column index, text, numeric value) and
+    counts each distinct cell with map-side partial aggregation, so the
+    shuffle carries distinct values, not rows.  A second, small aggregation
+    per column derives the statistics: numbers are compared as numbers
+    (``min_by`` on the numeric value keeps the original text), strings by
+    code point.  Floating-point extremes are written in plain decimal form.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(table.schema.fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [
-            F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
-            F.min(c).alias(f"_mn{i}"),
-            F.max(c).alias(f"_mx{i}"),
-        ]
-    one = table.agg(*aggs)
-    entries = [
+    fields = table.schema.fields
+    numeric = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.NumericType)]
+    floating = [i for i, f in enumerate(fields) if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    cells = F.array(*[
         F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").cast("bigint").alias("n_rows"),
-            (F.col("_rows") - F.col(f"_nn{i}")).cast("bigint").alias("n_null"),
-            F.col(f"_nd{i}").cast("bigint").alias("n_distinct"),
-            _as_text(F.col(f"_mn{i}"), f.dataType).alias("min_value"),
-            _as_text(F.col(f"_mx{i}"), f.dataType).alias("max_value"),
+            F.lit(i).alias("i"),
+            F.col(f"`{f.name}`").cast("string").alias("v"),
+            (F.col(f"`{f.name}`").cast("double") if i in numeric
+             else F.lit(None).cast("double")).alias("num"),
         )
-        for i, f in enumerate(table.schema.fields)
-    ]
-    return one.select(F.inline(F.array(*entries)))
+        for i, f in enumerate(fields)
+    ])
+    per_value = table.select(F.inline(cells)).groupBy("i", "v", "num").agg(
+        F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("i").agg(
+        F.sum("n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
+        F.count("v").cast("bigint").alias("n_distinct"),
+        F.min("v").alias("_smin"), F.max("v").alias("_smax"),
+        F.min_by("v", "num").alias("_nmin"), F.max_by("v", "num").alias("_nmax"),
+        F.min("num").alias("_fmin"), F.max("num").alias("_fmax"),
+    )
+
+    def pick(smallest: bool) -> F.Column:
+        text, exact, number = ("_smin", "_nmin", "_fmin") if smallest else ("_smax", "_nmax", "_fmax")
+        out = F.col(text)
+        if numeric:
+            out = F.when(F.col("i").isin(numeric), F.col(exact)).otherwise(out)
+        if floating:
+            out = F.when(F.col("i").isin(floating), _as_text(F.col(number), T.DoubleType())).otherwise(out)
+        return out
+
+    names = F.element_at(F.array(*[F.lit(f.name) for f in fields]), F.col("i") + 1)
+    return per_col.select(names.alias("column_name"), "n_rows", "n_null", "n_distinct",
+                          pick(True).alias("min_value"), pick(False).alias("max_value"))
 
 
 def year_disagreements(counts: DataFrame) -> DataFrame:
