@@ -49,13 +49,39 @@ def rows(records, digits=6):
     return Counter(tuple(_norm(v, digits) for v in r) for r in records)
 
 
+def _close(a, b, tol=1e-9):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def _pair_up(missing: Counter, extra: Counter):
+    """Match leftover rows that differ only by float rounding."""
+    left = list(missing.elements())
+    right = list(extra.elements())
+    unmatched = []
+    for row in left:
+        for i, other in enumerate(right):
+            if len(row) == len(other) and all(_close(a, b) for a, b in zip(row, other)):
+                right.pop(i)
+                break
+        else:
+            unmatched.append(row)
+    return unmatched, right
+
+
 def assert_matches_sql(df, location: str, sql: str, digits: int = 6):
     names, expected = duck(location, sql)
     got = df.select(*names).collect()
-    exp_rows, got_rows = rows(expected, digits), rows([tuple(r) for r in got], digits)
-    missing = exp_rows - got_rows
-    extra = got_rows - exp_rows
+    exp_rows = rows(expected, digits)
+    got_rows = rows([tuple(r) for r in got], digits)
+    missing, extra = _pair_up(exp_rows - got_rows, got_rows - exp_rows)
+    if missing or extra:
+        exact_missing, exact_extra = _pair_up(
+            rows(expected, 15) - rows([tuple(r) for r in got], 15),
+            rows([tuple(r) for r in got], 15) - rows(expected, 15))
+        missing, extra = exact_missing, exact_extra
     assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"e.g. missing {list(missing)[:3]} extra {list(extra)[:3]}")
+        f"{len(missing)} rows missing, {len(extra)} extra; "
+        f"e.g. missing {missing[:3]} extra {extra[:3]}")
     return len(got)
