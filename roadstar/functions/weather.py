@@ -65,10 +65,20 @@ def colon_count(value: str = "value") -> Column:
     return F.length(F.col(value)) - F.length(F.regexp_replace(F.col(value), ":", ""))
 
 
-def observation_description(value: str = "value") -> Column:
-    """Everything after the second ``:``, whitespace trimmed; may hold more colons."""
+def after_second_colon(value: str = "value") -> Column:
+    """Everything after the second ``:`` (may hold more colons); NULL with fewer than two."""
     rest = F.regexp_extract(F.col(value), r"(?s)^[^:]*:[^:]*:(.*)$", 1)
-    return F.when(colon_count(value) >= 2, F.regexp_replace(rest, r"^\s+|\s+$", ""))
+    return F.when(colon_count(value) >= 2, rest)
+
+
+def observation_description(value: str = "value") -> Column:
+    """Everything after the second ``:``, whitespace trimmed."""
+    return F.regexp_replace(after_second_colon(value), r"^\s+|\s+$", "")
+
+
+def whole_description(value: str = "value") -> Column:
+    """Everything after the second ``:``, spaces trimmed: the lossless fact reading."""
+    return F.trim(after_second_colon(value))
 
 
 def normalised_description(description: Column) -> Column:

@@ -43,11 +43,16 @@ AUTH = schemas.COUNT_AUTHORITY
 # -- the weather log as the fact load reads it ---------------------------------
 
 def parsed_reports(lines: DataFrame) -> DataFrame:
-    """Every line as (ons, timestamp, description); never fails on a bad line."""
+    """Every line as (ons, timestamp, description); never fails on a bad line.
+
+    Columns of ``lines`` other than ``value`` are carried along.
+    """
+    extra = [c for c in lines.columns if c != "value"]
     return lines.select(
         wf.authority("value").alias("ons"),
         wf.report_epoch("value").alias("timestamp"),
         wf.fact_description("value").alias("description"),
+        *extra,
     )
 
 
@@ -235,14 +240,18 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
     The road id is matched NULL-safely, the time id is NULL when the date or
     hour is unusable, and the weather id is that of the nearest report of the
     authority under a day away (earlier report, then smaller id, NULL first),
-    NULL when there is none or the description is not in ``d_weather``.
+    NULL when there is none or the description is not in ``d_weather``.  A
+    report's description here is all text after the second colon, so a
+    description holding a colon is read whole rather than cut.
     """
     key = schemas.ROAD_KEY
     road = d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key])
     t = timed_counts(counts)
     with_road = t.join(road, [t[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
+    whole = timed_reports(lines.select("value", wf.whole_description("value").alias("_whole")))
     reports = _one_per_time(
-        timed_reports(lines).join(d_weather, "description", "left")
+        whole.select("ons", "timestamp", F.col("_whole").alias("description"))
+        .join(d_weather, "description", "left")
         .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
         "ons", "report_time", "D_weather_id",
     )
@@ -422,8 +431,14 @@ FROM ranked k CROSS JOIN d_vehicle_type v WHERE k.rn = 1
 
 RIDES_FACTS_LOSSLESS_SQL = "WITH " + ",\n".join([TIMED_COUNTS, PARSED_REPORTS, ROAD_DIM, WEATHER_DIM,
                                                  VEHICLE_TYPE_DIM, """
+whole AS (
+  SELECT p.ons, p.report_time,
+         CASE WHEN length(p.value) - length(replace(p.value, ':', '')) >= 2
+              THEN trim(regexp_extract(p.value, '^[^:]*:[^:]*:(.*)$', 1), ' ') END AS description
+  FROM parsed p
+),
 rep AS (
-  SELECT p.ons, p.report_time, w.D_weather_id FROM parsed p LEFT JOIN d_weather w USING (description)
+  SELECT p.ons, p.report_time, w.D_weather_id FROM whole p LEFT JOIN d_weather w USING (description)
   WHERE p.report_time IS NOT NULL AND p.ons IS NOT NULL
 ),
 keys AS (SELECT DISTINCT local_authoirty_ons_code, count_time FROM timed WHERE count_time IS NOT NULL),
