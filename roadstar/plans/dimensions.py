@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadstar import schemas
 from roadstar.functions import counts as cf
 from roadstar.functions import weather as wf
+from roadstar.operators.joins import broadcast_if_small
 from roadstar.operators.keys import dense_ids
 from roadstar.plans.sql_parts import ROAD_DIM, TIMED_COUNTS, WEATHER_DIM
 from roadstar.sources import inputs
@@ -23,11 +24,10 @@ from roadstar.sources import inputs
 def region_authority_dim(authorities: DataFrame, regions: DataFrame) -> DataFrame:
     """Inner join on ``region_ons_code``; repeated authority rows stay repeated.
 
-    Both lookups are small and fixed, so the planner broadcasts ``regions``
-    from its file statistics; no hint is needed.
+    ``regions`` is broadcast after a size check.
     """
     joined = authorities.where(F.col("region_ons_code").isNotNull()).join(
-        regions, "region_ons_code", "inner")
+        broadcast_if_small(regions), "region_ons_code", "inner")
     return joined.select(
         F.col("region_id").cast("string").alias("region_id"),
         "region_name",

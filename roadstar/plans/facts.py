@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from roadstar import schemas
 from roadstar.functions import counts as cf
 from roadstar.functions import weather as wf
+from roadstar.operators.joins import broadcast_if_small
 from roadstar.operators.reshape import unpivot_with_ids
 from roadstar.operators.temporal import band_join, nearest_event
 from roadstar.plans import dimensions as dims
@@ -147,12 +148,12 @@ def _fact_inputs(counts: DataFrame, reports: DataFrame, d_road: DataFrame, d_wea
     c = (
         timed_counts(counts)
         .where(F.col("count_time").isNotNull())
-        .join(d_road, schemas.ROAD_KEY, "inner")
+        .join(broadcast_if_small(d_road), schemas.ROAD_KEY, "inner")
         .select("direction_of_travel", "count_time", AUTH, "D_road_id", *schemas.VEHICLE_COLUMNS)
     )
     matched = _one_per_time(
         reports.where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
-        .join(d_weather, "description", "inner")
+        .join(broadcast_if_small(d_weather), "description", "inner")
         .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
         "ons", "report_time", "D_weather_id",
     )
@@ -277,12 +278,12 @@ def distinct_authorities(d_region_authority: DataFrame) -> DataFrame:
 def vehicles_by_region_weather_type(facts: DataFrame, d_region_authority: DataFrame,
                                     d_weather: DataFrame, d_vehicle_type: DataFrame) -> DataFrame:
     """Vehicles per (region, weather description, vehicle type) over the facts."""
-    ra = distinct_authorities(d_region_authority).select(
-        "local_authority_ons_code", "region_ons_code", "region_name")
+    ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
+        "local_authority_ons_code", "region_ons_code", "region_name"))
     joined = (
         facts.join(ra, facts[AUTH] == ra["local_authority_ons_code"], "inner")
-        .join(d_weather, "D_weather_id", "inner")
-        .join(d_vehicle_type, "D_vehicle_type_id", "inner")
+        .join(broadcast_if_small(d_weather), "D_weather_id", "inner")
+        .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id", "inner")
     )
     return joined.groupBy("region_ons_code", "region_name", "description", "name").agg(
         F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("bigint").alias("vehicles")
@@ -296,15 +297,15 @@ def denormalized_rides(facts: DataFrame, d_time: DataFrame, d_road: DataFrame,
                        d_weather: DataFrame, d_vehicle_type: DataFrame,
                        d_region_authority: DataFrame) -> DataFrame:
     """The facts with every dimension attribute beside them, one row per fact."""
-    ra = distinct_authorities(d_region_authority).select(
-        "local_authority_ons_code", "local_authority_name", "region_name")
+    ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
+        "local_authority_ons_code", "local_authority_name", "region_name"))
     joined = (
-        facts.join(d_time.select("D_time_id", "year", "month", "day", "hour", "dayOfWeek"),
-                   "D_time_id", "left")
-        .join(d_road.select("D_road_id", "road_name", "road_category", "road_type"),
+        facts.join(broadcast_if_small(d_time.select("D_time_id", "year", "month", "day", "hour",
+                                                    "dayOfWeek")), "D_time_id", "left")
+        .join(broadcast_if_small(d_road.select("D_road_id", "road_name", "road_category", "road_type")),
               "D_road_id", "left")
-        .join(d_weather, "D_weather_id", "left")
-        .join(d_vehicle_type, "D_vehicle_type_id", "left")
+        .join(broadcast_if_small(d_weather), "D_weather_id", "left")
+        .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id", "left")
         .join(ra, facts[AUTH] == ra["local_authority_ons_code"], "left")
     )
     return joined.select(

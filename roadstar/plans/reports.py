@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadstar import schemas
 from roadstar.functions import counts as cf
+from roadstar.operators.joins import broadcast_if_small
 from roadstar.operators.ranking import top_n_per_group
 from roadstar.plans.sql_parts import AUTHORITY_REGION, TIMED_COUNTS, VEHICLES
 from roadstar.sources import inputs
@@ -27,11 +28,7 @@ def with_vehicles(counts: DataFrame) -> DataFrame:
 
 
 def authority_regions(authorities: DataFrame, regions: DataFrame) -> DataFrame:
-    """One row per authority code with its region; codes without a region drop out.
-
-    Both lookups are fixed-size, so the planner broadcasts the result by its
-    file statistics when it joins the counts.
-    """
+    """One row per authority code with its region; codes without a region drop out."""
     return (
         authorities.select(F.col("local_authority_ons_code").alias(AUTH), "region_ons_code")
         .distinct()
@@ -40,7 +37,8 @@ def authority_regions(authorities: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def counts_with_region(counts: DataFrame, authorities: DataFrame, regions: DataFrame) -> DataFrame:
-    return counts.join(authority_regions(authorities, regions), AUTH, "inner")
+    """Count rows with their region; the lookup is broadcast after a size check."""
+    return counts.join(broadcast_if_small(authority_regions(authorities, regions)), AUTH, "inner")
 
 
 # -- totals --------------------------------------------------------------------------
