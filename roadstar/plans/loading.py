@@ -52,10 +52,14 @@ class StarLoad:
     """One load of the star schema from an input location into a warehouse."""
 
     def __init__(self, spark: SparkSession, location: str | None, warehouse: Warehouse | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, mode: str = "reference"):
+        if mode not in ("reference", "lossless"):
+            raise ValueError(f"unknown fact mode {mode!r}")
         self.spark = spark
         self.location = location
+        self.mode = mode
         self.wh = warehouse or Warehouse.for_session(spark)
+        self._fingerprint: str | None = None
         if frames:
             self.counts, self.lines = frames["counts"], frames["lines"]
             self.authorities, self.regions = frames["authorities"], frames["regions"]
@@ -73,8 +77,14 @@ class StarLoad:
                                             "authorities": authorities, "regions": regions})
 
     def fingerprint(self) -> str:
-        return input_fingerprint(
-            self.spark, [self.counts, self.lines, self.authorities, self.regions])
+        if self._fingerprint is None:
+            self._fingerprint = input_fingerprint(
+                self.spark, [self.counts, self.lines, self.authorities, self.regions])
+        return self._fingerprint
+
+    def table_fingerprint(self, table: str, fingerprint: str) -> str:
+        """Facts also depend on the mode; the dimensions only on the input."""
+        return f"{fingerprint}:{self.mode}" if table == "f_rides" else fingerprint
 
     def build(self, table: str) -> DataFrame:
         if table == "d_region_authority":
@@ -88,13 +98,42 @@ class StarLoad:
         if table == "d_weather":
             return dims.weather_dim(self.lines)
         if table == "f_rides":
-            return facts.rides_facts(self.counts, self.lines, self.wh.read("d_road"),
-                                     self.wh.read("d_weather"))
+            build = facts.rides_facts if self.mode == "reference" else facts.rides_facts_lossless
+            return build(self.counts, self.lines, self.wh.read("d_road"), self.wh.read("d_weather"))
         raise ValueError(f"unknown table {table}")
 
     def write(self, table: str, fingerprint: str) -> None:
         location = self.wh.replace(table, self.build(table))
-        self.wh.record_complete(table, fingerprint, location, self.wh.read(table).count())
+        self.wh.record_complete(table, self.table_fingerprint(table, fingerprint), location,
+                                self.wh.read(table).count())
+
+    def is_complete(self, table: str, fingerprint: str) -> bool:
+        return self.wh.completed(table, self.table_fingerprint(table, fingerprint))
+
+    def ensure(self, tables: list[str]) -> set[str]:
+        """Build the listed tables that are not complete for this input; returns those rebuilt.
+
+        Facts are rebuilt whenever a dimension they read was.
+        """
+        fp = self.fingerprint()
+        rebuilt: set[str] = set()
+        for table in [t for t in TABLE_ORDER if t in tables]:
+            stale_inputs = table == "f_rides" and bool(rebuilt & {"d_road", "d_weather"})
+            if stale_inputs or not self.is_complete(table, fp):
+                self.write(table, fp)
+                rebuilt.add(table)
+        return rebuilt
+
+    def publish(self, table: str) -> DataFrame:
+        """Build ``table`` and swap it into the warehouse; returns the stored table.
+
+        The fact build first makes sure that ``d_road`` and ``d_weather`` hold
+        this input's dimensions, then reads them from the warehouse.
+        """
+        if table == "f_rides":
+            self.ensure(["d_road", "d_weather"])
+        self.write(table, self.fingerprint())
+        return self.wh.read(table)
 
     def store_reports(self) -> None:
         """Keep the parsed reports so that later increments can match against them."""
@@ -117,13 +156,7 @@ class StarLoad:
 
     def resume(self) -> DataFrame:
         """Finish an interrupted load; complete tables for this input are kept."""
-        fp = self.fingerprint()
-        rebuilt: set[str] = set()
-        for table in TABLE_ORDER:
-            stale_inputs = table == "f_rides" and bool(rebuilt & {"d_road", "d_weather"})
-            if stale_inputs or not self.wh.completed(table, fp):
-                self.write(table, fp)
-                rebuilt.add(table)
+        rebuilt = self.ensure(TABLE_ORDER)
         if rebuilt or not self.wh.exists(REPORTS_TABLE):
             self.store_reports()
         return self.summary()
@@ -192,5 +225,50 @@ def load_warehouse(spark: SparkSession, location: str) -> DataFrame:
     return StarLoad(spark, location).run()
 
 
+def build_region_authority_dim(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``d_region_authority`` and write it to the session's warehouse."""
+    return StarLoad(spark, location).publish("d_region_authority")
+
+
+def build_road_dim(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``d_road`` and write it to the session's warehouse."""
+    return StarLoad(spark, location).publish("d_road")
+
+
+def build_time_dim(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``d_time`` and write it to the session's warehouse."""
+    return StarLoad(spark, location).publish("d_time")
+
+
+def build_weather_dim(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``d_weather`` and write it to the session's warehouse."""
+    return StarLoad(spark, location).publish("d_weather")
+
+
+def build_rides_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``f_rides`` as the established load does, from the stored dimensions."""
+    return StarLoad(spark, location).publish("f_rides")
+
+
+def build_rides_facts_lossless(spark: SparkSession, location: str) -> DataFrame:
+    """Build ``f_rides`` keeping every count row, from the stored dimensions."""
+    return StarLoad(spark, location, mode="lossless").publish("f_rides")
+
+
+def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
+    """Write the facts with all their dimension attributes as ``rides_wide``.
+
+    Tables already complete for this input are reused; the rest are built first.
+    """
+    load = StarLoad(spark, location)
+    load.ensure(TABLE_ORDER)
+    wh = load.wh
+    wide = facts.denormalized_rides(wh.read("f_rides"), wh.read("d_time"), wh.read("d_road"),
+                                    wh.read("d_weather"), wh.read("d_vehicle_type"),
+                                    wh.read("d_region_authority"))
+    wh.replace("rides_wide", wide, schema=wide.schema)
+    return wh.read("rides_wide")
+
+
 def resume_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
     return StarLoad(spark, location).resume()

@@ -110,3 +110,26 @@ def test_ingest_weather_matches_sql_and_adds_up(spark, odd):
     wh = Warehouse.for_session(spark)
     n = spark.read.parquet(f"{odd}/weather_log.parquet").count()
     assert wh.read("weather_observations").count() + wh.read("weather_quarantine").count() == n
+
+
+def test_published_builds_write_their_tables(spark, small):
+    wh = fresh_warehouse(spark)
+    road = loading.StarLoad(spark, small, wh).publish("d_road")
+    assert_matches_sql(road, small, dims.ROAD_DIM_SQL)
+    f = loading.StarLoad(spark, small, wh).publish("f_rides")
+    assert_matches_sql(f, small, facts.RIDES_FACTS_SQL)
+    assert wh.exists("d_weather")
+    lossless = loading.StarLoad(spark, small, wh, mode="lossless").publish("f_rides")
+    assert_matches_sql(lossless, small, facts.RIDES_FACTS_LOSSLESS_SQL)
+    n = spark.read.parquet(f"{small}/traffic_counts.parquet").count()
+    assert wh.read("f_rides").count() == 11 * n
+    # A reference build after the lossless one is not mistaken for complete.
+    load = loading.StarLoad(spark, small, wh)
+    assert not load.is_complete("f_rides", load.fingerprint())
+
+
+def test_denormalized_rides_keep_every_fact(spark, small):
+    wide = loading.denormalize_rides(spark, small)
+    n_facts = loading.StarLoad(spark, small).wh.read("f_rides").count()
+    assert wide.count() == n_facts
+    assert wide.where("vehicle_type IS NULL OR year IS NULL OR road_name IS NULL").count() == 0
