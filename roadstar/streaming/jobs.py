@@ -167,12 +167,16 @@ def run_enrich_counts(spark: SparkSession, location: str, run: StreamRun,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Count rows with the nearest same-authority report under a day away, as both arrive.
 
-    Both streams feed one micro-batch handler.  Each batch stores its rows,
-    then recomputes the nearest report only for the (authority, count time)
-    keys it can change: keys of new count rows, and stored keys within a day
-    of a new report of the same authority (a band join, split by day).  The
-    results go to an upsert log keyed by (authority, count time), so a key
-    first emitted without weather is replaced when a closer report arrives.
+    Both streams feed one micro-batch handler.  Each batch stores its rows
+    sorted by day, so Parquet min/max statistics let later reads skip files and
+    row groups of other days; it then recomputes the nearest report only for the
+    (authority, count time) keys it can change: keys of new count rows, and
+    stored keys within a day of a new report of the same authority (a band
+    join, split by day).  Only the days a batch touches, and their neighbours,
+    are read back, so a batch costs what its own time span holds, not the
+    whole history.  Results go to an upsert log keyed by (authority, count
+    time): a key first emitted without weather is replaced when a closer report
+    arrives.
     """
     folders = BatchFolders(run.output)
     counts = table_stream(spark, location, "traffic_counts", schemas.COUNTS_SCHEMA, max_files_per_trigger)
@@ -184,27 +188,48 @@ def run_enrich_counts(spark: SparkSession, location: str, run: StreamRun,
         F.lit("report").alias("kind"), F.lit(None).cast(_ENRICH_COUNT).alias("c"),
         F.struct("ons", F.col("timestamp").alias("report_time"), "description").alias("r"))
     both = c.unionByName(r)
+    stored_count = T.StructType(_ENRICH_COUNT.fields + [T.StructField("day", T.LongType())])
+    stored_report = T.StructType(_ENRICH_REPORT.fields + [T.StructField("day", T.LongType())])
+
+    def day_of(col: str) -> F.Column:
+        return F.floor(F.col(col) / DAY).cast("bigint").alias("day")
+
+    def around(days: set[int]) -> list[int]:
+        return sorted({d + k for d in days for k in (-1, 0, 1)})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folders.write("counts", batch.where(F.col("kind") == "count").select("c.*"), batch_id)
-        folders.write("reports", batch.where(F.col("kind") == "report").select("r.*"), batch_id)
-        new_counts = folders.read(spark, "counts", _ENRICH_COUNT).where(F.col("batch_id") == batch_id)
-        new_reports = folders.read(spark, "reports", _ENRICH_REPORT).where(F.col("batch_id") == batch_id)
-        all_reports = folders.read(spark, "reports", _ENRICH_REPORT)
-        stored_keys = folders.read(spark, "counts", _ENRICH_COUNT).select(AUTH, "count_time").where(
-            F.col("count_time").isNotNull()).distinct()
-        touched = band_join(stored_keys, new_reports.select("ons", "report_time"), AUTH, "ons",
-                            "count_time", "report_time", DAY).select(AUTH, "count_time")
-        keys = new_counts.select(AUTH, "count_time").where(F.col("count_time").isNotNull()).unionByName(
-            touched).distinct()
-        reduced = all_reports.groupBy("ons", "report_time").agg(
+        new_counts = batch.where(F.col("kind") == "count").select("c.*")
+        new_reports = batch.where(F.col("kind") == "report").select("r.*")
+        folders.write("counts", new_counts.withColumn("day", day_of("count_time"))
+                      .sortWithinPartitions("day"), batch_id)
+        folders.write("reports", new_reports.withColumn("day", day_of("report_time"))
+                      .sortWithinPartitions("day"), batch_id)
+        stored_counts = folders.read(spark, "counts", stored_count)
+        stored_reports = folders.read(spark, "reports", stored_report)
+        mine = F.col("batch_id") == batch_id
+        # The days this batch touches: a small set of day numbers, not rows.
+        count_days = {r["day"] for r in stored_counts.where(mine & F.col("day").isNotNull())
+                      .select("day").distinct().collect()}
+        report_days = {r["day"] for r in stored_reports.where(mine).select("day").distinct().collect()}
+        if not count_days and not report_days:
+            return
+        near_reports = around(report_days)
+        known_keys = stored_counts.where(F.col("day").isin(near_reports)).select(AUTH, "count_time").distinct()
+        touched = band_join(known_keys, stored_reports.where(mine).select("ons", "report_time"),
+                            AUTH, "ons", "count_time", "report_time", DAY).select(AUTH, "count_time")
+        keys = (
+            stored_counts.where(mine & F.col("count_time").isNotNull()).select(AUTH, "count_time")
+            .unionByName(touched).distinct()
+        )
+        candidates = stored_reports.where(F.col("day").isin(around(count_days | set(near_reports))))
+        reduced = candidates.groupBy("ons", "report_time").agg(
             F.min(F.struct("description")).alias("_m")).select("ons", "report_time", "_m.description")
         nearest = nearest_event(keys.withColumnRenamed(AUTH, "ons"), reduced, "ons", "count_time",
                                 "report_time", DAY, ["description"]).withColumnRenamed("ons", AUTH)
         folders.write("nearest", nearest, batch_id)
 
     _run(both, run, handle)
-    stored = folders.read(spark, "counts", _ENRICH_COUNT).drop("batch_id")
+    stored = folders.read(spark, "counts", stored_count).drop("batch_id", "day")
     latest = folders.latest(spark, "nearest", _NEAREST, [AUTH, "count_time"])
     return stored.join(latest, [AUTH, "count_time"], "left").select(
         "count_point_id", "direction_of_travel", "count_date", "hour", AUTH, "count_time",
