@@ -138,7 +138,7 @@ def weather_coverage(counts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-# -- reference-mode facts ----------------------------------------------------------
+# -- compatible-mode facts ---------------------------------------------------------
 
 def _fact_inputs(counts: DataFrame, reports: DataFrame, d_road: DataFrame, d_weather: DataFrame):
     """Count rows with a road id and time, and the per-key nearest matching report.
@@ -293,6 +293,27 @@ def vehicles_by_region_weather_type(facts: DataFrame, d_region_authority: DataFr
     )
 
 
+def monthly_vehicles(facts: DataFrame, d_time: DataFrame, d_region_authority: DataFrame,
+                     d_vehicle_type: DataFrame) -> DataFrame:
+    """Vehicles per region, year, month and vehicle type: a star join through ``d_time``.
+
+    Facts of authorities without a region are left out; repeated authority rows
+    do not multiply facts.  The dimensions are small and broadcast after a size
+    check, so the facts are scanned once and aggregated with a partial step.
+    """
+    ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
+        "local_authority_ons_code", "region_ons_code", "region_name"))
+    joined = (
+        facts.join(ra, facts[AUTH] == ra["local_authority_ons_code"], "inner")
+        .join(broadcast_if_small(d_time.select("D_time_id", "year", "month")), "D_time_id", "inner")
+        .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id", "inner")
+    )
+    return joined.groupBy("region_ons_code", "region_name", "year", "month", "name").agg(
+        F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("bigint").alias("vehicles"),
+        F.count(F.lit(1)).cast("bigint").alias("n_facts"),
+    ).withColumnRenamed("name", "vehicle_type")
+
+
 def denormalized_rides(facts: DataFrame, d_time: DataFrame, d_road: DataFrame,
                        d_weather: DataFrame, d_vehicle_type: DataFrame,
                        d_region_authority: DataFrame) -> DataFrame:
@@ -386,6 +407,12 @@ def vehicles_by_region_weather(spark: SparkSession, location: str) -> DataFrame:
         s.facts(), s.d_region_authority(), s.d_weather, dims.vehicle_type_dim(spark))
 
 
+def monthly_vehicles_by_region(spark: SparkSession, location: str) -> DataFrame:
+    s = StarInputs(spark, location)
+    return monthly_vehicles(s.facts(), dims.time_dim(s.counts), s.d_region_authority(),
+                            dims.vehicle_type_dim(spark))
+
+
 def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
     return denormalized_rides(
@@ -535,3 +562,16 @@ JOIN d_weather w ON f.D_weather_id = w.D_weather_id
 JOIN d_vehicle_type v ON f.D_vehicle_type_id = v.D_vehicle_type_id
 GROUP BY ALL
 """
+
+MONTHLY_VEHICLES_BY_REGION_SQL = ("WITH facts AS (" + RIDES_FACTS_SQL + "), d_time AS ("
+                                  + dims.TIME_DIM_SQL + "), " + ",\n".join([VEHICLE_TYPE_DIM, """
+ra AS (SELECT DISTINCT r.region_ons_code, r.region_name, a.local_authority_ons_code
+       FROM authorities a JOIN regions r ON a.region_ons_code = r.region_ons_code)"""]) + """
+SELECT ra.region_ons_code, ra.region_name, t.year, t.month,
+       v.name AS vehicle_type, coalesce(sum(f.vehicle_count), 0)::BIGINT AS vehicles,
+       count(*)::BIGINT AS n_facts
+FROM facts f JOIN ra ON f.local_authoirty_ons_code = ra.local_authority_ons_code
+JOIN d_time t ON f.D_time_id = t.D_time_id
+JOIN d_vehicle_type v ON f.D_vehicle_type_id = v.D_vehicle_type_id
+GROUP BY ALL
+""")

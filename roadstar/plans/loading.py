@@ -52,8 +52,8 @@ class StarLoad:
     """One load of the star schema from an input location into a warehouse."""
 
     def __init__(self, spark: SparkSession, location: str | None, warehouse: Warehouse | None = None,
-                 frames: dict[str, DataFrame] | None = None, mode: str = "reference"):
-        if mode not in ("reference", "lossless"):
+                 frames: dict[str, DataFrame] | None = None, mode: str = "compatible"):
+        if mode not in ("compatible", "lossless"):
             raise ValueError(f"unknown fact mode {mode!r}")
         self.spark = spark
         self.location = location
@@ -98,7 +98,7 @@ class StarLoad:
         if table == "d_weather":
             return dims.weather_dim(self.lines)
         if table == "f_rides":
-            build = facts.rides_facts if self.mode == "reference" else facts.rides_facts_lossless
+            build = facts.rides_facts if self.mode == "compatible" else facts.rides_facts_lossless
             return build(self.counts, self.lines, self.wh.read("d_road"), self.wh.read("d_weather"))
         raise ValueError(f"unknown table {table}")
 

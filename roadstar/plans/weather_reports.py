@@ -82,14 +82,14 @@ def description_frequency(lines: DataFrame) -> DataFrame:
         F.count_distinct("description").cast("bigint").alias("n_spellings"))
 
 
-def weather_effect(counts: DataFrame, lines: DataFrame, reference: str = "Fine") -> DataFrame:
-    """Mean hourly cars under each nearest-report description, and its ratio to ``reference``."""
+def weather_effect(counts: DataFrame, lines: DataFrame, baseline: str = "Fine") -> DataFrame:
+    """Mean hourly cars under each nearest-report description, and its ratio to ``baseline``."""
     rows = facts.nearest_reports(counts, lines, carry=("cars_and_taxis",)).where(
         F.col("description").isNotNull() & F.col("cars_and_taxis").isNotNull())
     per = rows.groupBy("description").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg("cars_and_taxis").alias("avg_cars"))
     per = cut_lineage(per)
-    base = per.where(F.col("description") == reference).select("avg_cars").first()
+    base = per.where(F.col("description") == baseline).select("avg_cars").first()
     base_avg = None if base is None else base["avg_cars"]
     ratio = F.lit(None).cast("double") if base_avg is None else F.col("avg_cars") / F.lit(base_avg)
     return per.withColumn("ratio_to_fine", ratio)

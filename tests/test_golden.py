@@ -92,7 +92,7 @@ def test_dimensions(spark, frames):
     assert [r["description"] for r in weather] == ["Fine", "Fog", "Rain", "Snow", "hail"]
 
 
-def test_reference_facts(spark, frames):
+def test_compatible_facts(spark, frames):
     road, weather = dims.road_dim(frames["counts"]), dims.weather_dim(frames["lines"])
     f = facts.rides_facts(frames["counts"], frames["lines"], road, weather)
     names = {r["D_weather_id"]: r["description"] for r in weather.collect()}

@@ -49,12 +49,12 @@ def test_resume_after_interruption_equals_full_load(spark, small):
     load.write("d_road", fp)
     load.build("d_time").limit(5).write.orc(wh.location + "/d_time/v-partial")
     resumed = {r["table_name"]: r["row_count"] for r in load.resume().collect()}
-    reference = fresh_warehouse(spark)
+    uninterrupted = fresh_warehouse(spark)
     full = {r["table_name"]: r["row_count"]
-            for r in loading.StarLoad(spark, small, reference).run().collect()}
+            for r in loading.StarLoad(spark, small, uninterrupted).run().collect()}
     assert resumed == full
     for t in loading.TABLE_ORDER:
-        assert as_rows(wh.read(t)) == as_rows(reference.read(t)), t
+        assert as_rows(wh.read(t)) == as_rows(uninterrupted.read(t)), t
 
 
 def test_append_by_name_twice_and_failed_append_changes_nothing(spark, small):
@@ -123,7 +123,7 @@ def test_published_builds_write_their_tables(spark, small):
     assert_matches_sql(lossless, small, facts.RIDES_FACTS_LOSSLESS_SQL)
     n = spark.read.parquet(f"{small}/traffic_counts.parquet").count()
     assert wh.read("f_rides").count() == 11 * n
-    # A reference build after the lossless one is not mistaken for complete.
+    # A compatible build after the lossless one is not mistaken for complete.
     load = loading.StarLoad(spark, small, wh)
     assert not load.is_complete("f_rides", load.fingerprint())
 

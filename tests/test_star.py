@@ -19,6 +19,7 @@ CASES = [
     (facts.parse_weather_reports, facts.PARSE_WEATHER_REPORTS_SQL),
     (facts.fact_row_loss_report, facts.FACT_ROW_LOSS_SQL),
     (facts.vehicles_by_region_weather, facts.VEHICLES_BY_REGION_WEATHER_TYPE_SQL),
+    (facts.monthly_vehicles_by_region, facts.MONTHLY_VEHICLES_BY_REGION_SQL),
 ]
 
 
