@@ -35,6 +35,7 @@ from roadstar.plans.sql_parts import (
     VEHICLE_TYPE_DIM,
     WEATHER_DIM,
 )
+from roadstar.session import cut_lineage
 from roadstar.sources import inputs
 
 DAY = cf.SECONDS_PER_DAY
@@ -140,62 +141,80 @@ def weather_coverage(counts: DataFrame, lines: DataFrame) -> DataFrame:
 
 # -- compatible-mode facts ---------------------------------------------------------
 
-def _fact_inputs(counts: DataFrame, reports: DataFrame, d_road: DataFrame, d_weather: DataFrame):
-    """Count rows with a road id and time, and the per-key nearest matching report.
+def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame):
+    """Count rows with a complete road key and time, and the per-key nearest matching report.
 
-    ``reports`` holds parsed reports: ``ons``, ``timestamp`` and ``description``.
+    ``reports`` holds parsed reports (``ons``, ``timestamp``, ``description``);
+    ``descriptions`` the weather dimension's descriptions.  Everything stays on
+    natural keys: a road id identifies exactly one road key, and weather ids
+    rank descriptions in code point order, so ordering by description is
+    ordering by id.  Surrogate ids are attached only to the rows that survive.
     """
+    complete = F.least(*[F.col(k).isNotNull() for k in schemas.ROAD_KEY])
     c = (
         timed_counts(counts)
-        .where(F.col("count_time").isNotNull())
-        .join(broadcast_if_small(d_road), schemas.ROAD_KEY, "inner")
-        .select("direction_of_travel", "count_time", AUTH, "D_road_id", *schemas.VEHICLE_COLUMNS)
+        .where(F.col("count_time").isNotNull() & complete)
+        .select("direction_of_travel", "count_time", AUTH, *schemas.ROAD_KEY, *schemas.VEHICLE_COLUMNS)
     )
     matched = _one_per_time(
         reports.where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
-        .join(broadcast_if_small(d_weather), "description", "inner")
-        .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
-        "ons", "report_time", "D_weather_id",
+        .join(broadcast_if_small(descriptions.select("description")), "description", "inner")
+        .select("ons", F.col("timestamp").alias("report_time"), "description"),
+        "ons", "report_time", "description",
     )
     nearest = nearest_event(
         c.select(F.col(AUTH).alias("ons"), "count_time"), matched,
-        "ons", "count_time", "report_time", DAY, ["D_weather_id"],
+        "ons", "count_time", "report_time", DAY, ["description"],
     ).where(F.col("distance").isNotNull()).withColumnRenamed("ons", AUTH)
     return c, nearest
 
 
-def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
-                d_weather: DataFrame) -> DataFrame:
-    """Facts from count rows and raw weather lines; see :func:`rides_facts_from_reports`."""
-    return rides_facts_from_reports(counts, parsed_reports(lines), d_road, d_weather)
-
-
-def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: DataFrame,
-                             d_weather: DataFrame) -> DataFrame:
-    """Facts as the established load computes them.
+def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """The count rows the established load keeps, with their weather description.
 
     A count row needs all five road parts, a count time and a report of its
-    authority under a day away whose description is in ``d_weather``.  Per
+    authority under a day away whose description is a dimension entry.  Per
     (count time, road) one row is kept: least distance, then earlier report,
-    smaller weather id, authority, direction and the eleven counts, NULL first.
-    The nearest report is already the best candidate of its row, so the choice
-    is a ``min`` over a struct: an aggregate with a map-side partial step.
+    smaller weather id (smaller description), authority, direction and the
+    eleven counts, NULL first.  The nearest report is already the best
+    candidate of its row, so the choice is a ``min`` over a struct: an
+    aggregate with a map-side partial step.
     """
-    c, nearest = _fact_inputs(counts, reports, d_road, d_weather)
+    c, nearest = _fact_inputs(counts, reports, descriptions)
     candidates = c.join(nearest, [AUTH, "count_time"], "inner")
     order = F.struct(
-        "distance", "report_time", "D_weather_id", AUTH, "direction_of_travel",
+        "distance", "report_time", "description", AUTH, "direction_of_travel",
         *schemas.VEHICLE_COLUMNS,
     )
-    best = candidates.groupBy("count_time", "D_road_id").agg(F.min(order).alias("_b"))
-    kept = best.select(
+    best = candidates.groupBy("count_time", *schemas.ROAD_KEY).agg(F.min(order).alias("_b"))
+    return best.select(
         F.col("_b.direction_of_travel").alias("direction_of_travel"),
         F.col(f"_b.{AUTH}").alias(AUTH),
-        F.col("count_time").alias("D_time_id"),
-        F.col("_b.D_weather_id").alias("D_weather_id"),
-        "D_road_id",
+        "count_time", *schemas.ROAD_KEY,
+        F.col("_b.description").alias("description"),
         *[F.col(f"_b.{v}").alias(v) for v in schemas.VEHICLE_COLUMNS],
     )
+
+
+def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
+                d_weather: DataFrame) -> DataFrame:
+    """Facts from count rows and raw weather lines; see :func:`rides_facts_from_reports`."""
+    return rides_facts_from_reports(counts, parsed_reports(lines), d_road, d_weather)
+
+
+def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: DataFrame,
+                             d_weather: DataFrame) -> DataFrame:
+    """Facts as the established load computes them (see :func:`kept_count_rows`).
+
+    Road and weather ids are looked up for the kept rows only, then each row
+    becomes one fact per vehicle class.
+    """
+    kept = (
+        kept_count_rows(counts, reports, d_weather)
+        .join(broadcast_if_small(d_road), schemas.ROAD_KEY, "inner")
+        .join(broadcast_if_small(d_weather), "description", "inner")
+        .withColumnRenamed("count_time", "D_time_id")
+    )
     long = unpivot_with_ids(
         kept, ["direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id"],
         schemas.VEHICLE_TYPES, "D_vehicle_type_id", "vehicle_count",
@@ -203,8 +222,7 @@ def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: Data
     return long.select(*[f.name for f in schemas.F_RIDES.fields])
 
 
-def fact_row_loss(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
-                  d_weather: DataFrame) -> DataFrame:
+def fact_row_loss(counts: DataFrame, lines: DataFrame, descriptions: DataFrame) -> DataFrame:
     """The fate of every count row in :func:`rides_facts`, counted per fate."""
     t = timed_counts(counts)
     null_part = F.greatest(*[F.col(c).isNull() for c in schemas.ROAD_KEY])
@@ -213,13 +231,13 @@ def fact_row_loss(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
         .alias("fate"),
         F.lit(1).cast("bigint").alias("n"),
     ).where(F.col("fate").isNotNull())
-    c, nearest = _fact_inputs(counts, parsed_reports(lines), d_road, d_weather)
+    c, nearest = _fact_inputs(counts, parsed_reports(lines), descriptions)
     matched = c.join(nearest.select(AUTH, "count_time", F.lit(True).alias("_hit")),
                      [AUTH, "count_time"], "left")
     no_report = matched.where(F.col("_hit").isNull()).select(
         F.lit("no_report_within_day").alias("fate"), F.lit(1).cast("bigint").alias("n"))
     # Each (count time, road) group keeps one row and loses the rest.
-    groups = matched.where(F.col("_hit")).groupBy("count_time", "D_road_id").agg(
+    groups = matched.where(F.col("_hit")).groupBy("count_time", *schemas.ROAD_KEY).agg(
         F.count(F.lit(1)).alias("_n"))
     ranked = groups.select(F.inline(F.array(
         F.struct(F.lit("kept").alias("fate"), F.lit(1).cast("bigint").alias("n")),
@@ -275,43 +293,48 @@ def distinct_authorities(d_region_authority: DataFrame) -> DataFrame:
     return d_region_authority.distinct()
 
 
-def vehicles_by_region_weather_type(facts: DataFrame, d_region_authority: DataFrame,
-                                    d_weather: DataFrame, d_vehicle_type: DataFrame) -> DataFrame:
-    """Vehicles per (region, weather description, vehicle type) over the facts."""
+def vehicles_by_region_weather_type(kept: DataFrame, d_region_authority: DataFrame) -> DataFrame:
+    """Vehicles per (region, weather description, vehicle type) over the kept count rows.
+
+    ``kept`` comes from :func:`kept_count_rows`; no surrogate id is needed, so
+    none is computed.
+    """
     ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
         "local_authority_ons_code", "region_ons_code", "region_name"))
-    joined = (
-        facts.join(ra, facts[AUTH] == ra["local_authority_ons_code"], "inner")
-        .join(broadcast_if_small(d_weather), "D_weather_id", "inner")
-        .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id", "inner")
-    )
-    return joined.groupBy("region_ons_code", "region_name", "description", "name").agg(
+    with_region = kept.join(ra, kept[AUTH] == ra["local_authority_ons_code"], "inner")
+    long = with_region.select("region_ons_code", "region_name", "description", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("vehicle_type"), F.col(name).alias("vehicle_count"))
+        for _, name in schemas.VEHICLE_TYPES
+    ])))
+    return long.groupBy("region_ons_code", "region_name", "description", "vehicle_type").agg(
         F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("bigint").alias("vehicles")
-    ).select(
-        "region_ons_code", "region_name", F.col("description").alias("weather"),
-        F.col("name").alias("vehicle_type"), "vehicles",
-    )
+    ).select("region_ons_code", "region_name", F.col("description").alias("weather"),
+             "vehicle_type", "vehicles")
 
 
-def monthly_vehicles(facts: DataFrame, d_time: DataFrame, d_region_authority: DataFrame,
-                     d_vehicle_type: DataFrame) -> DataFrame:
+def monthly_vehicles(kept: DataFrame, d_time: DataFrame, d_region_authority: DataFrame) -> DataFrame:
     """Vehicles per region, year, month and vehicle type: a star join through ``d_time``.
 
-    Facts of authorities without a region are left out; repeated authority rows
-    do not multiply facts.  The dimensions are small and broadcast after a size
-    check, so the facts are scanned once and aggregated with a partial step.
+    ``kept`` comes from :func:`kept_count_rows`.  Rows of authorities without a
+    region are left out; repeated authority rows do not multiply rows.  The
+    dimensions are small and broadcast after a size check, so the kept rows
+    are scanned once and aggregated with a partial step.
     """
     ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
         "local_authority_ons_code", "region_ons_code", "region_name"))
     joined = (
-        facts.join(ra, facts[AUTH] == ra["local_authority_ons_code"], "inner")
-        .join(broadcast_if_small(d_time.select("D_time_id", "year", "month")), "D_time_id", "inner")
-        .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id", "inner")
+        kept.join(ra, kept[AUTH] == ra["local_authority_ons_code"], "inner")
+        .join(broadcast_if_small(d_time.select(F.col("D_time_id").alias("count_time"), "year", "month")),
+              "count_time", "inner")
     )
-    return joined.groupBy("region_ons_code", "region_name", "year", "month", "name").agg(
+    long = joined.select("region_ons_code", "region_name", "year", "month", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("vehicle_type"), F.col(name).alias("vehicle_count"))
+        for _, name in schemas.VEHICLE_TYPES
+    ])))
+    return long.groupBy("region_ons_code", "region_name", "year", "month", "vehicle_type").agg(
         F.coalesce(F.sum("vehicle_count"), F.lit(0)).cast("bigint").alias("vehicles"),
         F.count(F.lit(1)).cast("bigint").alias("n_facts"),
-    ).withColumnRenamed("name", "vehicle_type")
+    )
 
 
 def denormalized_rides(facts: DataFrame, d_time: DataFrame, d_road: DataFrame,
@@ -349,6 +372,7 @@ class StarInputs:
         self.location = location
         self._road = None
         self._weather = None
+        self._descriptions = None
 
     @property
     def d_road(self) -> DataFrame:
@@ -365,6 +389,19 @@ class StarInputs:
     def d_region_authority(self) -> DataFrame:
         return dims.build_region_authority_dim(self.spark, self.location)
 
+    def descriptions(self) -> DataFrame:
+        """The weather dimension's descriptions, without numbering them.
+
+        Materialised once, so the size check before broadcasting them and the
+        joins that use them read the small stored set, not the whole log again.
+        """
+        if self._descriptions is None:
+            self._descriptions = cut_lineage(dims.weather_descriptions(self.lines).distinct())
+        return self._descriptions
+
+    def kept(self) -> DataFrame:
+        return kept_count_rows(self.counts, parsed_reports(self.lines), self.descriptions())
+
     def facts(self) -> DataFrame:
         return rides_facts(self.counts, self.lines, self.d_road, self.d_weather)
 
@@ -398,19 +435,17 @@ def parse_weather_reports(spark: SparkSession, location: str) -> DataFrame:
 
 def fact_row_loss_report(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
-    return fact_row_loss(s.counts, s.lines, s.d_road, s.d_weather)
+    return fact_row_loss(s.counts, s.lines, s.descriptions())
 
 
 def vehicles_by_region_weather(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
-    return vehicles_by_region_weather_type(
-        s.facts(), s.d_region_authority(), s.d_weather, dims.vehicle_type_dim(spark))
+    return vehicles_by_region_weather_type(s.kept(), s.d_region_authority())
 
 
 def monthly_vehicles_by_region(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
-    return monthly_vehicles(s.facts(), dims.time_dim(s.counts), s.d_region_authority(),
-                            dims.vehicle_type_dim(spark))
+    return monthly_vehicles(s.kept(), dims.time_dim(s.counts), s.d_region_authority())
 
 
 def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:

@@ -104,7 +104,7 @@ def test_compatible_facts(spark, frames):
         by_weather[names[r["D_weather_id"]]] = by_weather.get(names[r["D_weather_id"]], 0) + (r["vehicle_count"] or 0)
     assert by_weather == {"Fine": 936, "Fog": 515}
     loss = {r["fate"]: r["count_rows"] for r in
-            facts.fact_row_loss(frames["counts"], frames["lines"], road, weather).collect()}
+            facts.fact_row_loss(frames["counts"], frames["lines"], weather).collect()}
     assert loss == {"null_road_part": 1, "no_report_within_day": 2, "lost_in_ranking": 2, "kept": 3}
 
 
