@@ -15,6 +15,8 @@ the dimensions and then appends the facts of a new batch.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,9 +105,27 @@ class StarLoad:
         raise ValueError(f"unknown table {table}")
 
     def write(self, table: str, fingerprint: str) -> None:
-        location = self.wh.replace(table, self.build(table))
-        self.wh.record_complete(table, self.table_fingerprint(table, fingerprint), location,
-                                self.wh.read(table).count())
+        self.write_many([table], fingerprint)
+
+    def write_many(self, tables: list[str], fingerprint: str) -> None:
+        """Build and swap in ``tables`` concurrently, then record them in the manifest.
+
+        The builds are independent Spark jobs submitted from a few driver
+        threads, so small stages of one table run beside those of another.
+        Each writes its own version folder; the manifest rows, which all go to
+        one table, are appended one after another once every build is done.
+        """
+        def one(table: str) -> tuple[str, str, int]:
+            location = self.wh.replace(table, self.build(table))
+            return table, location, self.wh.read(table).count()
+
+        if len(tables) == 1:
+            done = [one(tables[0])]
+        else:
+            with ThreadPoolExecutor(max_workers=min(len(tables), 4)) as pool:
+                done = list(pool.map(one, tables))
+        for table, location, n in done:
+            self.wh.record_complete(table, self.table_fingerprint(table, fingerprint), location, n)
 
     def is_complete(self, table: str, fingerprint: str) -> bool:
         return self.wh.completed(table, self.table_fingerprint(table, fingerprint))
@@ -113,15 +133,20 @@ class StarLoad:
     def ensure(self, tables: list[str]) -> set[str]:
         """Build the listed tables that are not complete for this input; returns those rebuilt.
 
-        Facts are rebuilt whenever a dimension they read was.
+        Dimensions are built together; facts are rebuilt whenever a dimension
+        they read was.
         """
         fp = self.fingerprint()
-        rebuilt: set[str] = set()
-        for table in [t for t in TABLE_ORDER if t in tables]:
-            stale_inputs = table == "f_rides" and bool(rebuilt & {"d_road", "d_weather"})
-            if stale_inputs or not self.is_complete(table, fp):
-                self.write(table, fp)
-                rebuilt.add(table)
+        dims_todo = [t for t in TABLE_ORDER if t in tables and t != "f_rides"
+                     and not self.is_complete(t, fp)]
+        if dims_todo:
+            self.write_many(dims_todo, fp)
+        rebuilt = set(dims_todo)
+        if "f_rides" in tables:
+            stale_inputs = bool(rebuilt & {"d_road", "d_weather"})
+            if stale_inputs or not self.is_complete("f_rides", fp):
+                self.write("f_rides", fp)
+                rebuilt.add("f_rides")
         return rebuilt
 
     def publish(self, table: str) -> DataFrame:
@@ -149,8 +174,8 @@ class StarLoad:
         """Reset the schema and write all six tables, facts after their dimensions."""
         fp = self.fingerprint()
         self.wh.reset_schema()
-        for table in TABLE_ORDER:
-            self.write(table, fp)
+        self.write_many([t for t in TABLE_ORDER if t != "f_rides"], fp)
+        self.write("f_rides", fp)
         self.store_reports()
         return self.summary()
 
