@@ -373,6 +373,7 @@ class StarInputs:
         self._road = None
         self._weather = None
         self._descriptions = None
+        self._time = None
 
     @property
     def d_road(self) -> DataFrame:
@@ -380,6 +381,13 @@ class StarInputs:
             self._road = dims.road_dim(self.counts)
         return self._road
 
+    @property
+    def d_time(self) -> DataFrame:
+        """The time dimension, materialised so that size checks and joins reuse it."""
+        if self._time is None:
+            self._time = cut_lineage(dims.time_dim(self.counts))
+        return self._time
+
     @property
     def d_weather(self) -> DataFrame:
         if self._weather is None:
@@ -445,13 +453,13 @@ def vehicles_by_region_weather(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_vehicles_by_region(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
-    return monthly_vehicles(s.kept(), dims.time_dim(s.counts), s.d_region_authority())
+    return monthly_vehicles(s.kept(), s.d_time, s.d_region_authority())
 
 
 def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
     s = StarInputs(spark, location)
     return denormalized_rides(
-        s.facts(), dims.time_dim(s.counts), s.d_road, s.d_weather,
+        s.facts(), s.d_time, s.d_road, s.d_weather,
         dims.vehicle_type_dim(spark), s.d_region_authority())
 
 
