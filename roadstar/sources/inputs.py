@@ -5,12 +5,14 @@ the weather log.  They may be Parquet tables (``traffic_counts.parquet`` and so
 on) or the raw files of a traffic archive: ``mainData*.csv``,
 ``authorities*.csv``, ``regions*.csv`` with a header row, and ``weather.txt``
 with one report per line.  Either way the readers return DataFrames with the
-schemas in :mod:`roadstar.schemas`, so every job sees the same columns.
+schemas in :mod:`roadstar.schemas`, so every job sees the same columns and any
+job runs on either kind of location.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadstar import schemas
@@ -40,30 +42,44 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def counts(spark: SparkSession, location: str, fmt: str = PARQUET) -> DataFrame:
+def _read(spark: SparkSession, location: str, table: str, fmt: str | None, raw) -> DataFrame:
+    """``table`` at ``location`` in the chosen or detected format.
+
+    An explicit ``fmt`` wins, then the session setting ``roadstar.input.format``;
+    otherwise the Parquet table is used when it exists and the raw files when not.
+    """
     prepare(spark)
-    if fmt == RAW:
-        return read_csv_glob(spark, f"{location.rstrip('/')}/mainData*.csv", schemas.COUNTS_SCHEMA)
-    return _parquet(spark, location, "traffic_counts")
+    chosen = fmt or spark.conf.get("roadstar.input.format", None)
+    if chosen == RAW:
+        return raw()
+    try:
+        return _parquet(spark, location, table)
+    except AnalysisException:
+        if chosen == PARQUET:
+            raise
+        return raw()
 
 
-def authorities(spark: SparkSession, location: str, fmt: str = PARQUET) -> DataFrame:
-    prepare(spark)
-    if fmt == RAW:
-        return read_csv_glob(spark, f"{location.rstrip('/')}/authorities*.csv",
-                             schemas.AUTHORITIES_SCHEMA)
-    return _parquet(spark, location, "authorities")
+def counts(spark: SparkSession, location: str, fmt: str | None = None) -> DataFrame:
+    base = location.rstrip("/")
+    return _read(spark, location, "traffic_counts", fmt,
+                 lambda: read_csv_glob(spark, f"{base}/mainData*.csv", schemas.COUNTS_SCHEMA))
 
 
-def regions(spark: SparkSession, location: str, fmt: str = PARQUET) -> DataFrame:
-    prepare(spark)
-    if fmt == RAW:
-        return read_csv_glob(spark, f"{location.rstrip('/')}/regions*.csv", schemas.REGIONS_SCHEMA)
-    return _parquet(spark, location, "regions")
+def authorities(spark: SparkSession, location: str, fmt: str | None = None) -> DataFrame:
+    base = location.rstrip("/")
+    return _read(spark, location, "authorities", fmt,
+                 lambda: read_csv_glob(spark, f"{base}/authorities*.csv", schemas.AUTHORITIES_SCHEMA))
 
 
-def weather_lines(spark: SparkSession, location: str, fmt: str = PARQUET) -> DataFrame:
-    prepare(spark)
-    if fmt == RAW:
-        return read_text_lines(spark, f"{location.rstrip('/')}/weather.txt")
-    return _parquet(spark, location, "weather_log").select(F.col("value").cast("string"))
+def regions(spark: SparkSession, location: str, fmt: str | None = None) -> DataFrame:
+    base = location.rstrip("/")
+    return _read(spark, location, "regions", fmt,
+                 lambda: read_csv_glob(spark, f"{base}/regions*.csv", schemas.REGIONS_SCHEMA))
+
+
+def weather_lines(spark: SparkSession, location: str, fmt: str | None = None) -> DataFrame:
+    base = location.rstrip("/")
+    lines = _read(spark, location, "weather_log", fmt,
+                  lambda: read_text_lines(spark, f"{base}/weather.txt"))
+    return lines.select(F.col("value").cast("string"))

@@ -180,3 +180,14 @@ def test_time_and_distance_edges(spark):
     assert near == {1425168000 + 86399: 86399, 1425254340: 86340}
     far = spark.createDataFrame([("X", 1425168000 + 86400)], "ons string, t bigint")
     assert nearest_event(far, events, "ons", "t", "et", 86400, ["d"]).first()["distance"] is None
+
+
+def test_jobs_run_on_raw_files(spark, raw_dir):
+    """Any job takes a folder of raw archive files as its location."""
+    from roadstar.plans import quality
+    loaded = {r["table_name"]: r["row_count"] for r in loading.load_warehouse(spark, raw_dir).collect()}
+    assert loaded["f_rides"] == 33 and loaded["d_road"] == 6
+    orphans = {r[schemas.COUNT_AUTHORITY] for r in quality.orphan_count_authorities(spark, raw_dir).collect()}
+    assert orphans == set()
+    mismatches = {(r["kind"], r["code"]) for r in quality.region_authority_mismatches(spark, raw_dir).collect()}
+    assert mismatches == {("authority_without_region", "E06000009"), ("region_without_authority", "E12000003")}
