@@ -264,13 +264,13 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
     description holding a colon is read whole rather than cut.
     """
     key = schemas.ROAD_KEY
-    road = d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key])
+    road = broadcast_if_small(d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key]))
     t = timed_counts(counts)
     with_road = t.join(road, [t[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
     whole = timed_reports(lines.select("value", wf.whole_description("value").alias("_whole")))
     reports = _one_per_time(
         whole.select("ons", "timestamp", F.col("_whole").alias("description"))
-        .join(d_weather, "description", "left")
+        .join(broadcast_if_small(d_weather), "description", "left")
         .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
         "ons", "report_time", "D_weather_id",
     )
