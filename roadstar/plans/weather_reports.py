@@ -31,23 +31,34 @@ def observations(lines: DataFrame) -> DataFrame:
     )
 
 
+# Reports of one authority are processed in week-long buckets; only the few rows at
+# bucket edges meet in a per-authority step, so a busy authority is split by time.
+WEEK = 7 * 86400
+
+
 def report_gaps(lines: DataFrame) -> DataFrame:
     """Longest silence between consecutive distinct report times per authority.
 
-    A window over one authority's distinct report times (bounded by the minutes
-    of the time span, whatever the volume of lines) finds each gap; an
-    aggregate keeps the largest, the earliest on ties.
+    Gaps inside a week come from a window over that week's distinct times;
+    gaps across weeks from a window over each week's first and last time (one
+    row per non-empty week).  The largest gap wins, the earliest on ties.
     """
     times = timed_lines(lines).select(
-        "authority_code", F.unix_timestamp("report_time").alias("t")).distinct()
-    w = Window.partitionBy("authority_code").orderBy("t")
-    gaps = times.withColumn("_prev", F.lag("t").over(w))
-    return gaps.groupBy("authority_code").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_reports"),
-        F.max(F.when(F.col("_prev").isNotNull(),
-                     F.struct((F.col("t") - F.col("_prev")).alias("gap"),
-                              (-F.col("_prev")).alias("neg_start")))).alias("_g"),
-    ).select(
+        "authority_code", F.unix_timestamp("report_time").alias("t")).distinct().withColumn(
+        "bucket", F.floor(F.col("t") / WEEK))
+    inside = times.withColumn(
+        "_prev", F.lag("t").over(Window.partitionBy("authority_code", "bucket").orderBy("t"))
+    ).where(F.col("_prev").isNotNull()).select("authority_code", (F.col("t") - F.col("_prev")).alias("gap"),
+                                               F.col("_prev").alias("start"))
+    edges = times.groupBy("authority_code", "bucket").agg(
+        F.min("t").alias("first"), F.max("t").alias("last"), F.count(F.lit(1)).alias("n"))
+    prev_last = F.lag("last").over(Window.partitionBy("authority_code").orderBy("bucket"))
+    across = edges.withColumn("_prev", prev_last).where(F.col("_prev").isNotNull()).select(
+        "authority_code", (F.col("first") - F.col("_prev")).alias("gap"), F.col("_prev").alias("start"))
+    widest = inside.unionByName(across).groupBy("authority_code").agg(
+        F.max(F.struct("gap", (-F.col("start")).alias("neg_start"))).alias("_g"))
+    counted = edges.groupBy("authority_code").agg(F.sum("n").cast("bigint").alias("n_reports"))
+    return counted.join(widest, "authority_code", "left").select(
         "authority_code", "n_reports",
         (F.col("_g.gap") / 3600.0).alias("max_gap_hours"),
         F.timestamp_seconds(-F.col("_g.neg_start")).alias("gap_start"),
@@ -55,17 +66,46 @@ def report_gaps(lines: DataFrame) -> DataFrame:
 
 
 def episodes(lines: DataFrame) -> DataFrame:
-    """Runs of equal (lower-cased) weather per authority, as gaps and islands."""
+    """Runs of equal (lower-cased) weather per authority, as gaps and islands.
+
+    Runs are found inside each week; a run that opens a week joins the run that
+    closed the previous non-empty week when the descriptions match.  Only those
+    opening and closing runs (at most two per week) meet in a per-authority
+    window, so no task holds an authority's whole history.
+    """
     obs = observations(lines).select(
-        "authority_code", "report_time", F.lower("description").alias("description")).distinct()
-    order = [F.col("report_time"), F.col("description")]
-    everything = Window.partitionBy("authority_code").orderBy(*order)
-    same = Window.partitionBy("authority_code", "description").orderBy(*order)
-    islands = obs.withColumn("_island", F.row_number().over(everything) - F.row_number().over(same))
-    return islands.groupBy("authority_code", "description", "_island").agg(
-        F.min("report_time").alias("start_time"), F.max("report_time").alias("end_time"),
-        F.count(F.lit(1)).cast("bigint").alias("n_reports"),
-    ).drop("_island")
+        "authority_code", F.unix_timestamp("report_time").alias("t"),
+        F.lower("description").alias("description")).distinct().withColumn(
+        "bucket", F.floor(F.col("t") / WEEK))
+    week = Window.partitionBy("authority_code", "bucket")
+    order = [F.col("t"), F.col("description")]
+    ranked = obs.withColumns({
+        "_pos": F.row_number().over(week.orderBy(*order)),
+        "_same": F.row_number().over(Window.partitionBy("authority_code", "bucket", "description")
+                                     .orderBy(*order)),
+        "_n": F.count(F.lit(1)).over(week),
+    })
+    runs = ranked.groupBy("authority_code", "bucket", "description", (F.col("_pos") - F.col("_same"))
+                          .alias("_island")).agg(
+        F.min("t").alias("start"), F.max("t").alias("end"), F.count(F.lit(1)).alias("n"),
+        F.min("_pos").alias("_first"), F.max("_pos").alias("_last"), F.max("_n").alias("_size"),
+    ).withColumns({"_opens": F.col("_first") == 1, "_closes": F.col("_last") == F.col("_size")})
+    inner = runs.where(~F.col("_opens") & ~F.col("_closes")).select(
+        "authority_code", "description", "start", "end", "n")
+    edge = runs.where(F.col("_opens") | F.col("_closes"))
+    by_time = Window.partitionBy("authority_code").orderBy("bucket", "_first")
+    joins_previous = (
+        F.col("_opens") & F.coalesce(F.lag("_closes").over(by_time), F.lit(False))
+        & (F.lag("description").over(by_time) == F.col("description"))
+    )
+    numbered = edge.withColumn("_new", F.when(joins_previous, 0).otherwise(1)).withColumn(
+        "_episode", F.sum("_new").over(by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    merged = numbered.groupBy("authority_code", "_episode").agg(
+        F.first("description").alias("description"), F.min("start").alias("start"),
+        F.max("end").alias("end"), F.sum("n").alias("n")).drop("_episode")
+    return inner.unionByName(merged).select(
+        "authority_code", "description", F.timestamp_seconds("start").alias("start_time"),
+        F.timestamp_seconds("end").alias("end_time"), F.col("n").cast("bigint").alias("n_reports"))
 
 
 def reports_per_month(lines: DataFrame) -> DataFrame:

@@ -32,3 +32,46 @@ def test_unpivot_rejects_mixed_types(spark):
     df = spark.createDataFrame([(1, 2, 3.5)], "id int, a int, b double")
     with pytest.raises(MixedValueTypes):
         unpivot_checked(df, ["id"], ["a", "b"], "k", "v")
+
+
+def _line(code, day, month, year, hh, mm, text):
+    return f"Report for the district {code} dated {day}/{month}/{year} time {hh:02d}:{mm:02d} reads: {text}"
+
+
+def test_episodes_and_gaps_across_weeks(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(3)
+    # Made-up reports: long runs spanning weeks, empty weeks, ties at one time.
+    lines, start = [], dt.datetime(2015, 1, 1)
+    for i in range(300):
+        at = start + dt.timedelta(hours=rng.choice([1, 5, 30, 200, 400]) * (i % 7 + 1) + 24 * 14 * (i // 40))
+        text = rng.choice(["Fine", "Fine", "fine", "Rain", "Fog"]) if i % 50 > 10 else "Fine"
+        lines.append(_line(rng.choice(["A1", "B2"]), at.day, at.month, at.year, at.hour, at.minute, text))
+    lines.append(lines[0].replace("reads: Fine", "reads: Rain"))
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    obs = sorted({(v.split(" ")[4], dt.datetime.strptime(v.split(" ")[6] + " " + v.split(" ")[8], "%d/%m/%Y %H:%M"),
+                   v.split(":", 2)[2].strip().lower()) for v in lines})
+    expected_eps, expected_gaps = [], {}
+    for code in {o[0] for o in obs}:
+        mine = [o for o in obs if o[0] == code]
+        run = None
+        for _, t, d in mine:
+            if run and run[0] == d:
+                run = (d, run[1], t, run[3] + 1)
+            else:
+                if run:
+                    expected_eps.append((code, *run))
+                run = (d, t, t, 1)
+        expected_eps.append((code, *run))
+        times = sorted({t for _, t, _ in mine})
+        gaps = [(b - a, a) for a, b in zip(times, times[1:])]
+        best = max(gaps, key=lambda g: (g[0], -g[1].timestamp())) if gaps else None
+        expected_gaps[code] = (len(times), best[0].total_seconds() / 3600 if best else None,
+                               best[1] if best else None)
+    got_eps = sorted((r["authority_code"], r["description"], r["start_time"], r["end_time"], r["n_reports"])
+                     for r in wr.episodes(df).collect())
+    assert got_eps == sorted(expected_eps)
+    got_gaps = {r["authority_code"]: (r["n_reports"], r["max_gap_hours"], r["gap_start"])
+                for r in wr.report_gaps(df).collect()}
+    assert got_gaps == expected_gaps
