@@ -101,10 +101,7 @@ def nearest_event(probes: DataFrame, events: DataFrame, key: str, probe_time: st
 
 
 def _event_type(events: DataFrame, event_time: str, payload: list[str]) -> str:
-    return _event_struct(events, event_time, payload).simpleString()
-
-
-def _event_struct(events: DataFrame, event_time: str, payload: list[str]):
+    """DDL of the carried event struct: the event time and the payload columns."""
     return events.select(
         F.struct(F.col(event_time).cast("bigint").alias("_et"), *payload).alias("_ev")
-    ).schema["_ev"].dataType
+    ).schema["_ev"].dataType.simpleString()
