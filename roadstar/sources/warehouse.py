@@ -94,8 +94,8 @@ class Warehouse:
         schema = schema or schemas.WAREHOUSE_TABLES[table]
         if self.exists(table):
             return
+        # The version folder is created by the first write; an empty table reads as empty.
         path = self._new_version(table)
-        self.spark.createDataFrame([], schema).write.mode("errorifexists").orc(path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_ddl(schema)}) "
             f"USING ORC LOCATION '{path}'")
