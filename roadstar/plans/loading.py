@@ -62,6 +62,7 @@ class StarLoad:
         self.mode = mode
         self.wh = warehouse or Warehouse.for_session(spark)
         self._fingerprint: str | None = None
+        self._counts: dict[str, int] = {}
         if frames:
             self.counts, self.lines = frames["counts"], frames["lines"]
             self.authorities, self.regions = frames["authorities"], frames["regions"]
@@ -124,8 +125,9 @@ class StarLoad:
         else:
             with ThreadPoolExecutor(max_workers=min(len(tables), 4)) as pool:
                 done = list(pool.map(one, tables))
-        for table, location, n in done:
-            self.wh.record_complete(table, self.table_fingerprint(table, fingerprint), location, n)
+        self.wh.record_many([(table, self.table_fingerprint(table, fingerprint), location, n)
+                             for table, location, n in done])
+        self._counts.update({table: n for table, _, n in done})
 
     def is_complete(self, table: str, fingerprint: str) -> bool:
         return self.wh.completed(table, self.table_fingerprint(table, fingerprint))
@@ -167,7 +169,9 @@ class StarLoad:
         self.wh.replace(REPORTS_TABLE, reports, schema=_schema(self.spark, REPORTS_SCHEMA))
 
     def summary(self) -> DataFrame:
-        rows = [(t, self.wh.read(t).count()) for t in TABLE_ORDER]
+        """Rows held by each star table now; counts taken right after a swap are reused."""
+        rows = [(t, self._counts[t] if t in self._counts else self.wh.read(t).count())
+                for t in TABLE_ORDER]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     def run(self) -> DataFrame:

@@ -145,13 +145,19 @@ class Warehouse:
 
     # -- load manifest -----------------------------------------------------
     def record_complete(self, table: str, fingerprint: str, location: str, row_count: int) -> None:
+        self.record_many([(table, fingerprint, location, row_count)])
+
+    def record_many(self, entries: list[tuple[str, str, str, int]]) -> None:
+        """Append manifest rows (table, fingerprint, version folder, row count) in one write."""
+        if not entries:
+            return
         if not self.exists(MANIFEST):
             self.create_table(MANIFEST, MANIFEST_SCHEMA)
-        row = self.spark.createDataFrame(
-            [(table, fingerprint, location, int(row_count))],
+        rows = self.spark.createDataFrame(
+            [(t, f, loc, int(n)) for t, f, loc, n in entries],
             "table_name string, fingerprint string, location string, row_count bigint",
         ).withColumn("completed_at", F.current_timestamp())
-        row.write.insertInto(self.qualified(MANIFEST), overwrite=False)
+        rows.write.insertInto(self.qualified(MANIFEST), overwrite=False)
 
     def completed(self, table: str, fingerprint: str) -> bool:
         """True when ``table`` holds the complete build of this input."""
