@@ -93,21 +93,27 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         return vertices.withColumn("rank", F.lit(None).cast("double"))
     out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("deg"))
     weighted = cut_lineage(e.join(out_deg, "u").select("u", "v", (1.0 / F.col("deg")).alias("w")))
-    dangling = cut_lineage(vertices.join(out_deg.select(F.col("u").alias("vertex")), "vertex", "left_anti"))
-    ranks = cut_lineage(vertices.withColumn("rank", F.lit(1.0 / n)))
+    flagged = cut_lineage(
+        vertices.join(out_deg.select(F.col("u").alias("vertex"), F.lit(False).alias("_has_out")),
+                      "vertex", "left")
+        .select("vertex", F.col("_has_out").isNull().alias("dangling")))
+    ranks = cut_lineage(flagged.withColumn("rank", F.lit(1.0 / n)))
+    lost = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for _ in range(max_rounds):
-        lost = dangling.join(ranks, "vertex").agg(F.sum("rank")).first()[0] or 0.0
         inflow = (
             weighted.join(ranks.select(F.col("vertex").alias("u"), "rank"), "u")
             .groupBy("v").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
         )
         base = (1.0 - damping) / n + damping * lost / n
-        new = vertices.join(inflow.withColumnRenamed("v", "vertex"), "vertex", "left").select(
-            "vertex", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
+        new = flagged.join(inflow.withColumnRenamed("v", "vertex"), "vertex", "left").select(
+            "vertex", "dangling", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
         new = cut_lineage(new)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "vertex").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        ranks = new
-        if delta < tol:
+        # One pass gives both the change and the dangling mass for the next round.
+        stats = new.join(ranks.select("vertex", F.col("rank").alias("old")), "vertex").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("lost"),
+        ).first()
+        ranks, lost = new, stats["lost"] or 0.0
+        if stats["delta"] < tol:
             break
-    return ranks
+    return ranks.select("vertex", "rank")
