@@ -105,7 +105,12 @@ def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     for _ in range(max_rounds):
         rows = assigned.groupBy("cluster").agg(*[F.avg(d).alias(d) for d in dims]).collect()
         means = {r["cluster"]: [float(r[d]) for d in dims] for r in rows}
-        centres = [means.get(i, centres[i]) for i in range(len(centres))]
+        for i in range(len(centres)):
+            if i not in means:
+                # An emptied cluster restarts at the point farthest from its own centre.
+                far = _farthest_point(assigned, centres, dims, taken=list(means.values()))
+                means[i] = far if far is not None else centres[i]
+        centres = [means[i] for i in range(len(centres))]
         nxt = cut_lineage(profiles.withColumn("cluster", _nearest_centre(centres)))
         moved = nxt.join(assigned.withColumnRenamed("cluster", "_old"), "count_point_id").where(
             F.col("cluster") != F.col("_old")).count()
@@ -115,6 +120,21 @@ def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     return assigned.select("count_point_id", F.col("cluster").cast("int"))
 
 
+def _farthest_point(assigned: DataFrame, centres: list[list[float]], dims: list[str],
+                    taken: list[list[float]]) -> list[float] | None:
+    """The profile farthest from its own centre that is not already a centre."""
+    own = F.lit(0.0)
+    for i, c in enumerate(centres):
+        dist = reduce(add, [(F.col(d) - F.lit(c[j])) ** 2 for j, d in enumerate(dims)])
+        own = F.when(F.col("cluster") == i, dist).otherwise(own)
+    candidates = assigned.withColumn("_d", own)
+    for t in taken:
+        same = reduce(lambda a, b: a & b, [F.col(d) == F.lit(t[j]) for j, d in enumerate(dims)])
+        candidates = candidates.where(~same)
+    top = candidates.orderBy(F.col("_d").desc(), F.col("count_point_id")).limit(1).collect()
+    return [float(top[0][d]) for d in dims] if top else None
+
+
 def profile_vectors(counts: DataFrame) -> DataFrame:
     """Profiles as an array column, for inspection and tests."""
     p = daily_profiles(counts)

@@ -48,3 +48,19 @@ def test_weather_sensitivity_has_effects(spark, small):
     rows = models.weather_sensitivity_by_road_category(spark, small).collect()
     assert rows
     assert all(r["n_rows"] > 0 and r["avg_expected"] > 0 for r in rows)
+
+
+def test_clusters_use_all_four_on_made_up_profiles(spark):
+    """Made-up counts: six sites with three shapes of daily traffic, two sites each."""
+    rows = []
+    shapes = {1: [10] * 12, 2: [10] * 12, 3: [1] * 6 + [30] * 6, 4: [1] * 6 + [30] * 6,
+              5: [30] * 6 + [1] * 6, 6: [30] * 6 + [2] * 6}
+    for site, shape in shapes.items():
+        for h, v in zip(range(7, 19), shape):
+            rows.append((site, h, v))
+    from roadstar import schemas
+    df = spark.createDataFrame(rows, "count_point_id bigint, hour int, cars_and_taxis int").select(
+        "*", *[F.lit(None).cast("int").alias(c) for c in schemas.VEHICLE_COLUMNS if c != "cars_and_taxis"])
+    got = {r["count_point_id"]: r["cluster"] for r in models.cluster_profiles(df).collect()}
+    assert set(got.values()) == {0, 1, 2, 3}
+    assert got[1] == got[2] and got[3] == got[4]
