@@ -286,3 +286,16 @@ SELECT CASE
   count(*)::BIGINT AS n_lines
 FROM t GROUP BY 1
 """
+
+
+def _profile_branch(name: str) -> str:
+    text = f"CAST({{fn}}({name}) AS VARCHAR)"
+    return (f"SELECT '{name}' AS column_name, count(*)::BIGINT AS n_rows, "
+            f"(count(*) - count({name}))::BIGINT AS n_null, count(DISTINCT {name})::BIGINT AS n_distinct, "
+            f"{text.format(fn='min')} AS min_value, {text.format(fn='max')} AS max_value FROM traffic_counts")
+
+
+# One branch per count-table column; min and max compare in the column's own type
+# (numbers as numbers, strings by code point) and are then written as text.
+PROFILE_TRAFFIC_COUNTS_SQL = "\nUNION ALL\n".join(
+    _profile_branch(f.name) for f in schemas.COUNTS_SCHEMA.fields)

@@ -14,6 +14,7 @@ CASES = [
     (q.year_date_disagreements, q.YEAR_DATE_DISAGREEMENTS_SQL),
     (q.count_point_attribute_conflicts, q.COUNT_POINT_ATTRIBUTE_CONFLICTS_SQL),
     (q.weather_line_quality, q.WEATHER_LINE_QUALITY_SQL),
+    (q.profile_traffic_counts, q.PROFILE_TRAFFIC_COUNTS_SQL),
 ]
 
 
