@@ -24,6 +24,7 @@ from roadstar import schemas
 from roadstar.operators.keys import extend_ids
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts
+from roadstar.plans.sql_parts import VEHICLE_TYPE_DIM
 from roadstar.sources import inputs
 from roadstar.sources.warehouse import Warehouse
 
@@ -301,3 +302,34 @@ def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
 
 def resume_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
     return StarLoad(spark, location).resume()
+
+
+# -- reference SQL (DuckDB) ----------------------------------------------------------------
+
+# Rows of each star table after a full load, from the builds' own reference SQL.
+LOAD_WAREHOUSE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+    for table, sql in [
+        ("d_region_authority", dims.REGION_AUTHORITY_DIM_SQL),
+        ("d_road", dims.ROAD_DIM_SQL),
+        ("d_time", dims.TIME_DIM_SQL),
+        ("d_vehicle_type", "SELECT * FROM range(11)"),
+        ("d_weather", dims.WEATHER_DIM_SQL),
+        ("f_rides", facts.RIDES_FACTS_SQL),
+    ]
+)
+
+DENORMALIZE_RIDES_SQL = ("WITH f AS (" + facts.RIDES_FACTS_SQL + "), t AS (" + dims.TIME_DIM_SQL
+                         + "), r AS (" + dims.ROAD_DIM_SQL + "), w AS (" + dims.WEATHER_DIM_SQL + "), "
+                         + VEHICLE_TYPE_DIM + """,
+ra AS (SELECT DISTINCT a.local_authority_ons_code, a.local_authority_name, r2.region_name
+       FROM authorities a JOIN regions r2 ON a.region_ons_code = r2.region_ons_code)
+SELECT f.D_time_id, f.D_road_id, f.D_vehicle_type_id, t.year, t.month, t.day, t.hour, t.dayOfWeek,
+       r.road_name, r.road_category, r.road_type, w.description AS weather, v.name AS vehicle_type,
+       ra.local_authority_name, ra.region_name, f.direction_of_travel, f.vehicle_count
+FROM f LEFT JOIN t ON f.D_time_id = t.D_time_id
+LEFT JOIN r ON f.D_road_id = r.D_road_id
+LEFT JOIN w ON f.D_weather_id = w.D_weather_id
+LEFT JOIN d_vehicle_type v ON f.D_vehicle_type_id = v.D_vehicle_type_id
+LEFT JOIN ra ON f.local_authoirty_ons_code = ra.local_authority_ons_code
+""")

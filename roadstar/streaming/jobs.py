@@ -21,6 +21,7 @@ from roadstar.functions import counts as cf
 from roadstar.functions import weather as wf
 from roadstar.operators.temporal import band_join, nearest_event
 from roadstar.plans import facts, ingest
+from roadstar.plans.sql_parts import VEHICLES
 from roadstar.session import prepare, scratch_path
 from roadstar.streaming.sinks import BatchFolders
 
@@ -266,3 +267,36 @@ def stream_running_totals_by_authority(spark: SparkSession, location: str) -> Da
 
 def stream_enrich_counts_with_weather(spark: SparkSession, location: str) -> DataFrame:
     return run_enrich_counts(spark, location, StreamRun.fresh(spark, "enrich-counts"))
+
+
+# -- reference SQL (DuckDB): what each stream holds once the whole table has arrived --
+
+_OBSERVATION_LINES = r"""
+t AS (
+  SELECT value, string_split(value, ' ')[5] AS authority_code,
+         try_strptime(string_split(value, ' ')[7] || ' ' || string_split(value, ' ')[9],
+                      '%d/%m/%Y %H:%M') AS report_time,
+         length(value) - length(replace(value, ':', '')) AS colons
+  FROM weather_log
+),
+obs AS (
+  SELECT value, authority_code, report_time,
+         regexp_replace(regexp_extract(value, '^[^:]*:[^:]*:(.*)$', 1), '^\s+|\s+$', '', 'g') AS description
+  FROM t WHERE authority_code IS NOT NULL AND authority_code <> '' AND report_time IS NOT NULL AND colons >= 2
+)"""
+
+STREAM_WEATHER_COUNTS_HOURLY_SQL = "WITH " + _OBSERVATION_LINES + """
+SELECT authority_code, date_trunc('hour', report_time) AS window_start, count(*)::BIGINT AS n_reports
+FROM obs GROUP BY ALL
+"""
+
+STREAM_DEDUP_WEATHER_LINES_SQL = "WITH " + _OBSERVATION_LINES + """
+SELECT authority_code, report_time, description
+FROM (SELECT DISTINCT value, authority_code, report_time, description FROM obs)
+"""
+
+STREAM_RUNNING_TOTALS_SQL = """
+SELECT local_authoirty_ons_code, count(*)::BIGINT AS n_rows,
+       sum(""" + VEHICLES + """)::BIGINT AS vehicles
+FROM traffic_counts GROUP BY local_authoirty_ons_code
+"""

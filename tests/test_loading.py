@@ -133,3 +133,9 @@ def test_denormalized_rides_keep_every_fact(spark, small):
     n_facts = loading.StarLoad(spark, small).wh.read("f_rides").count()
     assert wide.count() == n_facts
     assert wide.where("vehicle_type IS NULL OR year IS NULL OR road_name IS NULL").count() == 0
+
+
+def test_load_summary_and_wide_table_match_sql(spark, small):
+    assert_matches_sql(loading.load_warehouse(spark, small), small, loading.LOAD_WAREHOUSE_SQL)
+    assert_matches_sql(loading.resume_warehouse_load(spark, small), small, loading.LOAD_WAREHOUSE_SQL)
+    assert_matches_sql(loading.denormalize_rides(spark, small), small, loading.DENORMALIZE_RIDES_SQL)

@@ -109,3 +109,13 @@ def test_hourly_counts_with_watermark_emit_final_windows(spark, staged):
     # may be missing from them, never added.
     assert got
     assert all(key in exact and n <= exact[key] for key, n in got.items())
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.stream_weather_counts_hourly, jobs.STREAM_WEATHER_COUNTS_HOURLY_SQL),
+    (jobs.stream_dedup_weather_lines, jobs.STREAM_DEDUP_WEATHER_LINES_SQL),
+    (jobs.stream_running_totals_by_authority, jobs.STREAM_RUNNING_TOTALS_SQL),
+    (jobs.stream_weather_observations, ingest.INGEST_WEATHER_LOG_SQL),
+], ids=["hourly", "dedup", "totals", "observations"])
+def test_stream_jobs_match_reference_sql(spark, odd, job, sql):
+    assert_matches_sql(job(spark, odd), odd, sql) >= 0
