@@ -61,3 +61,38 @@ def junction_hop_distance(spark: SparkSession, location: str) -> DataFrame:
 
 def junction_pagerank(spark: SparkSession, location: str) -> DataFrame:
     return junction_rank(inputs.counts(spark, location))
+
+
+# -- reference SQL (DuckDB), by recursion over the undirected junction graph ----------
+
+_UNDIRECTED = """
+links AS (
+  SELECT DISTINCT start_junction_road_name AS a, end_junction_road_name AS b FROM traffic_counts
+  WHERE start_junction_road_name IS NOT NULL AND end_junction_road_name IS NOT NULL
+),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+nodes AS (SELECT DISTINCT a AS node FROM edges)"""
+
+# Every junction reaches the whole of its component (transitive closure).
+ROAD_NETWORK_COMPONENTS_SQL = "WITH RECURSIVE " + _UNDIRECTED + """,
+reach(src, dst) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT r.src, e.b FROM reach r JOIN edges e ON r.dst = e.a
+)
+SELECT src AS junction, min(dst) AS component, count(*)::BIGINT AS component_size
+FROM reach GROUP BY src
+"""
+
+# Walks from the best-connected junction, kept to at most one step per junction.
+JUNCTION_HOP_DISTANCE_SQL = "WITH RECURSIVE " + _UNDIRECTED + """,
+degree AS (SELECT a AS node, count(DISTINCT b) AS deg FROM edges WHERE a <> b GROUP BY a),
+source AS (SELECT node FROM degree ORDER BY deg DESC, node LIMIT 1),
+walk(node, hops) AS (
+  SELECT node, 0 FROM source
+  UNION
+  SELECT e.b, w.hops + 1 FROM walk w JOIN edges e ON w.node = e.a
+  WHERE e.a <> e.b AND w.hops < (SELECT count(*) FROM nodes)
+)
+SELECT node AS junction, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY node
+"""

@@ -123,3 +123,13 @@ def test_pagerank_toy_with_dangling(spark):
     got = {r["junction"]: r["rank"] for r in network.junction_rank(toy_counts(spark)).collect()}
     expected = brute_pagerank([e for e in TOY if None not in e])
     assert max(abs(got[k] - expected[k]) for k in expected) < 1e-10
+
+
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_graph_jobs_match_recursive_sql(spark, request, where):
+    from tests.compare import assert_matches_sql
+    location = request.getfixturevalue(where)
+    assert_matches_sql(network.road_network_components(spark, location), location,
+                       network.ROAD_NETWORK_COMPONENTS_SQL)
+    assert_matches_sql(network.junction_hop_distance(spark, location), location,
+                       network.JUNCTION_HOP_DISTANCE_SQL)
