@@ -2,10 +2,13 @@
 
     python -m roadstar loading.load_warehouse /data/traffic
     python -m roadstar reports.busiest_roads_per_region_top10 /data/traffic --output /out/busiest
-    spark-submit --master yarn roadstar/__main__.py streaming.jobs.stream_weather_observations /data/traffic
+    spark-submit --master yarn --py-files roadstar.zip roadstar/__main__.py \
+        streaming.jobs.stream_weather_observations /data/traffic
 
-The job is named by its module below ``roadstar.plans`` (or ``roadstar.streaming``)
-and its function; it receives the session and the input location.  The result is
+The package must be importable on the driver and executors (``--py-files`` with a
+zip of ``roadstar/``, or ``PYTHONPATH``).  The job is named by its module below
+``roadstar.plans`` (or ``roadstar``) and its function; it receives the session and
+the input location.  The result is
 shown, or written as Parquet with ``--output``.
 """
 
