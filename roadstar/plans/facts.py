@@ -119,18 +119,26 @@ def weather_pairs_within_day(counts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def weather_coverage(counts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Share of timed count rows per authority with any report within a day."""
+def weather_coverage(counts: DataFrame, lines: DataFrame, by_month: bool = False) -> DataFrame:
+    """Share of timed count rows per authority with any report within a day.
+
+    With ``by_month`` the share is given per authority and calendar month of the
+    count time, to show where the weather log thins out.
+    """
     c = timed_counts(counts).where(F.col("count_time").isNotNull())
+    group = [AUTH]
+    if by_month:
+        c = c.withColumn("month", F.trunc(cf.utc_date(F.col("count_time")), "month"))
+        group = [AUTH, "month"]
     reports = timed_reports(lines).select("ons", F.col("timestamp").alias("report_time")).distinct()
     nearest = nearest_event(
         c.select(F.col(AUTH).alias("ons"), "count_time"), reports,
         "ons", "count_time", "report_time", DAY, [],
     ).select(F.col("ons").alias(AUTH), "count_time", F.col("distance").isNotNull().alias("_hit"))
-    per_key = c.groupBy(AUTH, "count_time").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = c.groupBy(*group, "count_time").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_key.join(nearest, [AUTH, "count_time"], "left")
-        .groupBy(AUTH)
+        .groupBy(*group)
         .agg(
             F.sum("_n").cast("bigint").alias("n_rows"),
             F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).cast("bigint").alias("n_covered"),
@@ -437,6 +445,11 @@ def weather_coverage_of_counts(spark: SparkSession, location: str) -> DataFrame:
     return weather_coverage(inputs.counts(spark, location), inputs.weather_lines(spark, location))
 
 
+def weather_coverage_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return weather_coverage(inputs.counts(spark, location), inputs.weather_lines(spark, location),
+                            by_month=True)
+
+
 def parse_weather_reports(spark: SparkSession, location: str) -> DataFrame:
     return parsed_reports(inputs.weather_lines(spark, location))
 
@@ -571,6 +584,18 @@ FROM timed t WHERE count_time IS NOT NULL
 GROUP BY local_authoirty_ons_code
 """
 
+WEATHER_COVERAGE_BY_MONTH_SQL = "WITH " + ",\n".join([TIMED_COUNTS, PARSED_REPORTS]) + """
+SELECT local_authoirty_ons_code,
+       CAST(date_trunc('month', make_timestamp(count_time * 1000000)) AS DATE) AS month,
+       count(*)::BIGINT AS n_rows,
+       count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM parsed p WHERE p.ons = t.local_authoirty_ons_code
+           AND abs(t.count_time - p.report_time) < 86400))::BIGINT AS n_covered,
+       n_covered / n_rows AS share
+FROM timed t WHERE count_time IS NOT NULL
+GROUP BY ALL
+"""
+
 PARSE_WEATHER_REPORTS_SQL = "WITH " + PARSED_REPORTS + """
 SELECT ons, report_time AS timestamp, description FROM parsed
 """

@@ -16,6 +16,7 @@ CASES = [
     (facts.nearest_weather_report, facts.NEAREST_WEATHER_REPORT_SQL),
     (facts.count_weather_pairs_within_day, facts.COUNT_WEATHER_PAIRS_SQL),
     (facts.weather_coverage_of_counts, facts.WEATHER_COVERAGE_SQL),
+    (facts.weather_coverage_by_month, facts.WEATHER_COVERAGE_BY_MONTH_SQL),
     (facts.parse_weather_reports, facts.PARSE_WEATHER_REPORTS_SQL),
     (facts.fact_row_loss_report, facts.FACT_ROW_LOSS_SQL),
     (facts.vehicles_by_region_weather, facts.VEHICLES_BY_REGION_WEATHER_TYPE_SQL),
