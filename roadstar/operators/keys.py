@@ -32,13 +32,12 @@ def dense_ids(keys: DataFrame, order: list[str], id_col: str, start: int = 1,
     ``keys`` must already be distinct on ``order``.  Returns ``id_col`` plus the
     columns of ``keys``.
     """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = _ordering(order)
-    ranged = cut_lineage(
-        keys.repartitionByRange(max(1, n), *ordering)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a
+    # small key set; merged ranges stay in order, and partition ids are read afterwards.
+    spread = (keys.repartitionByRange(max(1, partitions), *ordering) if partitions
+              else keys.repartitionByRange(*ordering))
+    ranged = cut_lineage(spread.withColumn(_PART, F.spark_partition_id()))
     sizes = sorted((r[_PART], r["n"]) for r in
                    ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets = dict(zip([p for p, _ in sizes], accumulate([0] + [c for _, c in sizes][:-1])))

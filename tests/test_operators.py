@@ -72,10 +72,10 @@ def test_dense_ids_do_not_depend_on_partitioning(spark):
     rows = list({(rng.choice(values), rng.choice(values)) for _ in range(200)})
     df = spark.createDataFrame(rows, "x string, y string")
     runs = []
-    for parts in (1, 3, 16):
-        ids = dense_ids(df.repartition(parts), ["x", "y"], "id", partitions=parts).collect()
+    for parts in (1, 3, 16, None):
+        ids = dense_ids(df.repartition(parts or 5), ["x", "y"], "id", partitions=parts).collect()
         runs.append({(r["x"], r["y"]): r["id"] for r in ids})
-    assert runs[0] == runs[1] == runs[2]
+    assert runs[0] == runs[1] == runs[2] == runs[3]
     ordered = sorted(rows, key=lambda r: tuple((v is not None, (v or "").encode()) for v in r))
     assert [runs[0][r] for r in ordered] == list(range(1, len(rows) + 1))
 
