@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadstar.llm import credentials, mixing, neardup, pieces, quality
+from roadstar.llm import classifier, credentials, mixing, neardup, pieces
 from roadstar.session import prepare, scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.good_documents(docs, spark.read.parquet(f"{location}/labels.parquet"))
+    return classifier.good_documents(docs, spark.read.parquet(f"{location}/labels.parquet"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
