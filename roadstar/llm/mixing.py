@@ -24,8 +24,6 @@ SPACE = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: A source is read at most this many times.
 MOST_EPOCHS = 3
-#: Documents in one slice of a source's random order.
-SLICE_ROWS = 20_000
 
 
 def word_count(text: Column) -> Column:
@@ -85,7 +83,7 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     .otherwise(F.lit(0)))
         .withColumn("rest", F.col("budget") - F.col("epochs") * F.col("source_size")))
     budgets = cut_lineage(budgets.alias("b").join(
-        totals.select(F.col("source").alias("s"), F.ceil(F.col("rows") / SLICE_ROWS).alias("slices")),
+        totals.select(F.col("source").alias("s"), F.ceil(F.sqrt("rows")).alias("slices")),
         F.col("b.source").eqNullSafe(F.col("s"))).drop("s"))
 
     placed = sized.join(
@@ -94,7 +92,8 @@ def plan_mixture(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS,
     ).withColumn("slice", F.floor(F.col("key") / F.lit(2.0 ** 63) * F.col("slices")))
     by_slice = placed.groupBy("source", "slice", "rest").agg(F.sum("size").alias("slice_size"))
     upto = F.sum("slice_size").over(Window.partitionBy("source").orderBy("slice"))
-    # The budget of a source ends in one slice; only that slice is put in order.
+    # The budget of a source ends in one slice; only that slice is put in order.  A source has
+    # as many slices as a slice has rows, so neither sum runs over many rows.
     last = by_slice.withColumn("before_slice", upto - F.col("slice_size")).where(
         (F.col("before_slice") < F.col("rest")) & (F.col("rest") <= F.col("before_slice") + F.col("slice_size")))
     inside = placed.alias("p").join(
