@@ -35,6 +35,8 @@ CROWDED = 64
 
 _LOW = np.uint64(2 ** 32 - 1)
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Bytes sent of the two parts of a key.  The bucket stands for more of the first one.
+FIRST_BYTES, SECOND_BYTES = 5, 4
 #: Answers: nothing to do, an earlier document has it, look closer.
 NEW, REPEATED, CLOSER = 0, 1, 2
 
@@ -73,13 +75,16 @@ class Chunk:
         count = np.maximum(self.sizes - PASSAGE + 1, 0)
         return np.arange(count.sum()) + np.repeat(self.starts - np.cumsum(count) + count, count)
 
-    def anchors(self) -> np.ndarray:
-        """Positions of all anchors, ascending."""
-        ranked = self.hashes & ~_LOW | np.arange(len(self.hashes), dtype=np.uint64)
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of all anchors, ascending; the windows; and each window's anchor by number."""
+        ranked = self.hashes & ~_LOW
+        ranked |= np.arange(len(ranked), dtype=np.uint64)
         for size in (1, 2, 4, 8, 15):  # smallest of 2, 4, 8, 16 and 31 neighbours
             ranked = np.minimum(ranked[:-size], ranked[size:])
-        found = (ranked[self.windows()] & _LOW).astype(np.int64)
-        return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+        windows = self.windows()
+        found = (ranked[windows] & _LOW).astype(np.int64)
+        fresh = np.append(True, found[1:] != found[:-1])[:len(found)]
+        return found[fresh], windows, np.cumsum(fresh) - 1
 
     def document(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.starts, positions, "right") - 1
@@ -90,14 +95,6 @@ class Chunk:
     def passages(self, p: np.ndarray) -> np.ndarray:
         return _mix(self.hashes[p], self.hashes[p + 20], self.hashes[p + 30])
 
-    def around(self, p: np.ndarray) -> np.ndarray:
-        """Starts of the 50-byte strings that hold one of the anchors at ``p``."""
-        marks = np.zeros(len(self.hashes) + 1, np.int32)
-        np.add.at(marks, p - REACH, 1)
-        np.add.at(marks, p + 1, -1)
-        windows = self.windows()
-        return windows[np.cumsum(marks)[windows] > 0]
-
 
 class Question:
     """What a batch asks: keys of two parts, each with the document that has it.
@@ -124,11 +121,14 @@ class Question:
     def rows(self, batch: int, buckets: int, ids: np.ndarray) -> pd.DataFrame:
         one = np.concatenate([np.where(self.crowded, _mix(self.one, self.two), self.one), self.markers])
         two = np.concatenate([self.two, _mix(self.markers, np.full(len(self.markers), batch, np.uint64))])
-        doc = np.concatenate([ids[self.doc], np.full(len(self.markers), np.iinfo(np.int64).max)])
+        doc = np.concatenate([ids[self.doc], np.full(len(self.markers), ids.max())])
         bucket, cuts, order = self._dealt(one, buckets)
-        packed = [one[order].view(np.uint8).reshape(-1, 8)[:, :5], two[order].view(np.uint8).reshape(-1, 8)[:, :6],
-                  doc[order].view(np.uint8).reshape(-1, 8)]
-        return pd.DataFrame({"bucket": bucket, "batch": batch} | {
+        base = int(ids.min())
+        doc = (doc - base).view(np.uint64)
+        width = max(1, (int(doc.max(initial=0)).bit_length() + 7) // 8)
+        packed = [part[order].view(np.uint8).reshape(-1, 8)[:, :size] for part, size in (
+            (one, FIRST_BYTES), (two, SECOND_BYTES), (doc, width))]
+        return pd.DataFrame({"bucket": bucket, "batch": batch, "base": base} | {
             name: [part.tobytes() for part in np.split(data, cuts)] if len(bucket) else []
             for name, data in zip(("one", "two", "doc"), packed)})
 
@@ -153,11 +153,13 @@ class Question:
 
 def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Answer all questions about the keys of one bucket."""
-    def wide(column: str, width: int) -> np.ndarray:
-        data = np.frombuffer(b"".join(rows[column]), np.uint8).reshape(-1, width)
+    def wide(parts: list[bytes], width: int) -> np.ndarray:
+        data = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, width)
         return np.pad(data, ((0, 0), (0, 8 - width))).view(np.uint64).ravel()
 
-    one, two, doc = wide("one", 5), wide("two", 6), wide("doc", 8).view(np.int64)
+    one, two = wide(rows["one"], FIRST_BYTES), wide(rows["two"], SECOND_BYTES)
+    doc = np.concatenate([wide([d], len(d) * FIRST_BYTES // len(o)).view(np.int64) + int(base)
+                          for d, o, base in zip(rows["doc"], rows["one"], rows["base"])])
     order = np.lexsort((doc, two, one))
     one, two, doc = one[order], two[order], doc[order]
     new_one = np.append(True, one[1:] != one[:-1])
@@ -167,7 +169,7 @@ def _answer(rows: pd.DataFrame) -> pd.DataFrame:
     several = np.bincount(group, new_both)[group] > 1
     flags = np.empty(len(one), np.uint8)
     flags[order] = np.where(doc > earliest, REPEATED, np.where(several, CLOSER, NEW))
-    cuts = np.cumsum([len(x) // 5 for x in rows["one"]])[:-1]
+    cuts = np.cumsum([len(x) // FIRST_BYTES for x in rows["one"]])[:-1]
     return pd.DataFrame({"batch": rows["batch"], "bucket": rows["bucket"], "flags": [x.tobytes() for x in np.split(flags, cuts)]})
 
 
@@ -188,48 +190,53 @@ class Batch:
             size += len(text) + REACH
         self.cuts = list(zip(cuts, [*cuts[1:], len(self.texts)]))
 
-    def chunks(self) -> Iterator[tuple[int, Chunk, np.ndarray]]:
+    def chunks(self) -> Iterator[tuple[int, Chunk, np.ndarray, np.ndarray, np.ndarray]]:
         for start, end in self.cuts:
             chunk = Chunk(self.texts[start:end])
-            yield start, chunk, chunk.anchors()
+            yield start, chunk, *chunk.anchors()
 
     def _document(self, start: int, chunk: Chunk, p: np.ndarray) -> np.ndarray:
         return self.rank[1][self.rank[2][start + chunk.document(p)]]  # rows with one doc_id are one document
 
     def first_question(self) -> Question:
-        parts = [(c.hashes[p], c.surroundings(p), self._document(s, c, p)) for s, c, p in self.chunks()]
+        """Ask for every anchor in its surroundings."""
+        parts = [(c.hashes[p], c.surroundings(p), self._document(s, c, p)) for s, c, p, _, _ in self.chunks()]
         return Question(*map(list, zip(*parts)))
 
-    def second_question(self, first: np.ndarray) -> Question:
-        parts, at = [], 0
-        for s, c, p in self.chunks():
-            w = c.around(p[first[at:at + len(p)] == CLOSER])
+    def second_question(self, first: np.ndarray) -> tuple[Question, list]:
+        """Ask for every window whose anchor needs a closer look.
+
+        Also returns what ``removed`` needs of each chunk: the size of its text, where its
+        documents are, its repeated anchors and the windows asked for.
+        """
+        parts, places, at = [], [], 0
+        for s, c, p, windows, anchor in self.chunks():
+            own = first[at:at + len(p)]
             at += len(p)
+            w = windows[own[anchor] == CLOSER]
             keys = c.passages(w)
             parts.append((keys, _mix(keys, c.hashes[w]), self._document(s, c, w)))
-        return Question(*map(list, zip(*parts)))
+            places.append((len(c.hashes), c.starts, c.sizes, p[own == REPEATED], w))
+        return Question(*map(list, zip(*parts))), places
 
-    def removed(self, first: np.ndarray, second: np.ndarray) -> Iterator[np.ndarray]:
+    @staticmethod
+    def removed(places: list, second: np.ndarray) -> Iterator[np.ndarray]:
         """For each document, which bytes an earlier one already has."""
-        at = upto = 0
-        for _, c, p in self.chunks():
-            own = first[at:at + len(p)]
-            at += len(p)
-            w = c.around(p[own == CLOSER])
-            w = w[second[upto:upto + len(w)] == REPEATED] if len(w) else w
-            upto += len(c.around(p[own == CLOSER]))
-            marks = np.zeros(len(c.hashes) + PASSAGE + REACH, np.int32)
-            repeated = p[own == REPEATED]
-            for begin, end in ((w, w + PASSAGE), (repeated - REACH, repeated + PASSAGE)):
+        at = 0
+        for length, starts, sizes, p, w in places:
+            repeated = w[second[at:at + len(w)] == REPEATED]
+            at += len(w)
+            marks = np.zeros(length + PASSAGE + REACH, np.int32)
+            for begin, end in ((repeated, repeated + PASSAGE), (p - REACH, p + PASSAGE)):
                 np.add.at(marks, begin, 1)
                 np.add.at(marks, end, -1)
             covered = np.cumsum(marks) > 0
-            for start, size in zip(c.starts, c.sizes):
+            for start, size in zip(starts, sizes):
                 yield covered[start:start + size]
 
 
-_ROWS = "bucket long, batch long, one binary, two binary, doc binary, first binary"
-_NO_ROWS = {"bucket": [], "batch": [], "one": [], "two": [], "doc": [], "first": []}
+_ROWS = "bucket long, batch long, base long, one binary, two binary, doc binary, first binary"
+_NO_ROWS = {"bucket": [], "batch": [], "base": [], "one": [], "two": [], "doc": [], "first": []}
 
 
 def deduplicate_passages(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -256,9 +263,9 @@ def deduplicate_passages(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> Dat
             return pd.DataFrame(_NO_ROWS)
         batch = Batch(rows, buckets)
         first = batch.first_question().answers(buckets, list(replies.sort_values("bucket")["flags"]))
-        asked = batch.second_question(first).rows(batch.number, buckets, batch.ids).assign(first=None)
+        asked = batch.second_question(first)[0].rows(batch.number, buckets, batch.ids).assign(first=None)
         # The first answers travel along, so that they need not be kept or found out again.
-        carried = pd.DataFrame({"bucket": [batch.number % buckets], "batch": batch.number, "one": None, "two": None,
+        carried = pd.DataFrame({"bucket": [batch.number % buckets], "batch": batch.number, "base": 0, "one": None, "two": None,
                                 "doc": None, "first": [first.tobytes()]})
         return pd.concat([asked.astype(object), carried.astype(object)])
 
@@ -274,8 +281,9 @@ def deduplicate_passages(docs: DataFrame, batch_bytes: int = BATCH_BYTES) -> Dat
             batch = Batch(rows, buckets)
             carried, *second = replies.sort_values("bucket")["flags"]
             first = np.frombuffer(carried, np.uint8)
-            answers = batch.second_question(first).answers(buckets, second)
-            for doc, text, gone in zip(batch.ids, batch.texts, batch.removed(first, answers)):
+            question, places = batch.second_question(first)
+            gone_bytes = batch.removed(places, question.answers(buckets, second))
+            for doc, text, gone in zip(batch.ids, batch.texts, gone_bytes):
                 runs = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if runs else text
                 for column, value in zip(out, (doc, len(text), len(text) - len(kept), runs, kept)):
