@@ -30,10 +30,11 @@ SPACE = "▁"
 #: Letters, other marks and line ends, with the spaces before them.  Every piece fits into
 #: one such word (checked when a vocabulary is read), so no merge crosses words.
 WORD = re.compile(f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^\\w{SPACE}\n]|[\\d_²])+|{SPACE}+|\n")
-#: Words whose ids a task remembers, characters indexed at once, and the length from
+#: Words whose ids a task remembers, characters of text read and indexed at once, and the length from
 #: which a word is merged on its own.
-KNOWN_WORDS = 800_000
-INDEX_CHARS = 500_000
+KNOWN_WORDS = 200_000
+SLICE_CHARS = 1_000_000
+INDEX_CHARS = 200_000
 LONG_WORD = 64
 
 _NONE = np.int64(2 ** 62)
@@ -100,6 +101,15 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Ids of every text; NULL and empty texts have none."""
+        out, start, size = [], 0, 0
+        for i, text in enumerate(texts):
+            size += len(text or "")
+            if size > SLICE_CHARS or i == len(texts) - 1:
+                out += self._encode_slice(texts[start:i + 1])
+                start, size = i + 1, 0
+        return out
+
+    def _encode_slice(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
