@@ -26,7 +26,7 @@ KIND_ORDER = ("assign", "access", "hex", "random")
 LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Least gain of the random model over the ordinary one, in nats per character.
 LEAST_GAIN = 1.0
-#: Documents whose words teach the ordinary model, and random strings of each form.
+#: Documents whose words teach the ordinary model, and strings that teach the random one.
 SAMPLE_DOCUMENTS = 1000
 
 
@@ -56,9 +56,9 @@ def transition_gains(docs: DataFrame) -> np.ndarray:
     """Log-likelihood gain of random over ordinary for every pair of ASCII characters.
 
     The labelled samples are the long words of ``SAMPLE_DOCUMENTS`` documents
-    (ordinary), chosen by a hash of their id, and as many digests written in
-    hexadecimal, Base64 and as upper-case keys (random).  Only the pair counts, at
-    most 128 x 128, leave the cluster.
+    (ordinary), chosen by a hash of their id, and as many digests in Base64 (random).
+    Pairs that a sample lacks are judged by how common their second character is.
+    Only the pair counts, at most 128 x 128, leave the cluster.
     """
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
     texts = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("text")
@@ -66,10 +66,8 @@ def transition_gains(docs: DataFrame) -> np.ndarray:
     for pattern, _, _ in BASE.values():
         ordinary = ordinary.where(~F.col("t").rlike(pattern))
     ordinary = ordinary.where(~F.col("t").rlike(r"[0-9a-f]{16,}|[0-9].*[a-z].*[0-9]"))
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    coded = F.base64(F.unhex(digest))
-    random = docs.sparkSession.range(SAMPLE_DOCUMENTS).select(F.explode(F.array(
-        digest, coded, F.upper(F.regexp_replace(coded, "[^A-Za-z0-9]", "")))).alias("t"))
+    random = docs.sparkSession.range(SAMPLE_DOCUMENTS).select(
+        F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("t"))
     both = ordinary.withColumn("random", F.lit(0)).unionByName(random.withColumn("random", F.lit(1)))
     pairs = both.select("random", "t", F.explode(F.sequence(F.lit(1), F.length("t") - 1)).alias("i")).groupBy(
         "random", F.ascii(F.substring("t", F.col("i"), F.lit(1))).alias("a"),
@@ -77,8 +75,9 @@ def transition_gains(docs: DataFrame) -> np.ndarray:
     counts = np.zeros((2, 128, 128))
     for row in pairs.collect():
         counts[row["random"], row["a"], row["b"]] = row["count"]
-    alphabet = 65.0
-    chance = (counts + 0.5) / (counts.sum(2, keepdims=True) + 0.5 * alphabet)
+    alone = counts.sum(1, keepdims=True) + 0.5
+    alone /= alone.sum(2, keepdims=True)
+    chance = (counts + 5 * alone) / (counts.sum(2, keepdims=True) + 5)
     return np.log(chance[1] / chance[0]).ravel()
 
 
