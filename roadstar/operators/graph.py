@@ -78,11 +78,12 @@ def bfs_hops(adj: DataFrame, source: str) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+             tol: float = 1e-12) -> DataFrame:
     """PageRank of a directed graph with dangling mass spread over all vertices.
 
     ``rank(v) = (1-d)/N + d * (sum over u->v of rank(u)/out(u) + dangling/N)``,
-    iterated from the uniform vector until the L1 change falls below ``tol``.
+    iterated from the uniform vector until the L1 change falls below ``tol``, or
+    stops falling because only rounding is left.
     Returns (vertex, rank); ranks sum to 1.
     """
     e = cut_lineage(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).distinct())
@@ -99,7 +100,8 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         .select("vertex", F.col("_has_out").isNull().alias("dangling")))
     ranks = cut_lineage(flagged.withColumn("rank", F.lit(1.0 / n)))
     lost = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
-    for _ in range(max_rounds):
+    last_change = float("inf")
+    while True:
         inflow = (
             weighted.join(ranks.select(F.col("vertex").alias("u"), "rank"), "u")
             .groupBy("v").agg(F.sum(F.col("rank") * F.col("w")).alias("inflow"))
@@ -114,6 +116,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("lost"),
         ).first()
         ranks, lost = new, stats["lost"] or 0.0
-        if stats["delta"] < tol:
+        if stats["delta"] < tol or stats["delta"] >= last_change:
             break
+        last_change = stats["delta"]
     return ranks.select("vertex", "rank")

@@ -16,6 +16,7 @@ the dimensions and then appends the facts of a new batch.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +36,22 @@ BUILD_VERSION = "star-v1"
 
 
 def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
-    """Fingerprint of the files behind ``frames``: paths, sizes and modification times.
+    """Fingerprint of ``frames``: what is read of which files, with their sizes and times.
 
-    Lists file metadata only (the binary-file source skips content that is not
+    The plans are part of it, so a filtered part of a file is another input than the
+    whole.  Lists file metadata only (the binary-file source skips content that is not
     selected) and folds it into one hash on the executors.
     """
+    plans = ",".join(str(df.semanticHash()) for df in frames)
     paths = sorted({p for df in frames for p in df.inputFiles()})
     if not paths:
-        return f"{BUILD_VERSION}:empty"
+        return f"{BUILD_VERSION}:{plans}:empty"
     meta = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
     row = meta.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("path", "length", "modificationTime") % F.lit(1 << 40)).alias("h"),
     ).first()
-    return f"{BUILD_VERSION}:{row['n']}:{row['h']}"
+    return f"{BUILD_VERSION}:{plans}:{row['n']}:{row['h']}"
 
 
 class StarLoad:
@@ -110,25 +113,29 @@ class StarLoad:
         self.write_many([table], fingerprint)
 
     def write_many(self, tables: list[str], fingerprint: str) -> None:
-        """Build and swap in ``tables`` concurrently, then record them in the manifest.
+        """Build and swap in ``tables`` concurrently, and record each one as soon as it is in.
 
         The builds are independent Spark jobs submitted from a few driver
         threads, so small stages of one table run beside those of another.
         Each writes its own version folder; the manifest rows, which all go to
-        one table, are appended one after another once every build is done.
+        one table, are appended one after another.  A load that stops keeps what it
+        has finished.
         """
-        def one(table: str) -> tuple[str, str, int]:
+        recording = Lock()
+
+        def one(table: str) -> tuple[str, int]:
             location = self.wh.replace(table, self.build(table))
-            return table, location, self.wh.read(table).count()
+            rows = self.wh.read(table).count()
+            with recording:
+                self.wh.record_complete(table, self.table_fingerprint(table, fingerprint), location, rows)
+            return table, rows
 
         if len(tables) == 1:
             done = [one(tables[0])]
         else:
             with ThreadPoolExecutor(max_workers=min(len(tables), 4)) as pool:
                 done = list(pool.map(one, tables))
-        self.wh.record_many([(table, self.table_fingerprint(table, fingerprint), location, n)
-                             for table, location, n in done])
-        self._counts.update({table: n for table, _, n in done})
+        self._counts.update(done)
 
     def is_complete(self, table: str, fingerprint: str) -> bool:
         return self.wh.completed(table, self.table_fingerprint(table, fingerprint))

@@ -89,7 +89,7 @@ def _nearest_centre(centres: list[list[float]]) -> F.Column:
     return pick
 
 
-def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means of daily profiles, refined until centres are the means of their members.
 
     Spark ML's k-means (k-means|| seeding) gives the start; Lloyd rounds then run
@@ -102,7 +102,9 @@ def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7, max_rounds: i
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = cut_lineage(profiles.withColumn("cluster", _nearest_centre(centres)))
-    for _ in range(max_rounds):
+    tried = set()
+    while tuple(map(tuple, centres)) not in tried:  # centres that come back cannot improve any more
+        tried.add(tuple(map(tuple, centres)))
         rows = assigned.groupBy("cluster").agg(*[F.avg(d).alias(d) for d in dims]).collect()
         means = {r["cluster"]: [float(r[d]) for d in dims] for r in rows}
         for i in range(len(centres)):

@@ -171,35 +171,22 @@ def _daily_rows(counts: DataFrame) -> DataFrame:
         F.col("count_day").isNotNull() & F.col("hour").isNotNull())
 
 
-def _hour_totals(rows: DataFrame) -> DataFrame:
-    """Vehicles and rows per point, direction, day and hour (copies collapse here)."""
-    return rows.groupBy(*POINT_DIR, "count_day", "hour").agg(
-        F.sum("vehicles").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-
-
 def moving_average_3h(counts: DataFrame) -> DataFrame:
     """Mean over the same point, direction and day with hour in [h-1, h+1].
 
-    The window runs over per-hour totals, at most 25 rows per point-direction-day
-    however many copies a row has; the result is joined back to every row.
+    One window over the rows of a point, direction and day, which do not grow with the data.
     """
-    rows = _daily_rows(counts)
     w = Window.partitionBy(*POINT_DIR, "count_day").orderBy("hour").rangeBetween(-1, 1)
-    per_hour = _hour_totals(rows).select(
-        *POINT_DIR, "count_day", "hour", (F.sum("_sum").over(w) / F.sum("_n").over(w)).alias("avg_3h"))
-    return rows.join(per_hour, [*POINT_DIR, "count_day", "hour"], "inner").select(
-        *POINT_DIR, "count_day", "hour", "vehicles", "avg_3h")
+    return _daily_rows(counts).select(
+        *POINT_DIR, "count_day", "hour", "vehicles", F.avg("vehicles").over(w).alias("avg_3h"))
 
 
 def cumulative_flow(counts: DataFrame) -> DataFrame:
     """Running vehicles through the day, all rows of the same hour included."""
-    rows = _daily_rows(counts)
     w = (Window.partitionBy(*POINT_DIR, "count_day").orderBy("hour")
          .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    per_hour = _hour_totals(rows).select(
-        *POINT_DIR, "count_day", "hour", F.sum("_sum").over(w).cast("bigint").alias("cum_vehicles"))
-    return rows.join(per_hour, [*POINT_DIR, "count_day", "hour"], "inner").select(
-        *POINT_DIR, "count_day", "hour", "vehicles", "cum_vehicles")
+    return _daily_rows(counts).select(
+        *POINT_DIR, "count_day", "hour", "vehicles", F.sum("vehicles").over(w).cast("bigint").alias("cum_vehicles"))
 
 
 def impute_counts(counts: DataFrame) -> DataFrame:
@@ -240,15 +227,12 @@ def impute_counts(counts: DataFrame) -> DataFrame:
 def count_outliers(counts: DataFrame, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """Rows far from the mean of their point, direction and hour (groups of 3+ rows).
 
-    Group means are aggregated (with a map-side partial step) and joined back,
-    so no task ever holds a whole group of rows.
+    One window per group, which holds the few days on which a point was counted at that hour.
     """
-    rows = with_vehicles(counts).where(F.col("hour").isNotNull())
-    groups = rows.groupBy(*POINT_DIR, "hour").agg(
-        F.avg("vehicles").alias("_mean"), F.count(F.lit(1)).alias("_n")).where(
-        (F.col("_n") >= 3) & (F.col("_mean") > 0))
-    t = rows.join(groups, [*POINT_DIR, "hour"], "inner").withColumn(
-        "ratio", F.col("vehicles") / F.col("_mean"))
+    w = Window.partitionBy(*POINT_DIR, "hour")
+    t = with_vehicles(counts).where(F.col("hour").isNotNull()).withColumns({
+        "_mean": F.avg("vehicles").over(w), "_n": F.count(F.lit(1)).over(w),
+    }).where((F.col("_n") >= 3) & (F.col("_mean") > 0)).withColumn("ratio", F.col("vehicles") / F.col("_mean"))
     return t.where((F.col("ratio") >= high) | (F.col("ratio") <= low)).select(
         *POINT_DIR, "count_date", "hour", "vehicles", "ratio")
 

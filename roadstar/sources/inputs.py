@@ -29,11 +29,14 @@ def _parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
 def read_csv_glob(spark: SparkSession, pattern: str, schema) -> DataFrame:
     """Read every CSV file matching ``pattern`` as one table.
 
-    Columns bind by header name, not position: all fields are read as text and
-    then cast to ``schema``, so a file whose columns come in another order
-    still loads correctly.  A pattern that matches nothing is an error.
+    Columns bind by header name: all fields are read as text and then cast to
+    ``schema``.  All files must have their columns in the same order; one whose
+    header differs fails the read instead of loading into the wrong columns.  A
+    pattern that matches nothing is an error.
     """
-    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(pattern)
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    header = reader.csv(pattern).schema
+    raw = reader.schema(header).option("enforceSchema", False).csv(pattern)
     return schemas.conform(raw, schema, exact_types=False)
 
 
@@ -45,17 +48,17 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 def _read(spark: SparkSession, location: str, table: str, fmt: str | None, raw) -> DataFrame:
     """``table`` at ``location`` in the chosen or detected format.
 
-    An explicit ``fmt`` wins, then the session setting ``roadstar.input.format``;
+    An explicit ``fmt`` wins, then the session setting ``spark.roadstar.input.format``;
     otherwise the Parquet table is used when it exists and the raw files when not.
     """
     prepare(spark)
-    chosen = fmt or spark.conf.get("roadstar.input.format", None)
+    chosen = fmt or spark.conf.get("spark.roadstar.input.format", None)
     if chosen == RAW:
         return raw()
     try:
         return _parquet(spark, location, table)
-    except AnalysisException:
-        if chosen == PARQUET:
+    except AnalysisException as error:
+        if chosen == PARQUET or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return raw()
 

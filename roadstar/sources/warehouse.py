@@ -53,12 +53,12 @@ class Warehouse:
     def for_session(cls, spark: SparkSession) -> "Warehouse":
         """The session's warehouse.
 
-        ``roadstar.warehouse.database`` and ``roadstar.warehouse.location`` name
+        ``spark.roadstar.warehouse.database`` and ``spark.roadstar.warehouse.location`` name
         it; by default a database below ``spark.sql.warehouse.dir`` that is
         private to the running application.
         """
-        database = spark.conf.get("roadstar.warehouse.database", None)
-        location = spark.conf.get("roadstar.warehouse.location", None)
+        database = spark.conf.get("spark.roadstar.warehouse.database", None)
+        location = spark.conf.get("spark.roadstar.warehouse.location", None)
         if not database or not location:
             app = spark.sparkContext.applicationId.replace("-", "_")
             database = database or f"roadstar_dw_{app}"
@@ -160,17 +160,18 @@ class Warehouse:
         rows.write.insertInto(self.qualified(MANIFEST), overwrite=False)
 
     def completed(self, table: str, fingerprint: str) -> bool:
-        """True when ``table`` holds the complete build of this input."""
+        """True when ``table`` holds the complete build of this input and no row was added since."""
         if not self.exists(MANIFEST) or not self.exists(table):
             return False
         location = self.table_location(table)
         hits = (
             self.read(MANIFEST)
             .where((F.col("table_name") == table) & (F.col("fingerprint") == fingerprint))
-            .select("location")
+            .select("location", "row_count")
             .collect()
         )
-        return any(_same_path(h["location"], location) for h in hits)
+        built = [h["row_count"] for h in hits if _same_path(h["location"], location)]
+        return bool(built) and self.read(table).count() in built
 
 
 def _same_path(a: str | None, b: str | None) -> bool:

@@ -88,24 +88,16 @@ def run_weather_observations(spark: SparkSession, location: str, run: StreamRun,
 
 
 def run_weather_counts_hourly(spark: SparkSession, location: str, run: StreamRun,
-                              max_files_per_trigger: int | None = None,
-                              allowed_lateness: str | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Reports per authority and hourly window of report time.
 
-    By default there is no watermark: a line is counted however late it
-    arrives, so the state keeps one counter per (authority, hour) seen and
-    updated counters go to an upsert log.  With ``allowed_lateness`` (for
-    example ``"3 days"``) a watermark bounds the state instead: each window is
-    emitted once, when it can no longer change, and lines later than that are
-    dropped.
+    There is no watermark: a line is counted however late it arrives, so the state
+    keeps one counter per (authority, hour) seen and updated counters go to an
+    upsert log.
     """
     folders = BatchFolders(run.output)
     lines = table_stream(spark, location, "weather_log", schemas.WEATHER_LOG_SCHEMA, max_files_per_trigger)
     obs, _ = ingest.split_weather(lines)
-    mode = "update"
-    if allowed_lateness:
-        obs = obs.withWatermark("report_time", allowed_lateness)
-        mode = "append"
     counts = obs.groupBy("authority_code", F.window("report_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("n_reports")).select(
         "authority_code", F.col("window.start").alias("window_start"), "n_reports")
@@ -113,7 +105,7 @@ def run_weather_counts_hourly(spark: SparkSession, location: str, run: StreamRun
     def handle(batch: DataFrame, batch_id: int) -> None:
         folders.write("hourly", batch, batch_id)
 
-    _run(counts, run, handle, mode=mode)
+    _run(counts, run, handle, mode="update")
     schema = T.StructType([T.StructField("authority_code", T.StringType()),
                            T.StructField("window_start", T.TimestampType()),
                            T.StructField("n_reports", T.LongType())])

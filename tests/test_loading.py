@@ -57,6 +57,22 @@ def test_resume_after_interruption_equals_full_load(spark, small):
         assert as_rows(wh.read(t)) == as_rows(uninterrupted.read(t)), t
 
 
+def test_resume_rebuilds_tables_of_other_rows_and_changed_tables(spark, small):
+    full = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, full).run()
+    wh = fresh_warehouse(spark)
+    whole = loading.StarLoad(spark, small, wh)
+    part = loading.StarLoad(spark, small, wh)
+    part.counts = part.counts.where("year <= 2014")
+    part.run()
+    assert wh.read("f_rides").count() < full.read("f_rides").count()
+    whole.resume()
+    wh.append("d_road", wh.read("d_road").limit(3))
+    whole.resume()
+    for t in loading.TABLE_ORDER:
+        assert as_rows(wh.read(t)) == as_rows(full.read(t)), t
+
+
 def test_append_by_name_twice_and_failed_append_changes_nothing(spark, small):
     wh = fresh_warehouse(spark)
     wh.reset_schema(["d_road"])

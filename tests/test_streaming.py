@@ -95,22 +95,6 @@ def test_enriched_counts_equal_nearest_report(spark, staged):
     assert_matches_sql(result, src, facts.NEAREST_WEATHER_REPORT_SQL)
 
 
-def test_hourly_counts_with_watermark_emit_final_windows(spark, staged):
-    src, root, lines, _ = staged
-    run = jobs.StreamRun(os.path.join(root, "wm-out"), os.path.join(root, "wm-ck"))
-    for n in range(1, len(lines) + 1):
-        feed(lines, n)
-        result = jobs.run_weather_counts_hourly(spark, src, run, allowed_lateness="2 days")
-    obs, _ = ingest.split_weather(spark.read.parquet(f"{src}/weather_log.parquet"))
-    exact = {(r[0], r[1]): r[2] for r in obs.groupBy(
-        "authority_code", F.date_trunc("hour", "report_time")).count().collect()}
-    got = {(r["authority_code"], r["window_start"]): r["n_reports"] for r in result.collect()}
-    # Windows closed by the watermark are emitted once; lines later than the bound
-    # may be missing from them, never added.
-    assert got
-    assert all(key in exact and n <= exact[key] for key, n in got.items())
-
-
 @pytest.mark.parametrize("job,sql", [
     (jobs.stream_weather_counts_hourly, jobs.STREAM_WEATHER_COUNTS_HOURLY_SQL),
     (jobs.stream_dedup_weather_lines, jobs.STREAM_DEDUP_WEATHER_LINES_SQL),
