@@ -60,18 +60,19 @@ def reply_order(keys: DataFrame, links: DataFrame) -> DataFrame:
     Each round doubles the steps a message has followed, so long chains take few rounds.
     Returns conv_id, turn, parent, start and depth (0 for the start itself).
     """
-    state = cut_lineage(keys.join(links, ["conv_id", "turn"], "left").select(
+    first = keys.join(links, ["conv_id", "turn"], "left")
+    state = cut_lineage(first.select(
         "conv_id", "turn", "parent", F.coalesce("parent", "turn").alias("start"),
-        F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")))
-    while True:
-        above = state.where("depth > 0").select("conv_id", F.col("turn").alias("start"), F.col("start").alias("higher"),
-                                                F.col("depth").alias("more"))
-        further = cut_lineage(state.join(above, ["conv_id", "start"], "left").select(
-            "conv_id", "turn", "parent", F.coalesce("higher", "start").alias("start"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved")))
-        state = further.drop("moved")
-        if further.where("moved").isEmpty():
-            return state
+        F.col("parent").isNotNull().cast("int").alias("depth"), F.col("parent").isNotNull().alias("open")))
+    while not state.where("open").isEmpty():
+        # Only messages that have not reached their start yet go on.
+        above = state.select("conv_id", F.col("turn").alias("start"), F.col("start").alias("higher"),
+                             F.col("depth").alias("more"), F.col("open").alias("further"))
+        moved = state.where("open").drop("open").join(above, ["conv_id", "start"]).select(
+            "conv_id", "turn", "parent", F.col("higher").alias("start"), (F.col("depth") + F.col("more")).alias("depth"),
+            F.col("further").alias("open"))
+        state = cut_lineage(state.where("NOT open").unionByName(moved))
+    return state.drop("open")
 
 
 def chat_turns(messages: DataFrame) -> DataFrame:
