@@ -320,6 +320,19 @@ def vehicles_by_region_weather_type(kept: DataFrame, d_region_authority: DataFra
              "vehicle_type", "vehicles")
 
 
+def stored_vehicles_by_region(f_rides: DataFrame, d_region_authority: DataFrame, d_weather: DataFrame,
+                              d_vehicle_type: DataFrame) -> DataFrame:
+    """Vehicles per region, weather and vehicle type, from the tables of a loaded warehouse."""
+    ra = broadcast_if_small(distinct_authorities(d_region_authority).select(
+        F.col("local_authority_ons_code").alias(AUTH), "region_ons_code", "region_name"))
+    per_key = f_rides.groupBy(AUTH, "D_weather_id", "D_vehicle_type_id").agg(F.sum("vehicle_count").alias("n"))
+    named = (per_key.join(ra, AUTH).join(broadcast_if_small(d_weather), "D_weather_id")
+             .join(F.broadcast(d_vehicle_type), "D_vehicle_type_id"))
+    return named.groupBy("region_ons_code", "region_name", F.col("description").alias("weather"),
+                         F.col("name").alias("vehicle_type")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("vehicles"))
+
+
 def monthly_vehicles(kept: DataFrame, d_time: DataFrame, d_region_authority: DataFrame) -> DataFrame:
     """Vehicles per region, year, month and vehicle type: a star join through ``d_time``.
 

@@ -9,40 +9,47 @@ this input are kept, missing or partial ones are rebuilt, and the facts are
 rebuilt whenever a dimension they depend on was.
 
 Dimension upserts keep existing surrogate ids and number new keys after the
-largest one, so facts already loaded stay valid; an incremental load upserts
-the dimensions and then appends the facts of a new batch.
+largest one, so facts already loaded stay valid.  A warehouse that is to grow also keeps
+the count rows and reports it was loaded from; an increment adds its batch to them and
+builds the facts of the months it touches anew, so that several batches give the facts of
+one full load.
 """
 
 from __future__ import annotations
 
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstar import schemas
+from roadstar.operators.joins import broadcast_if_small
 from roadstar.operators.keys import extend_ids
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts
 from roadstar.plans.sql_parts import VEHICLE_TYPE_DIM
+from roadstar.session import cut_lineage
 from roadstar.sources import inputs
-from roadstar.sources.warehouse import Warehouse
+from roadstar.sources.warehouse import Warehouse, month_of
 
 TABLE_ORDER = ["d_region_authority", "d_road", "d_time", "d_vehicle_type", "d_weather", "f_rides"]
-REPORTS_TABLE = "weather_reports"
-REPORTS_SCHEMA = "ons string, report_time bigint, description string"
-BUILD_VERSION = "star-v1"
+#: What a growing warehouse keeps of its inputs.
+COUNTS_TABLE, REPORTS_TABLE = "loaded_counts", "loaded_reports"
+BUILD_VERSION = "star-v2"
 
 
 def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
     """Fingerprint of ``frames``: what is read of which files, with their sizes and times.
 
     The plans are part of it, so a filtered part of a file is another input than the
-    whole.  Lists file metadata only (the binary-file source skips content that is not
+    whole.  It is the same in every process, except for rows that come from no file.
+    Lists file metadata only (the binary-file source skips content that is not
     selected) and folds it into one hash on the executors.
     """
-    plans = ",".join(str(df.semanticHash()) for df in frames)
+    plans = hashlib.sha256("\n".join(map(_plan_text, frames)).encode()).hexdigest()[:16]
     paths = sorted({p for df in frames for p in df.inputFiles()})
     if not paths:
         return f"{BUILD_VERSION}:{plans}:empty"
@@ -54,6 +61,12 @@ def input_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> str:
     return f"{BUILD_VERSION}:{plans}:{row['n']}:{row['h']}"
 
 
+def _plan_text(df: DataFrame) -> str:
+    """The plan of ``df`` without the numbers that differ between sessions."""
+    plan = df._jdf.queryExecution().analyzed().canonicalized().treeString(True, False, 2 ** 31 - 1, False, False)
+    return plan if df.inputFiles() else f"{plan} {df.semanticHash()}"
+
+
 class StarLoad:
     """One load of the star schema from an input location into a warehouse."""
 
@@ -170,11 +183,10 @@ class StarLoad:
         self.write(table, self.fingerprint())
         return self.wh.read(table)
 
-    def store_reports(self) -> None:
-        """Keep the parsed reports so that later increments can match against them."""
-        reports = facts.timed_reports(self.lines).select(
-            "ons", F.col("timestamp").alias("report_time"), "description")
-        self.wh.replace(REPORTS_TABLE, reports, schema=_schema(self.spark, REPORTS_SCHEMA))
+    def keep_inputs(self) -> None:
+        """Keep the count rows and reports of this load, so that increments can build on them."""
+        self.wh.replace(COUNTS_TABLE, _kept_counts(self.counts), schema=_kept_counts(self.counts).schema)
+        self.wh.replace(REPORTS_TABLE, _kept_reports(self.lines), schema=_kept_reports(self.lines).schema)
 
     def summary(self) -> DataFrame:
         """Rows held by each star table now; counts taken right after a swap are reused."""
@@ -182,25 +194,37 @@ class StarLoad:
                 for t in TABLE_ORDER]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
-    def run(self) -> DataFrame:
-        """Reset the schema and write all six tables, facts after their dimensions."""
+    def run(self, growing: bool = False) -> DataFrame:
+        """Reset the schema and write all six tables, facts after their dimensions.
+
+        A ``growing`` warehouse also keeps its inputs for later increments.
+        """
         fp = self.fingerprint()
         self.wh.reset_schema()
         self.write_many([t for t in TABLE_ORDER if t != "f_rides"], fp)
         self.write("f_rides", fp)
-        self.store_reports()
+        if growing:
+            self.keep_inputs()
         return self.summary()
 
     def resume(self) -> DataFrame:
         """Finish an interrupted load; complete tables for this input are kept."""
-        rebuilt = self.ensure(TABLE_ORDER)
-        if rebuilt or not self.wh.exists(REPORTS_TABLE):
-            self.store_reports()
+        self.ensure(TABLE_ORDER)
         return self.summary()
 
 
-def _schema(spark: SparkSession, ddl: str):
-    return spark.createDataFrame([], ddl).schema
+def _kept_counts(counts: DataFrame) -> DataFrame:
+    """Distinct count rows as far as facts and times depend on them.
+
+    Of equal rows the established load keeps one, so repeats need not be kept.
+    """
+    return facts.timed_counts(counts).select(
+        "count_time", "count_date", "hour", "year", "direction_of_travel", schemas.COUNT_AUTHORITY,
+        *schemas.ROAD_KEY, *schemas.VEHICLE_COLUMNS).distinct()
+
+
+def _kept_reports(lines: DataFrame) -> DataFrame:
+    return facts.timed_reports(lines).select("ons", F.col("timestamp").alias("report_time"), "description").distinct()
 
 
 # -- upserts and increments --------------------------------------------------------------
@@ -226,34 +250,78 @@ def merge_weather_descriptions(wh: Warehouse, lines_batch: DataFrame) -> DataFra
 
 
 def merge_time_slots(wh: Warehouse, counts_batch: DataFrame) -> DataFrame:
-    """Add the batch's new (day, hour) slots to ``d_time``; existing slots stay."""
-    if not wh.exists("d_time"):
-        wh.create_table("d_time")
-    slots = dims.time_dim(counts_batch)
-    new = slots.join(wh.read("d_time").select("D_time_id"), "D_time_id", "left_anti")
-    wh.append("d_time", new)
+    """Add the batch's (day, hour) slots to ``d_time``; the smallest year of a slot wins."""
+    slots = wh.read("d_time").unionByName(dims.time_dim(counts_batch))
+    others = [c for c in slots.columns if c != "D_time_id"]
+    # All columns but the year follow from the id, so the smallest struct has the smallest year.
+    merged = slots.groupBy("D_time_id").agg(F.min(F.struct(*others)).alias("_s")).select("D_time_id", "_s.*")
+    wh.replace("d_time", merged)
     return wh.read("d_time")
 
 
-def load_increment(wh: Warehouse, counts_batch: DataFrame, lines_batch: DataFrame) -> DataFrame:
-    """Upsert the dimensions, then append the facts of a new batch of counts.
+def _months(times: DataFrame) -> list[int]:
+    """The distinct months of a column of epoch seconds: a few numbers for each year of data."""
+    return [r[0] for r in times.select(month_of(times.columns[0])).distinct().collect()]
+
+
+def _merge_rows(wh: Warehouse, table: str, batch: DataFrame, months: list[int]) -> None:
+    """Add the rows of ``batch`` that ``table`` does not have yet; reads only ``months`` of it."""
+    known = wh.read_months(table, months)
+    wh.append(table, cut_lineage(batch.subtract(known.select(*batch.columns))))
+
 
-    Reports of the batch join the stored reports first, so batch counts match
-    every report known so far.  Ranking per (count time, road) runs within the
-    batch.  Returns the appended facts.
+def load_increment(wh: Warehouse, counts_batch: DataFrame, lines_batch: DataFrame) -> DataFrame:
+    """Bring a batch of count rows and weather lines into a growing warehouse.
+
+    Upserts the dimensions, adds the batch to the kept inputs and builds the facts anew for
+    every month that a new row can change: months of the batch's counts, and those within a
+    day of a report that is new or whose description became known.  New rows are thereby
+    ranked together with stored ones, and a nearer report replaces a farther one.  The facts
+    equal those of one full load up to surrogate ids, and repeating a batch changes nothing.
+    Returns the facts.
     """
+    if not (wh.exists(COUNTS_TABLE) and wh.exists(REPORTS_TABLE)):
+        raise ValueError("the warehouse does not keep its inputs; load it with run(growing=True)")
+    known = cut_lineage(wh.read("d_weather"))
     merge_road_keys(wh, counts_batch)
-    merge_weather_descriptions(wh, lines_batch)
+    d_weather = merge_weather_descriptions(wh, lines_batch)
     merge_time_slots(wh, counts_batch)
-    batch_reports = facts.timed_reports(lines_batch).select(
-        "ons", F.col("timestamp").alias("report_time"), "description")
-    wh.append(REPORTS_TABLE, batch_reports, schema=_schema(wh.spark, REPORTS_SCHEMA))
-    stored = wh.read(REPORTS_TABLE).withColumnRenamed("report_time", "timestamp")
-    new_facts = facts.rides_facts_from_reports(
-        counts_batch, stored, wh.read("d_road"), wh.read("d_weather"))
-    wh.replace("f_rides_increment", new_facts, schema=schemas.F_RIDES)
-    wh.append("f_rides", wh.read("f_rides_increment"))
-    return wh.read("f_rides_increment")
+    counts, reports = cut_lineage(_kept_counts(counts_batch)), cut_lineage(_kept_reports(lines_batch))
+    count_months, report_months = _months(counts.select("count_time")), _months(reports.select("report_time"))
+    _merge_rows(wh, COUNTS_TABLE, counts, count_months)
+    _merge_rows(wh, REPORTS_TABLE, reports, report_months)
+
+    described = d_weather.join(known, "description", "left_anti").select("description")
+    changed = reports.select("report_time").unionByName(
+        wh.read(REPORTS_TABLE).join(broadcast_if_small(described), "description", "left_semi").select("report_time"))
+    near = changed.select(F.explode(F.array(*[F.col("report_time") + d for d in (-facts.DAY, 0, facts.DAY)])).alias("t"))
+    touched = sorted({*count_months, *_months(near)} - {0})  # counts without a time have no facts
+    if touched:
+        stored = wh.read_months(COUNTS_TABLE, touched)
+        around = _months(stored.select(F.explode(F.array(*[
+            F.col("count_time") + d for d in (-facts.DAY, 0, facts.DAY)])).alias("t")))
+        rides = facts.rides_facts_from_reports(
+            stored, wh.read_months(REPORTS_TABLE, around).withColumnRenamed("report_time", "timestamp"),
+            wh.read("d_road"), d_weather)
+        wh.replace_months("f_rides", cut_lineage(rides), touched)
+    return wh.read("f_rides")
+
+
+def replace_year(wh: Warehouse, year: int, counts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Put the facts of a new delivery of one year's ``counts`` in the place of that year's facts.
+
+    For warehouses loaded in lossless mode.  Rows of ``counts`` outside the year (of their
+    count time, UTC) are an error of the delivery and are refused.  Road keys new to the
+    warehouse get new ids; all other facts and ids stay.  Repeating a delivery changes nothing.
+    """
+    months = [year * 100 + m for m in range(1, 13)]
+    times = _months(facts.timed_counts(counts).select("count_time"))
+    if not set(times) <= set(months):
+        raise ValueError(f"the delivery holds counts outside {year}")
+    merge_road_keys(wh, counts)
+    rides = facts.rides_facts_lossless(counts, lines, wh.read("d_road"), wh.read("d_weather"))
+    wh.replace_months("f_rides", cut_lineage(rides), months)
+    return wh.read("f_rides")
 
 
 # -- jobs over an input location ---------------------------------------------------------
@@ -292,6 +360,11 @@ def build_rides_facts_lossless(spark: SparkSession, location: str) -> DataFrame:
     return StarLoad(spark, location, mode="lossless").publish("f_rides")
 
 
+def _wide_rides(wh: Warehouse) -> DataFrame:
+    return facts.denormalized_rides(*[wh.read(t) for t in (
+        "f_rides", "d_time", "d_road", "d_weather", "d_vehicle_type", "d_region_authority")])
+
+
 def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
     """Write the facts with all their dimension attributes as ``rides_wide``.
 
@@ -300,13 +373,58 @@ def denormalize_rides(spark: SparkSession, location: str) -> DataFrame:
     load = StarLoad(spark, location)
     load.ensure(TABLE_ORDER)
     wh = load.wh
-    wide = facts.denormalized_rides(wh.read("f_rides"), wh.read("d_time"), wh.read("d_road"),
-                                    wh.read("d_weather"), wh.read("d_vehicle_type"),
-                                    wh.read("d_region_authority"))
+    wide = _wide_rides(wh)
     wh.replace("rides_wide", wide, schema=wide.schema)
     return wh.read("rides_wide")
 
 
+def read_stored_rides(spark: SparkSession, place: str) -> DataFrame:
+    """Every fact with its dimension values from the warehouse that an earlier job left at ``place``."""
+    return _wide_rides(Warehouse.open(spark, place))
+
+
+def load_warehouse_from_raw_files(spark: SparkSession, location: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load all six tables from CSV and text files; vehicles by region, weather and type.
+
+    Count rows with a number that can't be read go to the table ``counts_unreadable``, with
+    their file and the reason, and the load goes on without them.
+    """
+    wh = warehouse or Warehouse.for_session(spark)
+    counts, unreadable = inputs.raw_counts(spark, location)
+    wh.replace("counts_unreadable", unreadable, schema=unreadable.schema)
+    StarLoad.from_frames(spark, wh, counts, *[read(spark, location, inputs.RAW) for read in (
+        inputs.weather_lines, inputs.authorities, inputs.regions)]).run()
+    return facts.stored_vehicles_by_region(*[wh.read(t) for t in (
+        "f_rides", "d_region_authority", "d_weather", "d_vehicle_type")])
+
+
+def dimension_joins(wh: Warehouse) -> DataFrame:
+    """For each dimension, whether joining the stored facts to it loses or multiplies facts.
+
+    Both sides are counted per key first, so a join meets one row per key.
+    """
+    keys = {t: (f"D_{t[2:]}_id",) * 2 for t in ("d_time", "d_road", "d_weather", "d_vehicle_type")}
+    keys["d_region_authority"] = (schemas.COUNT_AUTHORITY, "local_authority_ons_code")
+    checks = []
+    for table, (fact_key, key) in keys.items():
+        per_key = wh.read(table).groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+        used = wh.read("f_rides").groupBy(F.col(fact_key).alias("k")).agg(F.count(F.lit(1)).alias("facts"))
+        total = lambda what, when: F.coalesce(F.sum(F.when(when, what)), F.lit(0)).cast("bigint")
+        size = per_key.agg(total(F.col("n"), F.lit(True)).alias("dimension_rows"),
+                           total(F.lit(1), F.col("k").isNotNull() & (F.col("n") > 1)).alias("repeated_keys"))
+        met = used.join(per_key, "k", "left").agg(total(F.col("facts"), F.col("n").isNull()).alias("unmatched_facts"),
+                                                  total(F.col("facts"), F.col("n") > 1).alias("multiplied_facts"))
+        checks.append(size.withColumn("dimension", F.lit(table)).join(met.withColumn("dimension", F.lit(table)), "dimension"))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def check_warehouse_joins(spark: SparkSession, location: str) -> DataFrame:
+    """:func:`dimension_joins` of the warehouse loaded from ``location``; missing tables are built first."""
+    load = StarLoad(spark, location)
+    load.ensure(TABLE_ORDER)
+    return dimension_joins(load.wh)
+
+
 def resume_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
     return StarLoad(spark, location).resume()
 
@@ -340,3 +458,18 @@ LEFT JOIN w ON f.D_weather_id = w.D_weather_id
 LEFT JOIN d_vehicle_type v ON f.D_vehicle_type_id = v.D_vehicle_type_id
 LEFT JOIN ra ON f.local_authoirty_ons_code = ra.local_authority_ons_code
 """)
+
+_STORED = {"d_time": dims.TIME_DIM_SQL, "d_road": dims.ROAD_DIM_SQL, "d_weather": dims.WEATHER_DIM_SQL,
+           "d_vehicle_type": "SELECT range + 1 AS D_vehicle_type_id FROM range(11)",
+           "d_region_authority": dims.REGION_AUTHORITY_DIM_SQL}
+
+CHECK_WAREHOUSE_JOINS_SQL = "WITH f AS MATERIALIZED (" + facts.RIDES_FACTS_SQL + ")" + "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS dimension, (SELECT count(*) FROM ({sql})) AS dimension_rows,
+       (SELECT count(*) FROM (SELECT {key} FROM ({sql}) WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1)) AS repeated_keys,
+       (SELECT count(*) FROM f WHERE {fact_key} IS NULL OR {fact_key} NOT IN (
+          SELECT {key} FROM ({sql}) WHERE {key} IS NOT NULL)) AS unmatched_facts,
+       (SELECT count(*) FROM f WHERE {fact_key} IN (
+          SELECT {key} FROM ({sql}) GROUP BY 1 HAVING count(*) > 1)) AS multiplied_facts"""
+    for table, sql in _STORED.items()
+    for fact_key, key in [(schemas.COUNT_AUTHORITY, "local_authority_ons_code") if table == "d_region_authority"
+                          else (f"D_{table[2:]}_id",) * 2])

@@ -237,6 +237,42 @@ def count_outliers(counts: DataFrame, low: float = 0.5, high: float = 2.0) -> Da
         *POINT_DIR, "count_date", "hour", "vehicles", "ratio")
 
 
+def vehicle_km(counts: DataFrame) -> DataFrame:
+    """Vehicle-kilometres of a typical counting day per authority and year.
+
+    Repeated counts of a point, direction and hour are averaged first, so that points counted
+    on several days do not weigh more.  Links without a length are left out.
+    """
+    used = with_vehicles(counts).where(F.col("hour").isNotNull() & F.col("link_length_km").isNotNull() & _any_class())
+    hourly = used.groupBy(AUTH, "year", *POINT_DIR, "hour").agg(
+        F.avg(F.col("vehicles") * F.col("link_length_km")).alias("_km"))
+    return hourly.groupBy(AUTH, "year").agg(
+        F.count_distinct("count_point_id").alias("n_count_points"), F.sum("_km").alias("daily_vehicle_km"))
+
+
+def yearly_series(counts: DataFrame) -> DataFrame:
+    """Mean hourly vehicles per point, direction and year, without gaps between counted years.
+
+    Every counted year also yields the years up to the next counted one, on the straight
+    line between the two, so the only window runs over the years of one point.
+    """
+    yearly = with_vehicles(counts).where(_any_class() & F.col("year").isNotNull()).groupBy(*POINT_DIR, "year").agg(
+        F.avg("vehicles").alias("_flow"))
+    w = Window.partitionBy(*POINT_DIR).orderBy("year")
+    ahead = yearly.withColumns({"_next": F.lead("year").over(w), "_next_flow": F.lead("_flow").over(w)})
+    filled = ahead.withColumn("_at", F.explode(F.sequence("year", F.coalesce(F.col("_next") - 1, F.col("year")))))
+    share = (F.col("_at") - F.col("year")) / (F.col("_next") - F.col("year"))
+    estimated = F.col("_at") > F.col("year")
+    return filled.select(
+        *POINT_DIR, F.col("_at").alias("year"),
+        F.when(estimated, F.col("_flow") + (F.col("_next_flow") - F.col("_flow")) * share)
+        .otherwise(F.col("_flow")).alias("hourly_flow"), estimated.alias("is_estimated"))
+
+
+def _any_class() -> F.Column:
+    return F.coalesce(*schemas.VEHICLE_COLUMNS).isNotNull()
+
+
 def next_year_forecast(counts: DataFrame) -> DataFrame:
     """Least-squares trend of mean daily vehicles per point and direction.
 
@@ -370,6 +406,14 @@ def count_outliers_by_point(spark: SparkSession, location: str) -> DataFrame:
     return count_outliers(_c(spark, location))
 
 
+def vehicle_km_by_authority_year(spark: SparkSession, location: str) -> DataFrame:
+    return vehicle_km(_c(spark, location))
+
+
+def fill_uncounted_years(spark: SparkSession, location: str) -> DataFrame:
+    return yearly_series(_c(spark, location))
+
+
 def forecast_next_year_flow(spark: SparkSession, location: str) -> DataFrame:
     return next_year_forecast(_c(spark, location))
 
@@ -573,3 +617,36 @@ SELECT road_category, count(*)::BIGINT AS n_values,
        quantile_cont(cars_and_taxis, 0.5) AS p50, quantile_cont(cars_and_taxis, 0.9) AS p90
 FROM traffic_counts WHERE cars_and_taxis IS NOT NULL GROUP BY road_category
 """
+
+_COUNTED = "coalesce(" + ", ".join(schemas.VEHICLE_COLUMNS) + ") IS NOT NULL"
+
+VEHICLE_KM_SQL = _V + """,
+m AS (
+  SELECT local_authoirty_ons_code, year, count_point_id, avg(vehicles * link_length_km) AS km
+  FROM v WHERE hour IS NOT NULL AND link_length_km IS NOT NULL AND """ + _COUNTED + """
+  GROUP BY local_authoirty_ons_code, year, count_point_id, direction_of_travel, hour
+)
+SELECT local_authoirty_ons_code, year, count(DISTINCT count_point_id) AS n_count_points, sum(km) AS daily_vehicle_km
+FROM m GROUP BY local_authoirty_ons_code, year
+"""
+
+FILL_UNCOUNTED_YEARS_SQL = _V + """,
+y AS (
+  SELECT count_point_id, direction_of_travel, year, avg(vehicles) AS flow
+  FROM v WHERE year IS NOT NULL AND """ + _COUNTED + """ GROUP BY ALL
+),
+ends AS (
+  SELECT count_point_id, direction_of_travel, unnest(range(min(year), max(year) + 1))::INTEGER AS year
+  FROM y GROUP BY count_point_id, direction_of_travel
+),
+around AS (
+  SELECT e.count_point_id, e.direction_of_travel, e.year,
+         max(y.year) FILTER (y.year <= e.year) AS y0, min(y.year) FILTER (y.year >= e.year) AS y1,
+         arg_max(flow, y.year) FILTER (y.year <= e.year) AS f0, arg_min(flow, y.year) FILTER (y.year >= e.year) AS f1
+  FROM ends e JOIN y ON e.count_point_id = y.count_point_id AND e.direction_of_travel = y.direction_of_travel
+  GROUP BY ALL
+)
+SELECT count_point_id, direction_of_travel, year,
+       CASE WHEN y0 = y1 THEN f0 ELSE f0 + (f1 - f0) * (year - y0) / (y1 - y0) END AS hourly_flow, y0 <> y1 AS is_estimated
+FROM around
+"""

@@ -11,9 +11,14 @@ job runs on either kind of location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstar import schemas
 from roadstar.session import prepare
@@ -26,18 +31,45 @@ def _parquet(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_glob(spark: SparkSession, pattern: str, schema) -> DataFrame:
-    """Read every CSV file matching ``pattern`` as one table.
+def read_csv_text(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """Every CSV file matching ``pattern`` as one table of text, with the ``file`` of each row.
 
-    Columns bind by header name: all fields are read as text and then cast to
-    ``schema``.  All files must have their columns in the same order; one whose
-    header differs fails the read instead of loading into the wrong columns.  A
-    pattern that matches nothing is an error.
+    Columns are told apart by each file's own header: files with the same header are read
+    together.  An unquoted empty field is NULL and a quoted one is empty text.  A missing
+    column and a pattern that matches nothing are errors.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-    header = reader.csv(pattern).schema
-    raw = reader.schema(header).option("enforceSchema", False).csv(pattern)
-    return schemas.conform(raw, schema, exact_types=False)
+    reader = spark.read.options(header=True, escape='"', nullValue="\u0001", mode="FAILFAST")
+    files = [unquote(f) for f in spark.read.text(pattern).inputFiles()]
+    with ThreadPoolExecutor(8) as pool:  # one short read of the first line for each file
+        headers = list(pool.map(lambda f: tuple(reader.csv(f).columns), files))
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    parts = []
+    for header in sorted(set(headers)):
+        raw = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(
+            [f for f, h in zip(files, headers) if h == header])
+        schemas.conform(raw, texts)
+        parts.append(raw.select(*texts.fieldNames(), F.col("_metadata.file_path").alias("file")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def read_csv_glob(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:
+    """Every CSV file matching ``pattern`` as one table of ``schema``; an unreadable number fails the read."""
+    return schemas.conform(read_csv_text(spark, pattern, schema), schema, exact_types=False)
+
+
+def split_readable(text: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``text`` that fit ``schema``, and the others with their file and the reason."""
+    typed = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    reason = F.coalesce(*[F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(),
+                                 F.lit(f"unreadable {f.name}")) for f in typed])
+    return (text.where(reason.isNull()).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]),
+            text.where(reason.isNotNull()).select("file", reason.alias("reason"), *schema.fieldNames()))
+
+
+def raw_counts(spark: SparkSession, location: str) -> tuple[DataFrame, DataFrame]:
+    """Readable and unreadable rows of the raw count files at ``location``."""
+    return split_readable(read_csv_text(spark, f"{location.rstrip('/')}/mainData*.csv", schemas.COUNTS_SCHEMA),
+                          schemas.COUNTS_SCHEMA)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

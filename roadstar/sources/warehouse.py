@@ -1,24 +1,31 @@
 """The star-schema warehouse: ORC tables in a catalog database.
 
 Each table is an external ORC table whose data lives in a version folder
-``<location>/<table>/v-<id>``.  Replacing a table writes a new version folder
+``<location>/<table>/v-<number>-<id>``.  Replacing a table writes a new version folder
 and then points the catalog entry at it with ``ALTER TABLE ... SET LOCATION``,
 so a reader sees the old rows or the new rows, never a half-written table.  A
 load manifest records, per table, the input fingerprint and the version that a
 completed build produced; an interrupted load can be resumed from it.
 Appends go through ``INSERT INTO`` by column name: a failed append aborts the
 write job and leaves the table unchanged.
+
+The folder alone says which tables there are: opening a warehouse whose tables the
+catalog does not know, as in a later job, adds the newest complete version of each.
+Tables that grow by time are split by month, so that a change rewrites only the months
+it touches.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadstar import schemas
+from roadstar.functions.counts import utc_date
 from roadstar.session import prepare
 
 MANIFEST = "load_manifest"
@@ -30,11 +37,22 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("completed_at", T.TimestampType()),
 ])
 
+#: Column of epoch seconds by whose month a table is split.
+SPLIT_BY_MONTH = {"f_rides": "D_time_id", "loaded_counts": "count_time", "loaded_reports": "report_time"}
+MONTH = "month_part"
+VERSION = re.compile(r"v-(\d+)-\w+")
+
 
 class MissingColumns(ValueError):
     """An append lacks columns of the target table."""
 
 
+def month_of(seconds: str | Column) -> Column:
+    """Month of an epoch second in UTC as a number such as 201503; 0 without a time."""
+    day = utc_date(F.col(seconds) if isinstance(seconds, str) else seconds)
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -46,8 +64,11 @@ class Warehouse:
         self.spark = prepare(spark)
         self.database = database
         self.location = location.rstrip("/")
+        # Months are found by listing a version's folder, so swapping versions needs no repair.
+        self.spark.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
+        self._add_stored_tables()
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> "Warehouse":
@@ -66,6 +87,11 @@ class Warehouse:
             location = location or f"{root}/{database}.db"
         return cls(spark, database, location)
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """The warehouse that an earlier job left at ``location``, as it is now."""
+        return cls(spark, f"roadstar_{uuid.uuid4().hex[:12]}", location)
+
     # -- names and reads -------------------------------------------------
     def qualified(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -74,7 +100,11 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        return self.spark.table(self.qualified(table)).drop(MONTH)
+
+    def read_months(self, table: str, months: list[int]) -> DataFrame:
+        """The rows of the given months only; month 0 holds those without a time."""
+        return self.spark.table(self.qualified(table)).where(F.col(MONTH).isin(months)).drop(MONTH)
 
     def table_location(self, table: str) -> str | None:
         if not self.exists(table):
@@ -85,39 +115,71 @@ class Warehouse:
                 return r["data_type"]
         return None
 
+    # -- versions in the folder --------------------------------------------
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _files(self):
+        return self._path(self.location).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _listed(self, path: str) -> list[str]:
+        files = self._files()
+        return sorted(s.getPath().getName() for s in files.listStatus(self._path(path))) if files.exists(
+            self._path(path)) else []
+
+    def stored_versions(self, table: str) -> list[str]:
+        """Folders of the complete versions of ``table``, oldest first."""
+        folders = [f"{self.location}/{table}/{v}" for v in self._listed(f"{self.location}/{table}") if VERSION.fullmatch(v)]
+        return [f for f in folders if self._files().exists(self._path(f"{f}/_SUCCESS"))]
+
     def _new_version(self, table: str) -> str:
-        return f"{self.location}/{table}/v-{uuid.uuid4().hex}"
+        numbers = [int(v[1]) for v in map(VERSION.fullmatch, self._listed(f"{self.location}/{table}")) if v]
+        return f"{self.location}/{table}/v-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _add_stored_tables(self) -> None:
+        """Add the tables that the folder holds and the catalog does not know."""
+        for table in self._listed(self.location):
+            if not self.exists(table) and (versions := self.stored_versions(table)):
+                known = schemas.WAREHOUSE_TABLES | {MANIFEST: MANIFEST_SCHEMA}
+                schema = known.get(table) or self.spark.read.orc(versions[-1]).drop(MONTH).schema
+                self._register(table, schema, versions[-1])
+
+    def _register(self, table: str, schema: T.StructType, path: str) -> None:
+        split = table in SPLIT_BY_MONTH
+        columns = _ddl(schema) + (f", `{MONTH}` int" if split else "")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING ORC "
+                       + (f"PARTITIONED BY (`{MONTH}`) " if split else "") + f"LOCATION '{path}'")
 
     # -- schema ------------------------------------------------------------
     def create_table(self, table: str, schema: T.StructType | None = None) -> None:
         """Create ``table`` as an empty ORC table if it does not exist yet."""
-        schema = schema or schemas.WAREHOUSE_TABLES[table]
         if self.exists(table):
             return
-        # The version folder is created by the first write; an empty table reads as empty.
         path = self._new_version(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({_ddl(schema)}) "
-            f"USING ORC LOCATION '{path}'")
-
-    def drop_table(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        # An empty version needs no write job, only the mark that it is complete.
+        self._files().create(self._path(f"{path}/_SUCCESS")).close()
+        self._register(table, schema or schemas.WAREHOUSE_TABLES[table], path)
 
     def reset_schema(self, tables: list[str] | None = None) -> None:
         """Drop and recreate the star-schema tables, empty, plus the manifest."""
         for t in tables or list(schemas.WAREHOUSE_TABLES):
-            self.drop_table(t)
-            self.create_table(t)
-        self.drop_table(MANIFEST)
-        self.create_table(MANIFEST, MANIFEST_SCHEMA)
+            self._recreate(t, schemas.WAREHOUSE_TABLES[t])
+        self._recreate(MANIFEST, MANIFEST_SCHEMA)
+
+    def _recreate(self, table: str, schema: T.StructType) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.create_table(table, schema)
 
     # -- writes ------------------------------------------------------------
     def _by_name(self, table: str, df: DataFrame) -> DataFrame:
         target = self.read(table).schema
+        split = SPLIT_BY_MONTH.get(table)
         missing = [f.name for f in target.fields if f.name not in df.columns]
         if missing:
             raise MissingColumns(f"{table}: missing column(s) {', '.join(missing)}")
-        return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        aligned = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+        # Rows of a month come together before the write; a large month is split over tasks.
+        return aligned.withColumn(MONTH, month_of(split)).hint("rebalance", MONTH) if split else aligned
 
     def append(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> None:
         """Append ``df`` to ``table``, matching columns by name and casting.
@@ -136,13 +198,36 @@ class Warehouse:
         """
         if not self.exists(table):
             self.create_table(table, schema)
-        aligned = self._by_name(table, df)
         path = self._new_version(table)
-        aligned.write.mode("errorifexists").orc(path)
+        writer = self._by_name(table, df).write.mode("errorifexists")
+        (writer.partitionBy(MONTH) if table in SPLIT_BY_MONTH else writer).orc(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.qualified(table))
         return path
 
+    def replace_months(self, table: str, df: DataFrame, months: list[int]) -> None:
+        """Put ``df`` in the place of the given months' rows; all other months stay as they are.
+
+        ``df`` may read the table itself only if it was written out before.  Doing the same
+        again gives the same table, so a change that stopped half-way is mended by repeating it.
+        """
+        month = month_of(SPLIT_BY_MONTH[table])
+        fresh = df.where(month.isin(months))
+        filled = {r[0] for r in fresh.select(month).distinct().collect()}
+        stored = {r[0] for r in self.spark.table(self.qualified(table)).select(MONTH).distinct().collect()}
+        before = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            self._by_name(table, fresh).write.insertInto(self.qualified(table), overwrite=True)
+        finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in self.read(table).schema.fields)
+        for emptied in stored & set(months) - filled:
+            # A month that has no rows any more is not part of the write above.
+            self.spark.sql(f"INSERT OVERWRITE {self.qualified(table)} PARTITION ({MONTH} = {emptied}) "
+                           f"SELECT {nothing} WHERE false")
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     # -- load manifest -----------------------------------------------------
     def record_complete(self, table: str, fingerprint: str, location: str, row_count: int) -> None:
         self.record_many([(table, fingerprint, location, row_count)])

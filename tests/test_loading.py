@@ -5,10 +5,12 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadstar import schemas
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, ingest, loading
+from roadstar.sources import inputs
 from roadstar.sources.warehouse import MissingColumns, Warehouse
 from tests.compare import assert_matches_sql, rows
 
@@ -155,3 +157,83 @@ def test_load_summary_and_wide_table_match_sql(spark, small):
     assert_matches_sql(loading.load_warehouse(spark, small), small, loading.LOAD_WAREHOUSE_SQL)
     assert_matches_sql(loading.resume_warehouse_load(spark, small), small, loading.LOAD_WAREHOUSE_SQL)
     assert_matches_sql(loading.denormalize_rides(spark, small), small, loading.DENORMALIZE_RIDES_SQL)
+
+
+def test_increments_equal_one_full_load(spark, small):
+    counts = spark.read.parquet(f"{small}/traffic_counts.parquet")
+    lines = spark.read.parquet(f"{small}/weather_log.parquet")
+    others = [spark.read.parquet(f"{small}/{t}.parquet") for t in ("authorities", "regions")]
+
+    def half(df, which):
+        return df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == which)
+
+    def named(wh):
+        return as_rows(wh.read("f_rides").join(wh.read("d_road"), "D_road_id").join(wh.read("d_weather"), "D_weather_id")
+                       .drop("D_road_id", "D_weather_id"))
+
+    full, grown = fresh_warehouse(spark), fresh_warehouse(spark)
+    loading.StarLoad(spark, small, full).run()
+    loading.StarLoad.from_frames(spark, grown, half(counts, 0), half(lines, 0), *others).run(growing=True)
+    for _ in range(2):  # the second time changes nothing
+        loading.load_increment(grown, half(counts, 1), half(lines, 1))
+        assert named(grown) == named(full)
+        assert as_rows(grown.read("d_time")) == as_rows(full.read("d_time"))
+    with pytest.raises(ValueError, match="growing"):
+        loading.load_increment(full, counts, lines)
+
+
+def test_later_session_finds_the_warehouse_by_its_folder(spark, small):
+    wh = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, wh).run()
+    wh.replace("d_weather", wh.read("d_weather"))
+    later = Warehouse.open(spark.newSession(), wh.location)
+    for t in loading.TABLE_ORDER:
+        assert as_rows(later.read(t)) == as_rows(wh.read(t)), t
+    assert loading.StarLoad(later.spark, small, later).ensure(["d_road", "d_time"]) == set()
+    assert_matches_sql(loading.read_stored_rides(spark.newSession(), wh.location), small, loading.DENORMALIZE_RIDES_SQL)
+
+
+def test_new_delivery_replaces_one_year(spark, small):
+    wh = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, wh, mode="lossless").publish("f_rides")
+    before = wh.read("f_rides").withColumn("year", F.year(F.timestamp_seconds("D_time_id")))
+    others, n_all = as_rows(before.where("year IS DISTINCT FROM 2015")), before.count()
+    counts = spark.read.parquet(f"{small}/traffic_counts.parquet")
+    lines = spark.read.parquet(f"{small}/weather_log.parquet")
+    of_year = counts.where("count_date LIKE '2015-%' AND hour IS NOT NULL")
+    march = of_year.where("count_date LIKE '2015-03%'")
+    for _ in range(2):
+        after = loading.replace_year(wh, 2015, march, lines).withColumn("year", F.year(F.timestamp_seconds("D_time_id")))
+        assert as_rows(after.where("year IS DISTINCT FROM 2015")) == others
+        assert after.where("year = 2015").count() == 11 * march.count()
+    assert loading.replace_year(wh, 2015, of_year, lines).count() == n_all
+    with pytest.raises(ValueError, match="outside"):
+        loading.replace_year(wh, 2015, counts, lines)
+
+
+def test_raw_files_with_other_column_orders_and_unreadable_numbers(spark, tmp_path):
+    # Made-up files: the second has its columns in another order and one bad number.
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
+    (tmp_path / "a1.csv").write_text('id,name\n1," x, ""y"" "\n2,""\n3,\n')
+    (tmp_path / "a2.csv").write_text("name,id\né,4\nlost,n/a\n")
+    text = inputs.read_csv_text(spark, f"{tmp_path}/a*.csv", schema)
+    good, bad = inputs.split_readable(text, schema)
+    assert sorted(tuple(r) for r in good.where("id <> 3").collect()) == [(1, ' x, "y" '), (2, ""), (4, "é")]
+    assert good.where("id = 3 AND name IS NULL").count() == 1
+    (row,) = bad.collect()
+    assert (row["reason"], row["name"], row["id"]) == ("unreadable id", "lost", "n/a") and row["file"].endswith("a2.csv")
+
+
+def test_join_check_sees_lost_and_repeated_keys(spark, small):
+    wh = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, wh).run()
+    repeated = wh.read("d_weather").orderBy("D_weather_id").limit(1).collect()
+    lost = wh.read("f_rides").agg(F.max("D_road_id")).first()[0]
+    wh.append("d_weather", spark.createDataFrame(repeated, wh.read("d_weather").schema))
+    wh.replace("d_road", wh.read("d_road").where(F.col("D_road_id") != lost))
+    got = {r["dimension"]: r for r in loading.dimension_joins(wh).collect()}
+    facts_of = lambda column, key: wh.read("f_rides").where(F.col(column) == key).count()
+    assert got["d_road"]["unmatched_facts"] == facts_of("D_road_id", lost) > 0
+    assert got["d_weather"]["repeated_keys"] == 1
+    assert got["d_weather"]["multiplied_facts"] == facts_of("D_weather_id", repeated[0]["D_weather_id"])
+    assert got["d_time"]["unmatched_facts"] == got["d_vehicle_type"]["multiplied_facts"] == 0

@@ -133,3 +133,17 @@ def test_graph_jobs_match_recursive_sql(spark, request, where):
                        network.ROAD_NETWORK_COMPONENTS_SQL)
     assert_matches_sql(network.junction_hop_distance(spark, location), location,
                        network.JUNCTION_HOP_DISTANCE_SQL)
+
+
+def test_nearest_points_equal_brute_force(spark):
+    # Made-up sites: clusters far apart, shared positions, ties, and one without a position.
+    places = [(i, 5.0 * (i % 7), 3.0 * (i // 7)) for i in range(30)] + [
+        (100, 9e5, 9e5), (101, 9e5, 9e5), (102, 9e5, 9e5), (103, -4e4, 10.0), (104, 9e5, 8e5), (105, None, 1.0)]
+    got = {r["count_point_id"]: (r["neighbour_id"], r["distance_m"]) for r in network.nearest_points(
+        spark.createDataFrame(places, "count_point_id long, easting double, northing double")).collect()}
+    assert got.pop(105) == (None, None)
+    for i, x, y in places[:-1]:
+        distance, other = min((((x - u) ** 2 + (y - v) ** 2) ** 0.5, j) for j, u, v in places[:-1] if j != i)
+        assert got[i] == (other, distance)
+    alone = network.nearest_points(spark.createDataFrame(places[:1], "count_point_id long, easting double, northing double"))
+    assert [tuple(r) for r in alone.collect()] == [(0, None, None)]

@@ -6,6 +6,8 @@ from roadstar.plans import reports as r
 from tests.compare import assert_matches_sql
 
 CASES = [
+    (r.vehicle_km_by_authority_year, r.VEHICLE_KM_SQL),
+    (r.fill_uncounted_years, r.FILL_UNCOUNTED_YEARS_SQL),
     (r.annual_traffic_by_authority, r.ANNUAL_TRAFFIC_BY_AUTHORITY_SQL),
     (r.hourly_profile_by_road_category, r.HOURLY_PROFILE_SQL),
     (r.weekday_profile_by_vehicle_type, r.WEEKDAY_PROFILE_SQL),
