@@ -4,8 +4,8 @@ The standard library's parser streams a page's events.  Block elements cut its t
 lines, each with the number of tags in it.  Lines with much text and few tags are content;
 the ratios are smoothed over neighbouring lines, so that a short paragraph between long
 ones is not lost, and lines above a threshold form the content regions.  Lines that share
-a region's section belong to it, such as its heading.  Elements that never hold the main
-text are left out from the start.
+a region's section belong to it, such as its heading; an article is one section with all
+it holds.  Elements that never hold the main text are left out from the start.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ SIDE_NAMES = re.compile(
     r"navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)"
     r"(?:$|[\s_-])", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Characters a tag that running text has.  Ratios count up to here, so that one very long line sets no standard.
+RUNNING_TEXT = 100.0
 #: Width of the smoothing in lines, and the share of the highest smoothed ratio that content reaches.
 SIGMA = 1.0
 THRESHOLD = 0.2
@@ -67,9 +69,11 @@ class _Lines(HTMLParser):
             article = any(t in ("article", "main") for t, _, _ in self.open)
             left_out = left_out or tag in HIDDEN or tag in SIDE or tag == "header" and not article or tag != "body" and any(
                 value and name in ("class", "id", "role") and SIDE_NAMES.search(value) for name, value in attributes)
-            self.sections += 1
+            if not article:
+                self.sections += 1
+                section = self.sections
             # Only what can change the section needs to be remembered; other elements may stay unclosed.
-            self.open.append((tag, left_out, self.sections))
+            self.open.append((tag, left_out, section))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
@@ -102,7 +106,7 @@ def main_text(html: str | None) -> str:
     if not parser.lines:
         return ""
     texts, tags, sections = zip(*parser.lines)
-    ratios = np.array([len(t) for t in texts]) / np.maximum(tags, 1)
+    ratios = np.minimum(np.array([len(t) for t in texts]) / np.maximum(tags, 1), RUNNING_TEXT)
     reach = np.arange(-3, 4)
     weights = np.exp(-reach ** 2 / (2 * SIGMA ** 2))
     smooth = np.convolve(np.pad(ratios, 3), weights / weights.sum(), "valid")

@@ -76,6 +76,15 @@ def test_main_text_leaves_out_the_rest_of_a_page():
     assert [extraction.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_keeps_ordinary_blocks_beside_a_very_long_one():
+    blocks = [f"{i} " + "word " * (1200 if i == 10 else 60) for i in range(20)]
+    page = "<body>" + "".join(f"<div>{b}</div>" for b in blocks)
+    assert extraction.main_text(page).split("\n\n") == [b.strip() for b in blocks]
+    cells = [str(i) for i in range(12)]
+    table = "<table><tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</table>"
+    assert extraction.main_text(f"<article><p>{blocks[10]}</p>{table}</article>").split("\n\n") == [blocks[10].strip(), *cells]
+
+
 def test_replies_are_linked_over_quotes(spark):
     # Made-up mails: 2 answers 0 although 1 came between, 3 quotes 2 and, within it, 0.
     rows = [(7, 0, "user", "Shall we meet on Monday?"), (7, 1, None, "Something else."),
