@@ -5,7 +5,9 @@ lines, each with the number of tags in it.  Lines with much text and few tags ar
 the ratios are smoothed over neighbouring lines, so that a short paragraph between long
 ones is not lost, and lines above a threshold form the content regions.  Lines that share
 a region's section belong to it, such as its heading; an article is one section with all
-it holds.  Elements that never hold the main text are left out from the start.
+it holds.  Elements that never hold the main text are left out from the start.  Those that
+only their name marks as a side part, and forms, stay if they hold the article or, on a page
+without one, most of the text, as wrappers do.
 """
 
 from __future__ import annotations
@@ -24,8 +26,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 SECTIONS = frozenset("article aside body div footer header main nav section td".split())
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea button".split())
-SIDE = frozenset("aside dialog footer form menu nav".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea button".split())
+#: What a head may hold; anything else ends it, as its end tag can be omitted.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+SIDE = frozenset("aside dialog footer menu nav".split())
 #: Words in a class, id or role that mark what is not the main text.
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
@@ -40,23 +44,33 @@ THRESHOLD = 0.2
 
 
 class _Lines(HTMLParser):
-    """Collects lines as (text, tags in it, section)."""
+    """Collects lines as (text, tags in it, section, doubtful element, whether in an article).
+
+    Doubtful elements are those that may be side parts; ``doubtful`` has the one around each, 0 for none.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int, bool]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether left out, section
+        self.open: list[tuple[str, bool, int, int, bool]] = []  # tag, whether left out, then as in lines
         self.sections = 0
+        self.doubtful = [0]
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][2] if self.open else 0))
+            self.lines.append((text, self.tags, *(self.open[-1][2:] if self.open else (0, 0, False))))
         self.parts, self.tags = [], 0
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag not in HEAD_PARTS:
+            self._end_head()
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
@@ -64,16 +78,18 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        left_out, section = self.open[-1][1:] if self.open else (False, 0)
-        if tag in SECTIONS or tag in HIDDEN or tag in SIDE:
-            article = any(t in ("article", "main") for t, _, _ in self.open)
-            left_out = left_out or tag in HIDDEN or tag in SIDE or tag == "header" and not article or tag != "body" and any(
-                value and name in ("class", "id", "role") and SIDE_NAMES.search(value) for name, value in attributes)
+        left_out, section, doubt, article = self.open[-1][1:] if self.open else (False, 0, 0, False)
+        if tag in SECTIONS or tag in HIDDEN or tag in SIDE or tag == "form":
+            left_out = left_out or tag in HIDDEN or tag in SIDE or tag == "header" and not article
+            if tag == "form" or tag != "body" and any(
+                    value and name in ("class", "id", "role") and SIDE_NAMES.search(value) for name, value in attributes):
+                self.doubtful.append(doubt)
+                doubt = len(self.doubtful) - 1
             if not article:
                 self.sections += 1
                 section = self.sections
             # Only what can change the section needs to be remembered; other elements may stay unclosed.
-            self.open.append((tag, left_out, section))
+            self.open.append((tag, left_out, section, doubt, article or tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
         self.handle_starttag(tag, attributes)
@@ -90,6 +106,8 @@ class _Lines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not (self.open and self.open[-1][1]):
             self.parts.append(data)
 
@@ -97,15 +115,37 @@ class _Lines(HTMLParser):
         super().close()
         self._end_line()
 
+    def kept_lines(self) -> list[tuple[str, int, int]]:
+        """Lines as (text, tags in it, section) without those of side parts.
+
+        Inner elements are judged first, so that comments do not count for what is around them.
+        """
+        held = np.zeros((len(self.doubtful), 2), np.int64)  # characters, and those in articles
+        for text, _, _, doubt, article in self.lines:
+            held[doubt] += len(text), len(text) * article
+        total = held.sum(0)
+        dropped = np.zeros(len(held), bool)
+        for i in range(len(held) - 1, 0, -1):
+            measure = int(total[1] > 0)
+            if 2 * held[i, measure] > total[measure]:
+                held[self.doubtful[i]] += held[i]
+            else:
+                dropped[i] = True
+                total -= held[i]
+        for i in range(1, len(held)):
+            dropped[i] |= dropped[self.doubtful[i]]
+        return [line[:3] for line in self.lines if not dropped[line[3]]]
+
 
 def main_text(html: str | None) -> str:
     """Blocks of the main text in page order, an empty line between them; "" if there are none."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    if not parser.lines:
+    lines = parser.kept_lines()
+    if not lines:
         return ""
-    texts, tags, sections = zip(*parser.lines)
+    texts, tags, sections = zip(*lines)
     ratios = np.minimum(np.array([len(t) for t in texts]) / np.maximum(tags, 1), RUNNING_TEXT)
     reach = np.arange(-3, 4)
     weights = np.exp(-reach ** 2 / (2 * SIGMA ** 2))

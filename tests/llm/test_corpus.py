@@ -85,6 +85,17 @@ def test_main_text_keeps_ordinary_blocks_beside_a_very_long_one():
     assert extraction.main_text(f"<article><p>{blocks[10]}</p>{table}</article>").split("\n\n") == [blocks[10].strip(), *cells]
 
 
+def test_main_text_survives_omitted_tags_and_wrappers():
+    text = "An article of several words that says something."
+    side = "<div class=sidebar>Other pages</div><div class=comments><div class=comment>Nice!</div></div>"
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{text}</article>",
+                 f"<head><title>T</title><p>{text}", f"<title>T</title><p>{text}",
+                 f"<div class='content has-sidebar'><article><p>{text}</article>{side}</div>",
+                 f"<div class='has-nav'><div class='page has-sidebar'><p>{text}</p>{side}</div></div>",
+                 f"<form id=page><div><p>{text}</p></div>{side}</form>"):
+        assert extraction.main_text(page) == text
+
+
 def test_replies_are_linked_over_quotes(spark):
     # Made-up mails: 2 answers 0 although 1 came between, 3 quotes 2 and, within it, 0.
     rows = [(7, 0, "user", "Shall we meet on Monday?"), (7, 1, None, "Something else."),
