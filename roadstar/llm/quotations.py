@@ -9,7 +9,7 @@ formatted as chat turns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstar.session import cut_lineage
@@ -38,19 +38,26 @@ def _passage(line: Column) -> Column:
 def reply_links(messages: DataFrame) -> DataFrame:
     """What each message answers: conv_id, turn and parent, the turn of the answered message.
 
-    A passage counts for the first message of the conversation that wrote it.  The
-    answered message is an earlier one; quotes of a lower level decide, then the number of
-    quoted lines, then the later turn.
+    A quoted passage counts for the last message before the quoting one that wrote it.
+    Quotes of a lower level decide, then the number of quoted lines that only one earlier
+    message wrote, then that of the others, each divided by its writers, then the later turn.
     """
     lines = messages.where("conv_id IS NOT NULL AND turn IS NOT NULL").select(
         "conv_id", "turn", F.explode(_lines(F.col("text"))).alias("l")).select(
         "conv_id", "turn", "l.level", _passage(F.col("l.line")).alias("passage"), (F.trim("l.line") != "").alias("filled")
     ).where("filled AND level >= 0")
-    written = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("parent"))
-    quoted = lines.where("level > 0").groupBy("conv_id", "turn", "level", "passage").count()
-    votes = quoted.join(written, ["conv_id", "passage"]).where("parent < turn").groupBy(
-        "conv_id", "turn", "parent", "level").agg(F.sum("count").alias("lines"))
-    best = F.max(F.struct(-F.col("level"), "lines", "parent"))
+    # One row for each writer and each quote of a passage.  In order of turn, with quotes before the
+    # writers of the same turn, the writers met so far are the earlier ones.
+    met = lines.groupBy("conv_id", "passage", "turn", "level").count()
+    so_far = Window.partitionBy("conv_id", "passage").orderBy("turn", F.col("level").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    writer = F.when(F.col("level") == 0, F.col("turn"))
+    quoted = met.select("conv_id", "turn", "level", "count", F.max(writer).over(so_far).alias("parent"),
+                        F.count(writer).over(so_far).alias("writers")).where("level > 0 AND parent IS NOT NULL")
+    votes = quoted.groupBy("conv_id", "turn", "parent", "level").agg(
+        F.sum(F.when(F.col("writers") == 1, F.col("count")).otherwise(0)).alias("sure"),
+        F.round(F.sum(F.col("count") / F.col("writers")), 6).alias("lines"))
+    best = F.max(F.struct(-F.col("level"), "sure", "lines", "parent"))
     return votes.groupBy("conv_id", "turn").agg(best.alias("best")).select("conv_id", "turn", "best.parent")
 
 

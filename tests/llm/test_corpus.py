@@ -108,6 +108,17 @@ def test_replies_are_linked_over_quotes(spark):
     assert got[4]["text"] == "" and got[None]["text"] == "" and len(got) == 6
 
 
+def test_repeated_lines_do_not_outvote_the_answered_message(spark):
+    # Made-up mails: 0 and 2 share a greeting and a signature, 4 and 5 are the same.
+    mail = lambda own: f"Hello all,\n{own}\nKind regards"
+    quote = lambda text: "\n".join("> " + line for line in text.split("\n"))
+    texts = [mail("The room is booked."), "Fine.", mail("The room is too small."), quote(mail("The room is too small.")) + "\nA larger one?",
+             "Thanks", "Thanks", "> Thanks\nWelcome.", quote(mail("The room is booked.")) + "\nWhich one?"]
+    rows = [(1, i, "user", t) for i, t in enumerate(texts)]
+    links = quotations.reply_links(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["turn"]: r["parent"] for r in links} == {3: 2, 6: 5, 7: 0}
+
+
 def test_quality_is_learned_for_held_out_documents(spark):
     scores = classifier.quality_scores(spark, data_dir("sf0.01")).where("held_out")
     labels = spark.read.parquet(data_dir("sf0.01") + "/labels.parquet")
