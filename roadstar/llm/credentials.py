@@ -26,8 +26,8 @@ KIND_ORDER = ("assign", "access", "hex", "random")
 LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Least gain of the random model over the ordinary one, in nats per character.
 LEAST_GAIN = 1.0
-#: Documents whose words teach the ordinary model, and strings that teach the random one.
-SAMPLE_DOCUMENTS = 1000
+#: Strings that teach the random model.
+RANDOM_STRINGS = 1000
 
 
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
@@ -55,29 +55,30 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int
 def transition_gains(docs: DataFrame) -> np.ndarray:
     """Log-likelihood gain of random over ordinary for every pair of ASCII characters.
 
-    The labelled samples are the long words of ``SAMPLE_DOCUMENTS`` documents
-    (ordinary), chosen by a hash of their id, and as many digests in Base64 (random).
-    Pairs that a sample lacks are judged by how common their second character is.
-    Only the pair counts, at most 128 x 128, leave the cluster.
+    The long words of all documents teach the ordinary model, but those that look like
+    secrets themselves, and digests in Base64 the random one.  Pairs that a model lacks are
+    judged by how common their second character is; characters that both lack gain nothing.
+    Only the pair counts, at most 128 x 128 for each model, leave the cluster.
     """
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
-    texts = docs.join(F.broadcast(chosen.distinct()), "doc_id").select("text")
-    ordinary = texts.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("t"))
+    ordinary = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("t"))
     for pattern, _, _ in BASE.values():
         ordinary = ordinary.where(~F.col("t").rlike(pattern))
-    ordinary = ordinary.where(~F.col("t").rlike(r"[0-9a-f]{16,}|[0-9].*[a-z].*[0-9]"))
-    random = docs.sparkSession.range(SAMPLE_DOCUMENTS).select(
-        F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))).alias("t"))
+    # Words with a letter between digits; possessive, so that very long words take one pass.
+    ordinary = ordinary.where(~F.col("t").rlike(r"[0-9a-f]{16,}|^[^0-9]*+[0-9][^a-z]*+[a-z][^0-9]*+[0-9]"))
+    random = docs.sparkSession.range(RANDOM_STRINGS).select(
+        F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("=")).alias("t"))
     both = ordinary.withColumn("random", F.lit(0)).unionByName(random.withColumn("random", F.lit(1)))
-    pairs = both.select("random", "t", F.explode(F.sequence(F.lit(1), F.length("t") - 1)).alias("i")).groupBy(
-        "random", F.ascii(F.substring("t", F.col("i"), F.lit(1))).alias("a"),
-        F.ascii(F.substring("t", F.col("i") + 1, F.lit(1))).alias("b")).count()
+    pairs = both.select("random", F.explode(F.regexp_extract_all("t", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
     counts = np.zeros((2, 128, 128))
-    for row in pairs.collect():
-        counts[row["random"], row["a"], row["b"]] = row["count"]
-    alone = counts.sum(1, keepdims=True) + 0.5
-    alone /= alone.sum(2, keepdims=True)
-    chance = (counts + 5 * alone) / (counts.sum(2, keepdims=True) + 5)
+    for row in pairs.groupBy("random", "pair").count().collect():
+        counts[row["random"], ord(row["pair"][0]), ord(row["pair"][1])] = row["count"]
+
+    def shares(counts: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
+        total = counts.sum(-1, keepdims=True)
+        return np.where(total > 0, counts / np.maximum(total, 1), otherwise)
+
+    alone = shares(counts.sum(1, keepdims=True), 1 / 128)
+    chance = 0.9 * shares(counts, alone) + 0.09 * alone + 0.01 / 128
     return np.log(chance[1] / chance[0]).ravel()
 
 
@@ -96,7 +97,7 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A model's span that overlaps one of a pattern is left out.  NULL texts have none.
     """
-    gains = transition_gains(docs.select("doc_id", F.col(text).alias("text")))
+    gains = transition_gains(docs.select(F.col(text).alias("text")))
     body = F.coalesce(F.col("doc")[text], F.lit(""))
     found = docs.select(F.struct(*docs.columns).alias("doc"))
     found = found.withColumns({kind: find_spans(body, kind, *rule) for kind, rule in BASE.items()})

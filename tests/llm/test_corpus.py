@@ -217,6 +217,13 @@ def test_secrets_are_found_and_masked(spark, no_docs):
     assert credentials.masked_documents(no_docs).count() == 0
 
 
+def test_characters_that_no_document_has_are_not_random(spark):
+    docs = spark.createDataFrame([("ordinary internationalization responsibilities of the communication",)] * 5, "text string")
+    gains = credentials.transition_gains(docs)
+    tokens = spark.createDataFrame([("=" * 30,), ("_" * 30,), ("-=" * 15,)], "t string")
+    assert [r[0] for r in tokens.select(credentials.random_gain(F.col("t"), gains)).collect()] == pytest.approx([0, 0, 0])
+
+
 def test_neighbours_reach_most_of_the_nearest(spark):
     vectors = spark.read.parquet(data_dir("sf0.1") + "/embeddings.parquet").select("vec_id", "embedding")
     extra = spark.createDataFrame([(-1, None), (-2, [0.0] * 64), (-3, [float("nan")] * 64), (-4, [1.0, None])],
