@@ -46,6 +46,7 @@ def search_forest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
     arrays = np.take_along_axis(strings, orders, 1)
     asked = _hash_strings(queries, planes)
     norms = np.linalg.norm(vectors, axis=1)
+    shortest, longest = norms.min(), norms.max()
     query_norms = np.linalg.norm(queries, axis=1)
     low = np.empty((BITS + 1, TREES, len(queries)), np.int64)
     high = np.empty_like(low)
@@ -73,9 +74,12 @@ def search_forest(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, que
                 best = np.lexsort((ids[found], distances))[:k]
                 found, distances = found[best], distances[best]
             if len(found) == k:
-                # Widest angle at which a vector of the shard could still be nearer than the last one found.
-                cosine = (norms[found[-1]] ** 2 + query_norms[q] ** 2 - distances[-1] ** 2) / (
-                    2 * norms[found[-1]] * query_norms[q])
+                # Widest angle at which a vector could still be nearer than the last one found.  It belongs to
+                # the length at which a line from the origin touches the circle of that distance around the
+                # query, or to the closest length that the shard has.
+                asked_norm, last = query_norms[q], distances[-1]
+                norm = np.clip(np.sqrt(max(asked_norm ** 2 - last ** 2, 0)), shortest, longest)
+                cosine = (norm ** 2 + asked_norm ** 2 - last ** 2) / (2 * norm * asked_norm)
                 same_side = 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
                 if (1 - same_side ** depth) ** TREES <= MISS_CHANCE:
                     break

@@ -241,3 +241,19 @@ def test_neighbours_reach_most_of_the_nearest(spark):
         assert found[ids[q]] == sorted(found[ids[q]]) and len(found[ids[q]]) == 10
         hits.append(len(best & {v for _, v in found[ids[q]]}) / 10)
     assert np.mean(hits) >= 0.9
+
+
+def test_neighbours_of_mixed_lengths():
+    random = np.random.default_rng(6)
+    units = lambda n: (x := random.standard_normal((n, 64))) / np.linalg.norm(x, axis=1, keepdims=True)
+    queries = 10 * units(50)
+    # For each query ten vectors in its own direction at distance 6, and ten of its length at distance 5.
+    aside = units(500)
+    along = np.repeat(queries / 10, 10, 0)
+    aside -= (aside * along).sum(1, keepdims=True) * along
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([16 * along, 10 * (0.875 * along + np.sqrt(1 - 0.875 ** 2) * aside),
+                              units(2000) * random.uniform(5, 20, (2000, 1))])
+    asked, found, _ = neighbours.search_forest(vectors, np.arange(len(vectors)), queries, -1 - np.arange(50), 10)
+    nearest = [set(np.argsort(((vectors - q) ** 2).sum(1))[:10]) for q in queries]
+    assert np.mean([v in nearest[-1 - q] for q, v in zip(asked, found)]) >= 0.98
