@@ -95,7 +95,7 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` as column ``doc`` with ``base`` (spans of the fixed patterns) and
     ``spans`` (also those the models add), both in order of start, then of kind.
 
-    A model's span that overlaps one of a pattern is left out.  NULL texts have none.
+    A model's span is left out if those of the patterns cover all of it.  NULL texts have none.
     """
     gains = transition_gains(docs.select(F.col(text).alias("text")))
     body = F.coalesce(F.col("doc")[text], F.lit(""))
@@ -108,8 +108,10 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         return (F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise((rank[0] - rank[1]).cast("int")))
 
     found = found.withColumn("base", F.array_sort(F.concat(*BASE), before))
-    added = F.filter("long", lambda s: (random_gain(s["token"], gains) >= LEAST_GAIN) & ~F.exists(
-        "base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
+    # Position up to which the patterns' spans, which are in order, cover a span without a gap.
+    covered = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(
+        b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
+    added = F.filter("long", lambda s: (random_gain(s["token"], gains) >= LEAST_GAIN) & (covered(s) < s["end"]))
     return found.withColumn("spans", F.array_sort(F.concat("base", added), before))
 
 

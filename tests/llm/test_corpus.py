@@ -217,6 +217,16 @@ def test_secrets_are_found_and_masked(spark, no_docs):
     assert credentials.masked_documents(no_docs).count() == 0
 
 
+def test_secrets_that_go_on_after_a_pattern_are_masked_whole(spark):
+    # Made-up credentials.
+    key = "k7Qz0xVb93LmTq2RfYw8Js4Hd6Np1Gc5"
+    texts = [f"id {'AKIA' + 'Q7' * 8}/{key} end", f"id {'0f' * 16}{key} end", f"token={key} end"]
+    words = ["ordinary internationalization responsibilities of the communication"] * 5
+    docs = spark.createDataFrame(list(enumerate(texts + words)), "doc_id long, text string")
+    masked = texts_of(credentials.masked_documents(docs))
+    assert [masked[i] for i in range(3)] == ["id [secret] end", "id [secret] end", "[secret] end"]
+
+
 def test_characters_that_no_document_has_are_not_random(spark):
     docs = spark.createDataFrame([("ordinary internationalization responsibilities of the communication",)] * 5, "text string")
     gains = credentials.transition_gains(docs)
