@@ -76,11 +76,6 @@ def observation_description(value: str = "value") -> Column:
     return F.regexp_replace(after_second_colon(value), r"^\s+|\s+$", "")
 
 
-def whole_description(value: str = "value") -> Column:
-    """Everything after the second ``:``, spaces trimmed: the lossless fact reading."""
-    return F.trim(after_second_colon(value))
-
-
 def normalised_description(description: Column) -> Column:
     """Lower case with runs of whitespace folded to one space."""
     return F.regexp_replace(F.lower(description), r"\s+", " ")

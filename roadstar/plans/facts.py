@@ -33,6 +33,7 @@ from roadstar.plans.sql_parts import (
     TIMED_COUNTS,
     VEHICLE_COLUMN_LIST,
     VEHICLE_TYPE_DIM,
+    WEATHER_DESCRIPTION,
     WEATHER_DIM,
 )
 from roadstar.session import cut_lineage
@@ -63,6 +64,17 @@ def timed_reports(lines: DataFrame) -> DataFrame:
     return parsed_reports(lines).where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
 
 
+def described_reports(lines: DataFrame) -> DataFrame:
+    """Reports with an authority, a valid time and two colons, as (ons, report_time, description).
+
+    The description is the weather dimension's reading of the line.
+    """
+    return lines.where(wf.colon_count("value") >= 2).select(
+        wf.authority("value").alias("ons"), wf.report_epoch("value").alias("report_time"),
+        wf.dimension_description("value").alias("description"),
+    ).where(F.col("ons").isNotNull() & F.col("report_time").isNotNull())
+
+
 def _one_per_time(reports: DataFrame, key: str, time: str, tie: str) -> DataFrame:
     """Reduce to one report per (authority, time): the smallest ``tie``, NULL first.
 
@@ -267,19 +279,16 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
     The road id is matched NULL-safely, the time id is NULL when the date or
     hour is unusable, and the weather id is that of the nearest report of the
     authority under a day away (earlier report, then smaller id, NULL first),
-    NULL when there is none or the description is not in ``d_weather``.  A
-    report's description here is all text after the second colon, so a
-    description holding a colon is read whole rather than cut.
+    NULL when there is none.  A report's description is read as the weather
+    dimension reads the same line, so every report has an id.
     """
     key = schemas.ROAD_KEY
     road = broadcast_if_small(d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key]))
     t = timed_counts(counts)
     with_road = t.join(road, [t[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
-    whole = timed_reports(lines.select("value", wf.whole_description("value").alias("_whole")))
     reports = _one_per_time(
-        whole.select("ons", "timestamp", F.col("_whole").alias("description"))
-        .join(broadcast_if_small(d_weather), "description", "left")
-        .select("ons", F.col("timestamp").alias("report_time"), "D_weather_id"),
+        described_reports(lines).join(broadcast_if_small(d_weather), "description", "left")
+        .select("ons", "report_time", "D_weather_id"),
         "ons", "report_time", "D_weather_id",
     )
     nearest = nearest_event(
@@ -528,22 +537,18 @@ FROM ranked k CROSS JOIN d_vehicle_type v WHERE k.rn = 1
 
 RIDES_FACTS_LOSSLESS_SQL = "WITH " + ",\n".join([TIMED_COUNTS, PARSED_REPORTS, ROAD_DIM, WEATHER_DIM,
                                                  VEHICLE_TYPE_DIM, """
-whole AS (
-  SELECT p.ons, p.report_time,
-         CASE WHEN length(p.value) - length(replace(p.value, ':', '')) >= 2
-              THEN trim(regexp_extract(p.value, '^[^:]*:[^:]*:(.*)$', 1), ' ') END AS description
-  FROM parsed p
-),
 rep AS (
-  SELECT p.ons, p.report_time, w.D_weather_id FROM whole p LEFT JOIN d_weather w USING (description)
+  SELECT p.ons, p.report_time, w.D_weather_id FROM parsed p JOIN d_weather w
+  ON w.description = """ + WEATHER_DESCRIPTION + """
   WHERE p.report_time IS NOT NULL AND p.ons IS NOT NULL
+    AND length(p.value) - length(replace(p.value, ':', '')) >= 2
 ),
 keys AS (SELECT DISTINCT local_authoirty_ons_code, count_time FROM timed WHERE count_time IS NOT NULL),
 best AS (
   SELECT local_authoirty_ons_code, count_time, D_weather_id FROM (
     SELECT k.*, rep.D_weather_id, row_number() OVER (
       PARTITION BY k.local_authoirty_ons_code, k.count_time
-      ORDER BY abs(k.count_time - rep.report_time), rep.report_time, rep.D_weather_id NULLS FIRST) rn
+      ORDER BY abs(k.count_time - rep.report_time), rep.report_time, rep.D_weather_id) rn
     FROM keys k JOIN rep ON k.local_authoirty_ons_code = rep.ons
      AND abs(k.count_time - rep.report_time) < 86400) WHERE rn = 1
 ),

@@ -31,15 +31,16 @@ parsed AS (
   FROM weather_log
 )"""
 
-# The weather dimension: the last non-empty ':' field of every line, stripped
-# of characters at or below U+0020, densely numbered in code point order.
-WEATHER_DIM = r"""
+# How the weather dimension reads a line: the last non-empty ':' field, stripped of
+# characters at or below U+0020.
+WEATHER_DESCRIPTION = r"""regexp_replace(regexp_extract(regexp_replace(value, ':+$', ''), '([^:]*)$', 1),
+                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"""
+
+# The weather dimension: every line's description, densely numbered in code point order.
+WEATHER_DIM = """
 d_weather AS (
   SELECT CAST(dense_rank() OVER (ORDER BY description) AS BIGINT) AS D_weather_id, description
-  FROM (SELECT DISTINCT regexp_replace(
-                 regexp_extract(regexp_replace(value, ':+$', ''), '([^:]*)$', 1),
-                 '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS description
-        FROM weather_log)
+  FROM (SELECT DISTINCT """ + WEATHER_DESCRIPTION + """ AS description FROM weather_log)
 )"""
 
 # The road dimension: distinct five-part keys numbered in key order, NULL first.

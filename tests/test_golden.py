@@ -119,14 +119,23 @@ def test_lossless_facts(spark, frames):
     for r in rows:
         per_row[(r["direction_of_travel"], r["D_road_id"], r["D_time_id"], r[schemas.COUNT_AUTHORITY])] = (
             names.get(r["D_weather_id"]))
-    # The nearest report of point 4 reads "Other: hail", which is no dimension entry.
-    assert per_row[("N", 3, 1425211200, "E06000002")] is None
+    # The nearest report of point 4 reads "Other: hail", which the dimension holds as "hail".
+    assert per_row[("N", 3, 1425211200, "E06000002")] == "hail"
     assert per_row[("N", 1, 1425193200, "E06000001")] == "Fine"
     assert per_row[("S", 1, 1425193200, "E06000001")] == "Fine"
     assert per_row[("N", 1, 1425193200, "E06000002")] == "Fog"
     assert per_row[("W", 2, 1425366000, "E06000001")] is None
 
 
+def test_lossless_reports_need_two_colons(spark, frames):
+    # Made-up lines: the nearer one ends after its time, the farther one in a further colon.
+    lines = spark.createDataFrame([("Weather in the area E06000001 on 01/03/2015 at 07:01",),
+                                   ("Weather in the area E06000001 on 01/03/2015 at 07:30 was: Dry:",)], "value string")
+    weather = dims.weather_dim(lines)
+    rides = facts.rides_facts_lossless(frames["counts"].where("count_point_id = 1"), lines, dims.road_dim(frames["counts"]), weather)
+    assert {r["description"] for r in rides.join(weather, "D_weather_id", "left").collect()} == {"Dry"}
+
+
 def test_full_load_from_raw_files(spark, frames):
     name = "golden_" + os.urandom(4).hex()
     wh = Warehouse(spark, name, tempfile.mkdtemp(prefix="roadstar-wh-") + f"/{name}.db")
