@@ -75,7 +75,7 @@ def described_reports(lines: DataFrame) -> DataFrame:
     ).where(F.col("ons").isNotNull() & F.col("report_time").isNotNull())
 
 
-def _one_per_time(reports: DataFrame, key: str, time: str, tie: str) -> DataFrame:
+def one_per_time(reports: DataFrame, key: str, time: str, tie: str) -> DataFrame:
     """Reduce to one report per (authority, time): the smallest ``tie``, NULL first.
 
     ``min`` over a struct orders a NULL field first, unlike ``min`` of the bare
@@ -103,7 +103,7 @@ def nearest_reports(counts: DataFrame, lines: DataFrame, carry: tuple[str, ...]
     ``carry`` names further count columns to keep beside the result.
     """
     c = timed_counts(counts)
-    reports = _one_per_time(
+    reports = one_per_time(
         timed_reports(lines).withColumnRenamed("timestamp", "report_time"),
         "ons", "report_time", "description",
     )
@@ -176,7 +176,7 @@ def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame)
         .where(F.col("count_time").isNotNull() & complete)
         .select("direction_of_travel", "count_time", AUTH, *schemas.ROAD_KEY, *schemas.VEHICLE_COLUMNS)
     )
-    matched = _one_per_time(
+    matched = one_per_time(
         reports.where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
         .join(broadcast_if_small(descriptions.select("description")), "description", "inner")
         .select("ons", F.col("timestamp").alias("report_time"), "description"),
@@ -282,11 +282,8 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
     NULL when there is none.  A report's description is read as the weather
     dimension reads the same line, so every report has an id.
     """
-    key = schemas.ROAD_KEY
-    road = broadcast_if_small(d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key]))
     t = timed_counts(counts)
-    with_road = t.join(road, [t[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
-    reports = _one_per_time(
+    reports = one_per_time(
         described_reports(lines).join(broadcast_if_small(d_weather), "description", "left")
         .select("ons", "report_time", "D_weather_id"),
         "ons", "report_time", "D_weather_id",
@@ -295,8 +292,16 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
         t.select(F.col(AUTH).alias("ons"), "count_time"), reports,
         "ons", "count_time", "report_time", DAY, ["D_weather_id"],
     ).select(F.col("ons").alias(AUTH), "count_time", "D_weather_id")
-    full = with_road.join(nearest, [AUTH, "count_time"], "left").withColumn(
-        "D_time_id", F.col("count_time"))
+    return matched_rides(t, nearest, d_road)
+
+
+def matched_rides(timed: DataFrame, weather: DataFrame, d_road: DataFrame) -> DataFrame:
+    """Eleven facts for every row of ``timed`` (with count_time), given the ``D_weather_id``
+    of each (authority, count_time) that has one."""
+    key = schemas.ROAD_KEY
+    road = broadcast_if_small(d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key]))
+    with_road = timed.join(road, [timed[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
+    full = with_road.join(weather, [AUTH, "count_time"], "left").withColumn("D_time_id", F.col("count_time"))
     long = unpivot_with_ids(
         full, ["direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id"],
         schemas.VEHICLE_TYPES, "D_vehicle_type_id", "vehicle_count",

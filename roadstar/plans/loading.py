@@ -241,11 +241,14 @@ def merge_road_keys(wh: Warehouse, counts_batch: DataFrame) -> DataFrame:
 
 def merge_weather_descriptions(wh: Warehouse, lines_batch: DataFrame) -> DataFrame:
     """Add the batch's new descriptions to ``d_weather`` after the largest id; idempotent."""
+    return merge_descriptions(wh, dims.weather_descriptions(lines_batch))
+
+
+def merge_descriptions(wh: Warehouse, descriptions: DataFrame) -> DataFrame:
+    """Add the new ones of ``descriptions`` to ``d_weather`` after the largest id; idempotent."""
     if not wh.exists("d_weather"):
         wh.create_table("d_weather")
-    new = extend_ids(wh.read("d_weather"), dims.weather_descriptions(lines_batch),
-                     ["description"], "D_weather_id")
-    wh.append("d_weather", new)
+    wh.append("d_weather", extend_ids(wh.read("d_weather"), descriptions, ["description"], "D_weather_id"))
     return wh.read("d_weather")
 
 
@@ -259,7 +262,7 @@ def merge_time_slots(wh: Warehouse, counts_batch: DataFrame) -> DataFrame:
     return wh.read("d_time")
 
 
-def _months(times: DataFrame) -> list[int]:
+def months_of(times: DataFrame) -> list[int]:
     """The distinct months of a column of epoch seconds: a few numbers for each year of data."""
     return [r[0] for r in times.select(month_of(times.columns[0])).distinct().collect()]
 
@@ -287,7 +290,7 @@ def load_increment(wh: Warehouse, counts_batch: DataFrame, lines_batch: DataFram
     d_weather = merge_weather_descriptions(wh, lines_batch)
     merge_time_slots(wh, counts_batch)
     counts, reports = cut_lineage(_kept_counts(counts_batch)), cut_lineage(_kept_reports(lines_batch))
-    count_months, report_months = _months(counts.select("count_time")), _months(reports.select("report_time"))
+    count_months, report_months = months_of(counts.select("count_time")), months_of(reports.select("report_time"))
     _merge_rows(wh, COUNTS_TABLE, counts, count_months)
     _merge_rows(wh, REPORTS_TABLE, reports, report_months)
 
@@ -295,10 +298,10 @@ def load_increment(wh: Warehouse, counts_batch: DataFrame, lines_batch: DataFram
     changed = reports.select("report_time").unionByName(
         wh.read(REPORTS_TABLE).join(broadcast_if_small(described), "description", "left_semi").select("report_time"))
     near = changed.select(F.explode(F.array(*[F.col("report_time") + d for d in (-facts.DAY, 0, facts.DAY)])).alias("t"))
-    touched = sorted({*count_months, *_months(near)} - {0})  # counts without a time have no facts
+    touched = sorted({*count_months, *months_of(near)} - {0})  # counts without a time have no facts
     if touched:
         stored = wh.read_months(COUNTS_TABLE, touched)
-        around = _months(stored.select(F.explode(F.array(*[
+        around = months_of(stored.select(F.explode(F.array(*[
             F.col("count_time") + d for d in (-facts.DAY, 0, facts.DAY)])).alias("t")))
         rides = facts.rides_facts_from_reports(
             stored, wh.read_months(REPORTS_TABLE, around).withColumnRenamed("report_time", "timestamp"),
@@ -315,7 +318,7 @@ def replace_year(wh: Warehouse, year: int, counts: DataFrame, lines: DataFrame)
     warehouse get new ids; all other facts and ids stay.  Repeating a delivery changes nothing.
     """
     months = [year * 100 + m for m in range(1, 13)]
-    times = _months(facts.timed_counts(counts).select("count_time"))
+    times = months_of(facts.timed_counts(counts).select("count_time"))
     if not set(times) <= set(months):
         raise ValueError(f"the delivery holds counts outside {year}")
     merge_road_keys(wh, counts)

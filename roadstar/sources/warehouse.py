@@ -190,6 +190,8 @@ class Warehouse:
         if not self.exists(table):
             self.create_table(table, schema)
         self._by_name(table, df).write.insertInto(self.qualified(table), overwrite=False)
+        # A streaming batch writes in a session of its own.
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     def replace(self, table: str, df: DataFrame, schema: T.StructType | None = None) -> str:
         """Write ``df`` as the new content of ``table`` and swap it in atomically.

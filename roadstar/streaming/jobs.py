@@ -19,13 +19,12 @@ from pyspark.sql import types as T
 from roadstar import schemas
 from roadstar.functions import counts as cf
 from roadstar.functions import weather as wf
-from roadstar.operators.temporal import band_join, nearest_event
 from roadstar.plans import facts, ingest
 from roadstar.plans.sql_parts import VEHICLES
 from roadstar.session import prepare, scratch_path
+from roadstar.streaming.matching import Matching
 from roadstar.streaming.sinks import BatchFolders
 
-DAY = cf.SECONDS_PER_DAY
 AUTH = schemas.COUNT_AUTHORITY
 
 OBSERVATION = T.StructType([
@@ -103,7 +102,7 @@ def run_weather_counts_hourly(spark: SparkSession, location: str, run: StreamRun
         "authority_code", F.col("window.start").alias("window_start"), "n_reports")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folders.write("hourly", batch, batch_id)
+        folders.upsert(spark, "hourly", batch, batch_id, ["authority_code", "window_start"])
 
     _run(counts, run, handle, mode="update")
     schema = T.StructType([T.StructField("authority_code", T.StringType()),
@@ -140,7 +139,7 @@ def run_running_totals(spark: SparkSession, location: str, run: StreamRun,
                                     F.sum(cf.vehicles()).alias("vehicles"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folders.write("totals", batch, batch_id)
+        folders.upsert(spark, "totals", batch, batch_id, [AUTH])
 
     _run(totals, run, handle, mode="update")
     schema = T.StructType([T.StructField(AUTH, T.StringType()), T.StructField("n_rows", T.LongType()),
@@ -150,91 +149,20 @@ def run_running_totals(spark: SparkSession, location: str, run: StreamRun,
 
 # -- counts enriched with the nearest report -------------------------------------------------
 
-_ENRICH_COUNT = T.StructType([
-    T.StructField("count_point_id", T.LongType()), T.StructField("direction_of_travel", T.StringType()),
-    T.StructField("count_date", T.StringType()), T.StructField("hour", T.IntegerType()),
-    T.StructField(AUTH, T.StringType()), T.StructField("count_time", T.LongType()),
-])
-_ENRICH_REPORT = T.StructType([
-    T.StructField("ons", T.StringType()), T.StructField("report_time", T.LongType()),
-    T.StructField("description", T.StringType()),
-])
-_NEAREST = T.StructType([
-    T.StructField(AUTH, T.StringType()), T.StructField("count_time", T.LongType()),
-    T.StructField("report_time", T.LongType()), T.StructField("description", T.StringType()),
-    T.StructField("distance", T.LongType()),
-])
-
-
 def run_enrich_counts(spark: SparkSession, location: str, run: StreamRun,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Count rows with the nearest same-authority report under a day away, as both arrive.
 
-    Both streams feed one micro-batch handler.  Each batch stores its rows
-    sorted by day, so Parquet min/max statistics let later reads skip files and
-    row groups of other days; it then recomputes the nearest report only for the
-    (authority, count time) keys it can change: keys of new count rows, and
-    stored keys within a day of a new report of the same authority (a band
-    join, split by day).  Only the days a batch touches, and their neighbours,
-    are read back, so a batch costs what its own time span holds, not the
-    whole history.  Results go to an upsert log keyed by (authority, count
-    time): a key first emitted without weather is replaced when a closer report
-    arrives.
+    See :mod:`roadstar.streaming.matching`: a row first found without weather gets it when
+    a report arrives, and a closer report replaces a farther one.
     """
-    folders = BatchFolders(run.output)
     counts = table_stream(spark, location, "traffic_counts", schemas.COUNTS_SCHEMA, max_files_per_trigger)
     lines = table_stream(spark, location, "weather_log", schemas.WEATHER_LOG_SCHEMA, max_files_per_trigger)
-    c = counts.select(F.lit("count").alias("kind"), F.struct(
-        "count_point_id", "direction_of_travel", "count_date", "hour", AUTH,
-        cf.count_time().alias("count_time")).alias("c"), F.lit(None).cast(_ENRICH_REPORT).alias("r"))
-    r = facts.parsed_reports(lines).where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull()).select(
-        F.lit("report").alias("kind"), F.lit(None).cast(_ENRICH_COUNT).alias("c"),
-        F.struct("ons", F.col("timestamp").alias("report_time"), "description").alias("r"))
-    both = c.unionByName(r)
-    stored_count = T.StructType(_ENRICH_COUNT.fields + [T.StructField("day", T.LongType())])
-    stored_report = T.StructType(_ENRICH_REPORT.fields + [T.StructField("day", T.LongType())])
-
-    def day_of(col: str) -> F.Column:
-        return F.floor(F.col(col) / DAY).cast("bigint").alias("day")
-
-    def around(days: set[int]) -> list[int]:
-        return sorted({d + k for d in days for k in (-1, 0, 1)})
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new_counts = batch.where(F.col("kind") == "count").select("c.*")
-        new_reports = batch.where(F.col("kind") == "report").select("r.*")
-        folders.write("counts", new_counts.withColumn("day", day_of("count_time"))
-                      .sortWithinPartitions("day"), batch_id)
-        folders.write("reports", new_reports.withColumn("day", day_of("report_time"))
-                      .sortWithinPartitions("day"), batch_id)
-        stored_counts = folders.read(spark, "counts", stored_count)
-        stored_reports = folders.read(spark, "reports", stored_report)
-        mine = F.col("batch_id") == batch_id
-        # The days this batch touches: a small set of day numbers, not rows.
-        count_days = {r["day"] for r in stored_counts.where(mine & F.col("day").isNotNull())
-                      .select("day").distinct().collect()}
-        report_days = {r["day"] for r in stored_reports.where(mine).select("day").distinct().collect()}
-        if not count_days and not report_days:
-            return
-        near_reports = around(report_days)
-        known_keys = stored_counts.where(F.col("day").isin(near_reports)).select(AUTH, "count_time").distinct()
-        touched = band_join(known_keys, stored_reports.where(mine).select("ons", "report_time"),
-                            AUTH, "ons", "count_time", "report_time", DAY).select(AUTH, "count_time")
-        keys = (
-            stored_counts.where(mine & F.col("count_time").isNotNull()).select(AUTH, "count_time")
-            .unionByName(touched).distinct()
-        )
-        candidates = stored_reports.where(F.col("day").isin(around(count_days | set(near_reports))))
-        reduced = candidates.groupBy("ons", "report_time").agg(
-            F.min(F.struct("description")).alias("_m")).select("ons", "report_time", "_m.description")
-        nearest = nearest_event(keys.withColumnRenamed(AUTH, "ons"), reduced, "ons", "count_time",
-                                "report_time", DAY, ["description"]).withColumnRenamed("ons", AUTH)
-        folders.write("nearest", nearest, batch_id)
-
-    _run(both, run, handle)
-    stored = folders.read(spark, "counts", stored_count).drop("batch_id", "day")
-    latest = folders.latest(spark, "nearest", _NEAREST, [AUTH, "count_time"])
-    return stored.join(latest, [AUTH, "count_time"], "left").select(
+    reports = facts.timed_reports(lines).withColumnRenamed("timestamp", "report_time")
+    matching = Matching(spark, run.output, run.checkpoint)
+    matching.keep_counts(counts.select("count_point_id", "direction_of_travel", "count_date", "hour", AUTH))
+    matching.follow(reports)
+    return matching.counts().join(matching.nearest(), [AUTH, "count_time"], "left").select(
         "count_point_id", "direction_of_travel", "count_date", "hour", AUTH, "count_time",
         "report_time", "description", "distance")
 

@@ -3,18 +3,21 @@
 import os
 import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, ingest
-from roadstar.streaming import jobs
+from roadstar.sources.warehouse import Warehouse
+from roadstar.streaming import jobs, sinks, warehouse_load
 from tests.compare import assert_matches_sql, rows
 
 
-def split_table(src, dst_dir, table, parts, reverse=False):
+def split_table(src, dst_dir, table, parts, reverse=False, keep=None):
     """Write ``table`` as ``parts`` files, optionally in reverse order (late rows first)."""
-    t = pq.read_table(f"{src}/{table}.parquet")
+    t = pq.read_table(f"{src}/{table}.parquet", filters=keep)
     if reverse:
         t = t.take(list(range(t.num_rows - 1, -1, -1)))
     os.makedirs(f"{dst_dir}/{table}.parquet", exist_ok=True)
@@ -95,6 +98,44 @@ def test_enriched_counts_equal_nearest_report(spark, staged):
     assert_matches_sql(result, src, facts.NEAREST_WEATHER_REPORT_SQL)
 
 
+def stored_ids(wh):
+    return {t: set(map(tuple, wh.read(t).collect())) for t in ("d_road", "d_weather")}
+
+
+def test_warehouse_follows_the_streams_over_restarts(spark, odd, monkeypatch):
+    root = tempfile.mkdtemp(prefix="roadstar-stream-")
+    src = os.path.join(root, "source")
+    late = pc.match_substring_regex(pc.field("value"), "/201[0-8]")  # lines of 2009 and 2019, and unreadable ones, stay
+    lines = split_table(odd, src, "weather_log", 4, reverse=True, keep=~late)
+    counts = split_table(odd, src, "traffic_counts", 3, keep=pc.field("year") == 2019)
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 1)
+    feed(counts, 2)
+    feed(lines, 1)
+    place = os.path.join(root, "warehouse")
+    wh = Warehouse.open(spark, place)
+
+    # The first job stops in the middle of a batch, after the months were written.
+    replace = Warehouse.replace_months
+    def stopped(self, table, df, months):
+        replace(self, table, df, months)
+        raise RuntimeError("stopped for the test")
+    with monkeypatch.context() as broken:
+        broken.setattr(Warehouse, "replace_months", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            warehouse_load.stream_into(wh, src, "all")
+    before = stored_ids(wh)
+    warehouse_load.stream_into(wh, src, "all")
+    feed(lines, 4)
+    feed(counts, 3)
+    later = Warehouse.open(spark, place)
+    warehouse_load.stream_into(later, src, "all")
+    assert_matches_sql(warehouse_load.named_rides(later), src, warehouse_load.STREAM_WAREHOUSE_LOAD_SQL)
+    after = stored_ids(later)
+    assert all(before[t] and before[t] <= after[t] for t in before)
+    assert after["d_weather"] and {d for _, d in after["d_weather"]} == {
+        r[0] for r in dims.weather_descriptions(spark.read.parquet(f"{src}/weather_log.parquet")).collect()}
+
+
 @pytest.mark.parametrize("job,sql", [
     (jobs.stream_weather_counts_hourly, jobs.STREAM_WEATHER_COUNTS_HOURLY_SQL),
     (jobs.stream_dedup_weather_lines, jobs.STREAM_DEDUP_WEATHER_LINES_SQL),
