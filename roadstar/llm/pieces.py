@@ -30,9 +30,11 @@ SPACE = "▁"
 #: Letters, other marks and line ends, with the spaces before them.  Every piece fits into
 #: one such word (checked when a vocabulary is read), so no merge crosses words.
 WORD = re.compile(f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^\\w{SPACE}\n]|[\\d_²])+|{SPACE}+|\n")
+#: Texts that are read back from their ids at once.
+SLICE_TEXTS = 500
 #: Words whose ids a task remembers, characters of text read and indexed at once, and the length from
 #: which a word is merged on its own.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 120_000
 SLICE_CHARS = 1_000_000
 INDEX_CHARS = 200_000
 LONG_WORD = 64
@@ -235,23 +237,27 @@ def decode(ids: list[int] | None, texts: list[bytes]) -> str:
     return joined[joined[:1] == b" ":].decode("utf-8", "replace")
 
 
+def _as_lists(found: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, np.int32)]).astype(np.int32))
+
+
 def with_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "piece_ids") -> DataFrame:
-    """``docs`` with the ids of every whole text as an array."""
+    """``docs`` with the ids of every whole text as an array; a column of that name gives way."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            found = encoder.encode(batch.to_pylist())
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.empty(0, np.int32)]).astype(np.int32))
+            yield _as_lists(encoder.encode(batch.to_pylist()))
 
     return docs.withColumn(ids, encode_texts(F.col(text)))
 
 
 def with_decoded(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_ids", text: str = "decoded") -> DataFrame:
-    """``encoded`` with the text that each array of ids stands for; NULL reads as empty."""
+    """``encoded`` with the text that each array of ids stands for; NULL reads as empty, and a
+    column of that name gives way."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("string")
@@ -263,6 +269,31 @@ def with_decoded(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "piece_i
     return encoded.withColumn(text, decode_ids(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Texts of ``docs`` (doc_id, text) as ids and back: doc_id, piece_ids and decoded.
+
+    Both ways share one Python worker with one vocabulary, and a batch's texts are passed
+    over in small slices, so a task holds little besides its ids and texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("struct<piece_ids: array<int>, decoded: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, texts = Encoder(shared.value), shared.value.texts()
+        for batch in batches:
+            ids, decoded = [], []
+            for start in range(0, len(batch), SLICE_TEXTS):
+                found = encoder.encode(batch.slice(start, SLICE_TEXTS).to_pylist())
+                ids.append(_as_lists(found))
+                decoded.append(pa.array([decode(x.tolist(), texts) for x in found], pa.string()))
+            if ids:
+                yield pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["piece_ids", "decoded"])
+            else:
+                yield pa.array([], pa.struct({"piece_ids": pa.list_(pa.int32()), "decoded": pa.string()}))
+
+    return docs.select("doc_id", there_and_back("text").alias("coded")).select("doc_id", "coded.*")
+
+
 def encoded_documents(spark: SparkSession, location: str, model: str | None = None) -> DataFrame:
     """Every document as piece ids, and the text read back from them.
 
@@ -270,7 +301,5 @@ def encoded_documents(spark: SparkSession, location: str, model: str | None = No
     for U+2581, which stands for a space in pieces.
     """
     prepare(spark)
-    vocabulary = read_vocabulary(model)
-    docs = spark.read.parquet(f"{location}/documents.parquet").select("doc_id", "text")
-    encoded = with_pieces(docs, vocabulary).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"))
-    return with_decoded(encoded, vocabulary)
+    docs = spark.read.parquet(f"{location}/documents.parquet")
+    return round_trip(docs, read_vocabulary(model)).select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), "decoded")

@@ -27,6 +27,9 @@ def test_encoding_equals_the_library_and_comes_back(spark, odd_docs, no_docs):
         assert row["piece_ids"] == library.encode(row["text"] or "")
         assert row["decoded"] == (row["text"] or "")
     assert pieces.with_pieces(no_docs, vocabulary).count() == 0
+    both = {r["doc_id"]: r for r in pieces.round_trip(odd_docs, vocabulary).collect()}
+    assert all((both[r["doc_id"]]["piece_ids"], both[r["doc_id"]]["decoded"]) == (r["piece_ids"], r["decoded"]) for r in coded)
+    assert len(both) == len(coded) and pieces.round_trip(no_docs, vocabulary).count() == 0
 
 
 def test_targets_stop_at_three_times_a_source(spark):
