@@ -1,10 +1,15 @@
 """Document fingerprints by consistent weighted sampling.
 
 The terms of a text are its five-word shingles, weighted by how often they occur.  For
-every sample each term draws two gamma values and a uniform one, which depend on the
-term alone, and the term with the smallest resulting value is the sample.  Two texts
-agree in a sample with a probability equal to their generalised Jaccard similarity: the
-sum of the smaller weights over the sum of the larger ones.
+every sample each term draws two gamma values r and c and a uniform one b, which depend
+on the term alone.  A weight w falls into step t = floor(log(w) / r + b) and gives the
+term the value c * exp(-r * (t - b + 1)); the term with the smallest value is the sample.
+Two texts agree in a sample with a probability equal to their generalised Jaccard
+similarity: the sum of the smaller weights over the sum of the larger ones.
+
+A gamma value is the sum of two exponential ones, and may be split so that a term of
+weight one has a single exponential value, which orders terms as the hash itself does.
+So most terms cost one multiplication a sample; only repeated ones need the formula.
 """
 
 from __future__ import annotations
@@ -25,25 +30,19 @@ SAMPLES = 128
 #: Terms whose samples are drawn at once.
 CHUNK_TERMS = 200_000
 _KNOWN_WORDS = 500_000
-_LOW = np.uint64(2 ** 32 - 1)
 
 
-def _sortable(values: np.ndarray) -> np.ndarray:
-    """Numbers of 32 bits in the order of the given floats, moved to the upper half of 64."""
-    bits = values.astype(np.float32).view(np.uint32)
-    return np.where(bits >> 31, ~bits, bits | np.uint32(2 ** 31)).astype(np.uint64) << np.uint64(32)
+def _exponential(hashes: np.ndarray, factor: int) -> np.ndarray:
+    """An exponential value for each hash, other than those of other factors."""
+    mixed = (hashes ^ hashes >> np.uint64(29)) * np.uint64(factor)
+    return -np.log(((mixed >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0 ** -52)
 
 
 class Sampler:
-    """Draws signatures.  Terms pick their random values from a shared table of 65,536 draws."""
+    """Draws signatures; all random values come from the terms' hashes."""
 
     def __init__(self, samples: int = SAMPLES, seed: int = 11):
         random = np.random.default_rng(seed)
-        self.step = random.gamma(2.0, 1.0, 2 ** 16)
-        self.log_c = np.log(random.gamma(2.0, 1.0, 2 ** 16))
-        self.shift = random.random(2 ** 16)
-        # A weight of one always falls into step 0, so its value can be looked up.
-        self.single = _sortable(self.log_c - self.step * (1 - self.shift))
         self.factors = random.integers(0, 2 ** 63, samples, np.uint64) * np.uint64(2) + np.uint64(1)
         self.hashes: dict[bytes, int] = {}
 
@@ -84,21 +83,30 @@ class Sampler:
         starts = np.cumsum([0, *map(len, terms[:-1])])
         terms, weights = np.concatenate(terms), np.concatenate(weights)
         heavy = np.flatnonzero(weights > 1)
-        log_weight = np.log(weights[heavy])
+        repeated, log_weight = terms[heavy], np.log(weights[heavy])
         out = np.empty((len(starts), len(self.factors)), np.uint16)
         for k, factor in enumerate(self.factors):
-            mixed = terms * factor
-            draw = mixed >> np.uint64(48)
-            value = self.single[draw] | mixed & _LOW
+            value = terms * factor
             if len(heavy):
-                d = draw[heavy]
-                step = np.floor(log_weight / self.step[d] + self.shift[d])
-                name = (mixed[heavy] + step.astype(np.uint64) * np.uint64(0x9E3779B1)) & _LOW
-                value[heavy] = _sortable(self.log_c[d] - self.step[d] * (step - self.shift[d] + 1)) | name
-            sample = np.minimum.reduceat(value, starts) & _LOW
-            out[:, k] = (sample ^ sample >> np.uint64(16)) & np.uint64(0xFFFF)
+                value[heavy] = self._heavy(value[heavy], log_weight)
+            sample = np.minimum.reduceat(value, starts)
+            out[:, k] = (sample ^ sample >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(48)
         return out
 
+    @staticmethod
+    def _heavy(single: np.ndarray, log_weight: np.ndarray) -> np.ndarray:
+        """Values of repeated terms, given those they have with weight one.
+
+        The exponential value of weight one is c * exp(-r * (1 - b)).
+        """
+        alone = -np.log1p(-((single >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0 ** -53)
+        c = alone + _exponential(single, 0x9E3779B97F4A7C15)
+        below, above = np.log(c / alone), _exponential(single, 0xC2B2AE3D27D4EB4F)
+        r, b = below + above, above / (below + above)
+        step = np.floor(log_weight / r + b)
+        value = -np.expm1(-c * np.exp(-r * (step - b + 1)))
+        return np.where(step == 0, single, (value * 2.0 ** 64).astype(np.uint64))
+
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Share of equal samples, row by row: an estimate of the generalised Jaccard similarity."""

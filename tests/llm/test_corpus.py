@@ -157,6 +157,20 @@ def test_fingerprints_estimate_the_weighted_jaccard_similarity(spark, odd_docs,
     assert fingerprints.fingerprint_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("singles", [30, 200_000])
+def test_weights_count_in_texts_of_any_length(singles):
+    # Ten repeated terms hold a quarter of the larger weights, whatever the length.
+    sampler = fingerprints.Sampler(samples=1500)
+    random = np.random.default_rng(8)
+    terms = np.sort(random.integers(0, 2 ** 63, singles + 10, np.uint64) * np.uint64(2))
+    heavy = random.permutation(len(terms))[:10]
+    weights = np.ones((2, len(terms)), np.int64)
+    weights[0, heavy], weights[1, heavy] = singles // 30, singles // 15
+    a, b = (sampler._draw([terms], [w]) for w in weights)
+    true = np.minimum(*weights).sum() / np.maximum(*weights).sum()
+    assert abs(fingerprints.likeness(a, b)[0] - true) < 0.04
+
+
 def test_every_close_half_shares_an_anchor():
     random = np.random.default_rng(3)
     halves = random.integers(0, 2 ** 32, 300, np.uint64)
