@@ -401,6 +401,16 @@ def load_warehouse_from_raw_files(spark: SparkSession, location: str, warehouse:
         "f_rides", "d_region_authority", "d_weather", "d_vehicle_type")])
 
 
+def table_columns(wh: Warehouse) -> DataFrame:
+    """Every column of the six tables as the warehouse holds them, with the table's rows."""
+    rows = []
+    for table in TABLE_ORDER:
+        stored = wh.read(table)
+        n = stored.count()
+        rows += [(table, i, f.name, f.dataType.simpleString(), n) for i, f in enumerate(stored.schema.fields, 1)]
+    return wh.spark.createDataFrame(rows, "table_name string, position int, column_name string, column_type string, row_count bigint")
+
+
 def dimension_joins(wh: Warehouse) -> DataFrame:
     """For each dimension, whether joining the stored facts to it loses or multiplies facts.
 
