@@ -34,7 +34,7 @@ WORD = re.compile(f"{SPACE}*[^\\W\\d_²]+|{SPACE}*(?:[^\\w{SPACE}\n]|[\\d_²])+|
 SLICE_TEXTS = 500
 #: Words whose ids a task remembers, characters of text read and indexed at once, and the length from
 #: which a word is merged on its own.
-KNOWN_WORDS = 120_000
+KNOWN_WORDS = 200_000
 SLICE_CHARS = 1_000_000
 INDEX_CHARS = 200_000
 LONG_WORD = 64
@@ -89,8 +89,8 @@ def suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
 class Encoder:
     """Encodes texts and remembers the words seen lately."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, known_words: int = KNOWN_WORDS):
+        self.vocabulary, self.known_words = vocabulary, known_words
         self.known: dict[str, bytes] = {}
         used = np.flatnonzero(vocabulary.ranks >= 0)
         self.ids = used
@@ -113,7 +113,7 @@ class Encoder:
 
     def _encode_slice(self, texts: list[str | None]) -> list[np.ndarray]:
         words = [WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.known_words:
             self.known.clear()
         batch, size = [], 0
         for word in set().union(*words).difference(self.known):
@@ -279,7 +279,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("struct<piece_ids: array<int>, decoded: string>")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, texts = Encoder(shared.value), shared.value.texts()
+        encoder, texts = Encoder(shared.value, KNOWN_WORDS * 3 // 5), shared.value.texts()
         for batch in batches:
             ids, decoded = [], []
             for start in range(0, len(batch), SLICE_TEXTS):
