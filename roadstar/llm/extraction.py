@@ -4,8 +4,8 @@ The standard library's parser streams a page's events.  Block elements cut its t
 lines, each with the number of tags in it.  Lines with much text and few tags are content;
 the ratios are smoothed over neighbouring lines, so that a short paragraph between long
 ones is not lost, and lines above a threshold form the content regions.  Lines that share
-a region's section belong to it, such as its heading; an article is one section with all
-it holds.  Elements that never hold the main text are left out from the start.  Those that
+a region's section belong to it, such as its heading, and so does all between the first
+and the last of these lines; an article is one section with all it holds.  Elements that never hold the main text are left out from the start.  Those that
 only their name marks as a side part, and forms, stay if they hold the article or, on a page
 without one, most of the text, as wrappers do.
 """
@@ -13,6 +13,7 @@ without one, most of the text, as wrappers do.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,7 +31,9 @@ HIDDEN = frozenset("head title script style noscript template svg iframe object
 #: What a head may hold; anything else ends it, as its end tag can be omitted.
 HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 SIDE = frozenset("aside dialog footer menu nav".split())
-#: Words in a class, id or role that mark what is not the main text.
+#: Elements whose end tag is often omitted: the next one of their kind, or for p the next block, ends them.
+SELF_ENDING = frozenset("p li dt dd td th tr".split())
+#: Words in a class or role that mark what is not the main text; an id has to be such a word.
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|footer|menu|nav|navbar|"
     r"navigation|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe|widget)"
@@ -43,6 +46,13 @@ SIGMA = 1.0
 THRESHOLD = 0.2
 
 
+def _is_side(name: str, value: str | None) -> bool:
+    if not value or name not in ("class", "id", "role"):
+        return False
+    found = SIDE_NAMES.search(value)
+    return bool(found) and (name != "id" or found[0] == value)
+
+
 class _Lines(HTMLParser):
     """Collects lines as (text, tags in it, section, doubtful element, whether in an article).
 
@@ -55,6 +65,7 @@ class _Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.open: list[tuple[str, bool, int, int, bool]] = []  # tag, whether left out, then as in lines
+        self.held: Counter[str] = Counter()  # tags in open
         self.sections = 0
         self.doubtful = [0]
 
@@ -66,29 +77,38 @@ class _Lines(HTMLParser):
 
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+            self._leave(len(self.open) - 1)
+
+    def _leave(self, place: int) -> None:
+        """Close the open element at ``place`` and all within it."""
+        self.held.subtract(tag for tag, *_ in self.open[place:])
+        del self.open[place:]
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag not in HEAD_PARTS:
             self._end_head()
         if tag in BLOCKS:
             self._end_line()
+            if self.open and (self.open[-1][0] == "p" or self.open[-1][0] == tag and tag in SELF_ENDING):
+                self._leave(len(self.open) - 1)
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
         left_out, section, doubt, article = self.open[-1][1:] if self.open else (False, 0, 0, False)
-        if tag in SECTIONS or tag in HIDDEN or tag in SIDE or tag == "form":
+        side = tag == "form" or tag not in ("html", "body") and any(_is_side(*attribute) for attribute in attributes)
+        if side or self.held[tag] or tag in SECTIONS or tag in HIDDEN or tag in SIDE:
             left_out = left_out or tag in HIDDEN or tag in SIDE or tag == "header" and not article
-            if tag == "form" or tag != "body" and any(
-                    value and name in ("class", "id", "role") and SIDE_NAMES.search(value) for name, value in attributes):
+            if side:
                 self.doubtful.append(doubt)
                 doubt = len(self.doubtful) - 1
-            if not article:
+            if not article and (tag in SECTIONS or side):
                 self.sections += 1
                 section = self.sections
-            # Only what can change the section needs to be remembered; other elements may stay unclosed.
+            # Only what can change the section needs to be remembered, and what is within an element
+            # of the same kind; other elements may stay unclosed.
+            self.held[tag] += 1
             self.open.append((tag, left_out, section, doubt, article or tag in ("article", "main")))
 
     def handle_startendtag(self, tag: str, attributes: list) -> None:
@@ -100,10 +120,8 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self._end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        if self.held[tag]:
+            self._leave(next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag))
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -151,7 +169,8 @@ def main_text(html: str | None) -> str:
     weights = np.exp(-reach ** 2 / (2 * SIGMA ** 2))
     smooth = np.convolve(np.pad(ratios, 3), weights / weights.sum(), "valid")
     regions = {s for s, r in zip(sections, smooth) if r >= THRESHOLD * smooth.max()}
-    return "\n\n".join(t for t, s in zip(texts, sections) if s in regions)
+    places = [i for i, s in enumerate(sections) if s in regions]
+    return "\n\n".join(texts[places[0]:places[-1] + 1])
 
 
 def with_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:

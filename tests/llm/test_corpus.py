@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -82,6 +83,21 @@ def test_main_text_survives_omitted_tags_and_wrappers():
         assert extraction.main_text(page) == text
 
 
+def test_main_text_keeps_short_blocks_and_drops_side_parts_of_any_element():
+    long = "word " * 60
+    blocks = [long if i % 5 == 0 else f"Short {i}." for i in range(16)]
+    assert extraction.main_text("<body>" + "".join(f"<div>{b}</div>" for b in blocks)).split("\n\n") == [b.strip() for b in blocks]
+    page = (f"<article><p>{long}</p><section id='related-work'><p>Kept.</p></section><section id='Social_history'>Too.</section>"
+            "<ul class='menu'><li>Home<ul><li>Inner</ul><li>More</ul><p class='advert'>Buy!<p>Last.<ul class='comments'><li>Nice!</ul></article>")
+    assert extraction.main_text(page).split("\n\n") == [long.strip(), "Kept.", "Too.", "Last."]
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    started = time.process_time()
+    assert extraction.main_text("<div>a</b>" * 60_000).count("a") == 60_000
+    assert time.process_time() - started < 30
+
+
 def test_replies_are_linked_over_quotes(spark):
     # Made-up mails: 2 answers 0 although 1 came between, 3 quotes 2 and, within it, 0.
     rows = [(7, 0, "user", "Shall we meet on Monday?"), (7, 1, None, "Something else."),
