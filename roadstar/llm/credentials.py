@@ -8,6 +8,8 @@ that the random model explains much better is reported as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,36 @@ KIND_ORDER = ("assign", "access", "hex", "random")
 LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 #: Least gain of the random model over the ordinary one, in nats per character.
 LEAST_GAIN = 1.0
+#: Code points in each block of a text that is masked.
+BLOCK = 4096
 #: Strings that teach the random model.
 RANDOM_STRINGS = 1000
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_states(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states after each of ``items``, where ``step(state, item)`` gives the next state.
+
+    Appending to an array copies it.  States are therefore gathered in blocks of the root
+    of their number, so that rows with very many items stay fast.
+    """
+    def states(items: Column) -> Column:
+        side = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), side),
+                             lambda at: F.slice(items, at, side))
+        # Every block begins with the last state of the block before.
+        done = F.aggregate(blocks, F.array(F.array(first)), lambda done, block: F.concat(done, F.array(F.aggregate(
+            block, F.slice(F.element_at(done, -1), -1, 1),
+            lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item)))))))
+        return F.flatten(F.transform(done, lambda block: F.slice(block, F.lit(2), F.size(block))))
+
+    return _with(items, states)
+
+
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of (start, end, kind, token).
 
@@ -39,17 +67,42 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     rows = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("found"), counted.alias("counted"))
-    none = F.expr("named_struct('at', 0, 'spans', CAST(array() AS array<struct<start:int,end:int,kind:string,token:string>>))")
 
-    def step(acc: Column, row: Column) -> Column:
-        start = acc["at"] + F.length(row["gap"])
-        end = start + F.coalesce(F.length(row["found"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), row["found"].alias("token"))
-        keep = row["found"].isNotNull() & (F.length(row["counted"]) >= least)
-        return F.struct(end.alias("at"), F.when(keep, F.concat(acc["spans"], F.array(span)))
-                        .otherwise(acc["spans"]).alias("spans"))
+    def span(start: Column, end: Column, token: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"), F.lit(kind).alias("kind"),
+                        token.cast("string").alias("token"))
+
+    def step(last: Column, row: Column) -> Column:
+        start = last["end"] + F.length(row["gap"])
+        return span(start, start + F.coalesce(F.length(row["found"]), F.lit(0)),
+                    F.when(F.length(row["counted"]) >= least, row["found"]))
 
-    return F.when(text.rlike(pattern), F.aggregate(rows, none, step)["spans"]).otherwise(none["spans"])
+    spans = F.filter(running_states(rows, span(F.lit(0), F.lit(0), F.lit(None)), step), lambda s: s["token"].isNotNull())
+    none = F.expr("CAST(array() AS array<struct<start:int,end:int,kind:string,token:string>>)")
+    return F.when(text.rlike(pattern), spans).otherwise(none)
+
+
+def not_covered(tokens: Column, base: Column) -> Column:
+    """The spans among ``tokens`` with a character outside all spans of ``base``.
+
+    Tokens are met at their end and the others at their start, while the state keeps
+    the last stretch (low, high) that the others cover without a gap.
+    """
+    met = F.array_sort(F.concat(
+        F.transform(base, lambda b: F.struct(b["start"].alias("at"), F.lit(False).alias("judged"), b.alias("span"))),
+        F.transform(tokens, lambda s: F.struct(s["end"].alias("at"), F.lit(True).alias("judged"), s.alias("span")))))
+    first = F.expr("named_struct('low', 0, 'high', 0, "
+                   "'left', CAST(NULL AS struct<start:int,end:int,kind:string,token:string>))")
+
+    def step(last: Column, event: Column) -> Column:
+        span, judged = event["span"], event["judged"]
+        low = F.when(judged | (span["start"] <= last["high"]), last["low"]).otherwise(span["start"])
+        high = F.when(judged, last["high"]).otherwise(F.greatest(last["high"], span["end"]))
+        inside = (last["low"] <= span["start"]) & (span["end"] <= last["high"])
+        return F.struct(low.alias("low"), high.alias("high"), F.when(judged & ~inside, span).alias("left"))
+
+    left = F.filter(running_states(met, first, step), lambda state: state["left"].isNotNull())
+    return F.when(F.size(base) == 0, tokens).otherwise(F.transform(left, lambda state: state["left"]))
 
 
 def transition_gains(docs: DataFrame) -> np.ndarray:
@@ -85,9 +138,12 @@ def transition_gains(docs: DataFrame) -> np.ndarray:
 def random_gain(token: Column, gains: np.ndarray) -> Column:
     """Mean log-likelihood gain per character of ``token`` being random."""
     table = F.lit(gains)
-    steps = F.sequence(F.lit(1), F.length(token) - 1)
-    total = F.aggregate(steps, F.lit(0.0), lambda acc, i: acc + F.get(
-        table, F.ascii(F.substring(token, i, F.lit(1))) * 128 + F.ascii(F.substring(token, i + 1, F.lit(1)))))
+    # Stretches that share one character, so that only one stretch's pairs are held at a time.
+    stretches = F.regexp_extract_all(token, F.lit("(?=(.{2,4097})).{1,4096}"), F.lit(1))
+    pairs = lambda stretch: F.regexp_extract_all(stretch, F.lit("(?=(..))"), F.lit(1))
+    total = F.aggregate(stretches, F.lit(0.0), lambda total, stretch: F.aggregate(
+        pairs(stretch), total, lambda sum_, pair: sum_ + F.get(
+            table, F.ascii(pair) * 128 + F.ascii(F.substring(pair, 2, 1)))))
     return total / (F.length(token) - 1)
 
 
@@ -108,10 +164,8 @@ def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
         return (F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise((rank[0] - rank[1]).cast("int")))
 
     found = found.withColumn("base", F.array_sort(F.concat(*BASE), before))
-    # Position up to which the patterns' spans, which are in order, cover a span without a gap.
-    covered = lambda s: F.aggregate("base", s["start"], lambda at, b: F.when(
-        b["start"] <= at, F.greatest(at, b["end"])).otherwise(at))
-    added = F.filter("long", lambda s: (random_gain(s["token"], gains) >= LEAST_GAIN) & (covered(s) < s["end"]))
+    found = found.withColumn("long", F.filter("long", lambda s: random_gain(s["token"], gains) >= LEAST_GAIN))
+    added = _with(F.col("long"), lambda long: not_covered(long, F.col("base")))
     return found.withColumn("spans", F.array_sort(F.concat("base", added), before))
 
 
@@ -140,16 +194,25 @@ def masked_documents(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     but ``n_chars``, where there is one."""
     found = with_spans(docs)
     body = F.col("doc.text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def part(blocks: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, without counting from its beginning."""
+        block = F.floor(start / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, block + 1, F.floor(end / BLOCK).cast("int") - block + 1), "")
+        return F.substring(near, start - block * BLOCK + 1, end - start)
+
+    def mask_in(blocks: Column) -> Column:
+        def step(last: Column, s: Column) -> Column:
+            out = F.concat(part(blocks, last["at"], s["start"]), F.lit(mask))
+            return F.struct(F.greatest(last["at"], s["end"]).alias("at"),
+                            F.when(s["start"] >= last["at"], out).otherwise("").alias("out"))
 
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        kept = F.substring(body, acc["at"] + 1, s["start"] - acc["at"])
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                        F.when(fresh, F.concat(acc["out"], kept, F.lit(mask))).otherwise(acc["out"]).alias("out"))
+        return _with(running_states(F.col("spans"), first, step), lambda states: F.concat(
+            F.array_join(F.transform(states, lambda state: state["out"]), ""),
+            part(blocks, F.element_at(states, -1)["at"], F.length(body))))
 
-    masked = F.aggregate("spans", start, step, lambda acc: F.concat(
-        acc["out"], F.substring(body, acc["at"] + 1, F.length(body))))
+    masked = _with(F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), mask_in)
     text = F.when(F.size("spans") > 0, masked).otherwise(body)
     columns = {"text": text} | ({"n_chars": F.when(F.size("spans") > 0, F.length(text).cast("bigint"))
                                  .otherwise(F.col("doc.n_chars"))} if "n_chars" in docs.columns else {})

@@ -283,3 +283,50 @@ def test_neighbours_of_mixed_lengths():
     asked, found, _ = neighbours.search_forest(vectors, np.arange(len(vectors)), queries, -1 - np.arange(50), 10)
     nearest = [set(np.argsort(((vectors - q) ** 2).sum(1))[:10]) for q in queries]
     assert np.mean([v in nearest[-1 - q] for q, v in zip(asked, found)]) >= 0.98
+
+
+def test_fixed_patterns_equal_a_scan_with_regular_expressions(spark):
+    # Made-up credentials between and inside other words, up to hundreds in a text.
+    rng = np.random.default_rng(5)
+    parts = ["é ", "\n", "token=", "API-key ", "apikey: ", "PassWord' = ", "AKIA", "ABCDEFGH12345678", "0123456789abcdef",
+             "deadbeefdeadbeef", "/", "secret", "😀", "words "]
+    texts = ["".join(rng.choice(parts, size)) for size in (0, 1, 5, 20, 60, 200, 900, 3000) for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = credentials.with_spans(docs).select("doc.doc_id", credentials._listed(F.col("base")).alias("spans")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        expected = []
+        for rank, (kind, (pattern, group, least)) in enumerate(credentials.BASE.items()):
+            expected += [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}")
+                         for m in re.finditer(pattern, texts[row["doc_id"]], re.ASCII) if len(m[group]) >= least]
+        assert row["spans"] == ",".join(span for _, _, span in sorted(expected))
+
+
+def test_tokens_that_patterns_cover_are_not_judged_again(spark):
+    rng = np.random.default_rng(6)
+    rows = []
+    for i in range(60):
+        cuts = sorted(rng.choice(400, 2 * (i % 30), replace=False).tolist())
+        tokens = [(a, b, "random", "") for a, b in zip(cuts[::2], cuts[1::2])]
+        base = sorted((a, a + int(rng.integers(1, 40)), "hex", "") for a in rng.integers(0, 400, i % 23).tolist())
+        rows.append((tokens, base))
+    span = "array<struct<start:int,end:int,kind:string,token:string>>"
+    got = spark.createDataFrame(rows, f"tokens {span}, base {span}").withColumn(
+        "left", credentials.not_covered(F.col("tokens"), F.col("base"))).collect()
+    for row in got:
+        covered = {i for b in row["base"] for i in range(b["start"], b["end"])}
+        assert [tuple(s) for s in row["left"]] == [
+            tuple(s) for s in row["tokens"] if not covered.issuperset(range(s["start"], s["end"]))]
+
+
+def test_very_long_tokens_and_very_many_secrets_take_seconds(spark):
+    # Made-up strings of random letters and digits.
+    rng = np.random.default_rng(7)
+    letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
+    one, many = "".join(rng.choice(letters, 1_000_000)), " ".join(["0f" * 16] * 50_000)
+    words = ["ordinary internationalization responsibilities of the communication"] * 5
+    docs = spark.createDataFrame(list(enumerate([one, many, *words])), "doc_id long, text string")
+    start = time.time()
+    masked = texts_of(credentials.masked_documents(docs))
+    assert masked[1] == " ".join(["[secret]"] * 50_000) and masked[0] in (one, "[secret]") and masked[2] == words[0]
+    assert time.time() - start < 120
