@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadstar.functions import weather as wf
+from roadstar.operators.intervals import overlap_join
+from roadstar.operators.joins import broadcast_if_small
 from roadstar.plans import facts
 from roadstar.plans.sql_parts import PARSED_REPORTS, TIMED_COUNTS
 from roadstar.session import cut_lineage
@@ -108,6 +110,28 @@ def episodes(lines: DataFrame) -> DataFrame:
         F.timestamp_seconds("end").alias("end_time"), F.col("n").cast("bigint").alias("n_reports"))
 
 
+def region_agreement(lines: DataFrame, authorities: DataFrame) -> DataFrame:
+    """How long the weather episodes of two authorities of one region overlap, and agree.
+
+    One row per pair of authorities with an overlap, the smaller code first: n_overlaps
+    (pairs of episodes that share a moment), shared_seconds (total length of what they share)
+    and same_seconds (the part where both name the same weather).
+    """
+    regions = authorities.where(F.col("region_ons_code").isNotNull()).select(
+        F.col("local_authority_ons_code").alias("authority_code"), "region_ons_code").distinct()
+    runs = cut_lineage(episodes(lines).join(broadcast_if_small(regions), "authority_code").select(
+        "region_ons_code", "authority_code", "description",
+        F.unix_timestamp("start_time").alias("start"), F.unix_timestamp("end_time").alias("end")))
+    pairs = overlap_join(runs, runs, "region_ons_code", "start", "end").where(
+        F.col("left.authority_code") < F.col("right.authority_code"))
+    shared = F.least("left.end", "right.end") - F.greatest("left.start", "right.start")
+    same = F.col("left.description") == F.col("right.description")
+    return pairs.groupBy("region_ons_code", F.col("left.authority_code").alias("authority_a"),
+                         F.col("right.authority_code").alias("authority_b")).agg(
+        F.count(F.lit(1)).alias("n_overlaps"), F.sum(shared).alias("shared_seconds"),
+        F.sum(F.when(same, shared).otherwise(0)).alias("same_seconds"))
+
+
 def reports_per_month(lines: DataFrame) -> DataFrame:
     t = timed_lines(lines).withColumn("month", F.trunc(F.to_date("report_time"), "month"))
     return t.groupBy("authority_code", "month").agg(
@@ -145,6 +169,10 @@ def weather_episodes(spark: SparkSession, location: str) -> DataFrame:
     return episodes(inputs.weather_lines(spark, location))
 
 
+def weather_agreement_between_authorities(spark: SparkSession, location: str) -> DataFrame:
+    return region_agreement(inputs.weather_lines(spark, location), inputs.authorities(spark, location))
+
+
 def weather_reports_per_authority_month(spark: SparkSession, location: str) -> DataFrame:
     return reports_per_month(inputs.weather_lines(spark, location))
 
@@ -196,6 +224,19 @@ SELECT authority_code, description, min(report_time) AS start_time, max(report_t
 FROM i GROUP BY authority_code, description, isl
 """
 
+WEATHER_AGREEMENT_SQL = "WITH e AS (" + WEATHER_EPISODES_SQL + """),
+r AS (SELECT DISTINCT region_ons_code, e.* FROM e JOIN authorities ON local_authority_ons_code = authority_code
+      WHERE region_ons_code IS NOT NULL),
+p AS (SELECT a.region_ons_code, a.authority_code AS authority_a, b.authority_code AS authority_b,
+             a.description = b.description AS same,
+             epoch(least(a.end_time, b.end_time) - greatest(a.start_time, b.start_time))::BIGINT AS shared
+      FROM r a JOIN r b ON a.region_ons_code = b.region_ons_code AND a.authority_code < b.authority_code
+       AND a.start_time <= b.end_time AND b.start_time <= a.end_time)
+SELECT region_ons_code, authority_a, authority_b, count(*)::BIGINT AS n_overlaps,
+       sum(shared)::BIGINT AS shared_seconds, sum(CASE WHEN same THEN shared ELSE 0 END)::BIGINT AS same_seconds
+FROM p GROUP BY ALL
+"""
+
 WEATHER_REPORTS_PER_MONTH_SQL = "WITH " + _TIMED_LINES + """
 SELECT authority_code, CAST(date_trunc('month', report_time) AS DATE) AS month,
        count(*)::BIGINT AS n_lines, count(DISTINCT value)::BIGINT AS n_distinct

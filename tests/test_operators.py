@@ -87,3 +87,24 @@ def test_extend_ids_keeps_existing_and_is_idempotent(spark):
     assert new == {None: 3, "a": 4, "e": 5}
     merged = existing.unionByName(spark.createDataFrame([(v, k) for k, v in new.items()], "id bigint, k string"))
     assert extend_ids(merged, batch, ["k"], "id").count() == 0
+
+
+def test_overlap_join_equals_all_pairs(spark):
+    import random
+    from roadstar.operators.intervals import overlap_join
+    rng = random.Random(11)
+
+    def made_up(n):
+        rows = []
+        for i in range(n):
+            start = rng.randrange(-5000, 5000)
+            rows.append((i, rng.choice("xxy"), start, start + rng.choice([0, 0, 1, 30, 1023, 1024, 9000, -5])))
+        return rows + [(n, None, 0, 9), (n + 1, "x", None, 9), (n + 2, "x", 0, None)]
+
+    a, b = made_up(150), made_up(120)
+    schema = "id int, k string, s long, e long"
+    got = overlap_join(spark.createDataFrame(a, schema), spark.createDataFrame(b, schema), "k", "s", "e")
+    whole = lambda rows: [r for r in rows if None not in r and r[2] <= r[3]]
+    expected = sorted((l[0], r[0]) for l in whole(a) for r in whole(b) if l[1] == r[1] and l[2] <= r[3] and r[2] <= l[3])
+    assert sorted((r["left"]["id"], r["right"]["id"]) for r in got.collect()) == expected
+    assert overlap_join(spark.createDataFrame([], schema), spark.createDataFrame(b, schema), "k", "s", "e").count() == 0

@@ -16,6 +16,7 @@ CASES = [
     (wr.weather_episodes, wr.WEATHER_EPISODES_SQL),
     (wr.weather_reports_per_authority_month, wr.WEATHER_REPORTS_PER_MONTH_SQL),
     (wr.weather_description_frequency, wr.WEATHER_DESCRIPTION_FREQUENCY_SQL),
+    (wr.weather_agreement_between_authorities, wr.WEATHER_AGREEMENT_SQL),
     (wr.weather_effect_on_car_counts, wr.WEATHER_EFFECT_SQL),
 ]
 
