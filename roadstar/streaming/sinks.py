@@ -53,10 +53,11 @@ class BatchFolders:
             self.write(f"{name}_merged", self.latest(spark, name, df.schema, key, before=batch_id), batch_id)
 
     def latest(self, spark: SparkSession, name: str, schema: T.StructType, key: list[str],
-               before: int | None = None) -> DataFrame:
+               before: int | None = None, whole: bool = True) -> DataFrame:
         """Per key, the row written by the latest batch.
 
-        Starts from the last merge, or the last one ``before`` a batch.
+        Starts from the last merge, or the last one ``before`` a batch.  If not ``whole``, the
+        rows of that batch are left out too, so that it sees the same when it runs again.
         """
         merges = [n for n in self._complete(spark, f"{name}_merged") if before is None or n < before]
         start = merges[-1] if merges else -1
@@ -64,6 +65,8 @@ class BatchFolders:
         if merges:
             parts.append(self.read(spark, f"{name}_merged", schema, start - 1).where(F.col("batch_id") == start))
         rows = reduce(DataFrame.unionByName, parts)
+        if not whole:
+            rows = rows.where(F.col("batch_id") < before)
         values = [f.name for f in schema.fields if f.name not in key]
         newest = rows.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
         return newest.select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])

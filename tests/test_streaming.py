@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, ingest
 from roadstar.sources.warehouse import Warehouse
-from roadstar.streaming import jobs, sinks, warehouse_load
+from roadstar.streaming import jobs, silence, sinks, warehouse_load
 from tests.compare import assert_matches_sql, rows
 
 
@@ -98,6 +99,32 @@ def test_enriched_counts_equal_nearest_report(spark, staged):
     assert_matches_sql(result, src, facts.NEAREST_WEATHER_REPORT_SQL)
 
 
+def test_silences_are_raised_corrected_and_listed_once(spark, staged, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    _, _, lines, _ = staged
+    result, src = two_phase(spark, staged, silence.run_silence_alarms, [(lines, 2)])
+    assert assert_matches_sql(result, src, silence.SILENT_AUTHORITIES_SQL)
+
+
+def test_alarm_during_a_silence_and_its_withdrawal(spark):
+    root = tempfile.mkdtemp(prefix="roadstar-stream-")
+    os.makedirs(f"{root}/weather_log.parquet")
+    run = jobs.StreamRun(os.path.join(root, "out"), os.path.join(root, "ck"))
+
+    def alarms_after(number, *reports):
+        # Made-up weather lines.
+        text = [f"Report for the district {code} dated {day} time 0:00 reads: Fine" for code, day in reports]
+        pq.write_table(pa.table({"value": text}), f"{root}/weather_log.parquet/part-{number}.parquet")
+        found = silence.run_silence_alarms(spark, root, run).collect()
+        return {(r[0], *(t and f"{t:%d/%m}" for t in r[1:])) for r in found}
+
+    assert alarms_after(1, ("A", "1/1/2015"), ("B", "31/1/2015")) == set()
+    assert alarms_after(2, ("B", "1/2/2015")) == {("A", "01/01", None)}
+    assert alarms_after(3, ("A", "5/2/2015")) == {("A", "01/01", "05/02")}
+    assert alarms_after(4, ("A", "3/1/2015")) == {("A", "03/01", "05/02")}
+    assert alarms_after(5, ("A", "20/1/2015"), ("A", "20/1/2015")) == set()
+
+
 def stored_ids(wh):
     return {t: set(map(tuple, wh.read(t).collect())) for t in ("d_road", "d_weather")}
 
