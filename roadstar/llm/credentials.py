@@ -113,18 +113,20 @@ def transition_gains(docs: DataFrame) -> np.ndarray:
     judged by how common their second character is; characters that both lack gain nothing.
     Only the pair counts, at most 128 x 128 for each model, leave the cluster.
     """
-    ordinary = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("t"))
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("t"))
+    # Texts repeat their words, so each distinct one is judged and taken apart once.
+    ordinary = words.groupBy("t").agg(F.count(F.lit(1)).alias("n"))
     for pattern, _, _ in BASE.values():
         ordinary = ordinary.where(~F.col("t").rlike(pattern))
     # Words with a letter between digits; possessive, so that very long words take one pass.
     ordinary = ordinary.where(~F.col("t").rlike(r"[0-9a-f]{16,}|^[^0-9]*+[0-9][^a-z]*+[a-z][^0-9]*+[0-9]"))
     random = docs.sparkSession.range(RANDOM_STRINGS).select(
-        F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("=")).alias("t"))
+        F.rtrim(F.base64(F.unhex(F.sha2(F.col("id").cast("string"), 256))), F.lit("=")).alias("t"), F.lit(1).cast("bigint").alias("n"))
     both = ordinary.withColumn("random", F.lit(0)).unionByName(random.withColumn("random", F.lit(1)))
-    pairs = both.select("random", F.explode(F.regexp_extract_all("t", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
+    pairs = both.select("random", "n", F.explode(F.regexp_extract_all("t", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
     counts = np.zeros((2, 128, 128))
-    for row in pairs.groupBy("random", "pair").count().collect():
-        counts[row["random"], ord(row["pair"][0]), ord(row["pair"][1])] = row["count"]
+    for row in pairs.groupBy("random", "pair").agg(F.sum("n").alias("n")).collect():
+        counts[row["random"], ord(row["pair"][0]), ord(row["pair"][1])] = row["n"]
 
     def shares(counts: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
         total = counts.sum(-1, keepdims=True)
