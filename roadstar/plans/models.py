@@ -92,16 +92,17 @@ def _nearest_centre(centres: list[list[float]]) -> F.Column:
 def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means of daily profiles, refined until centres are the means of their members.
 
-    Spark ML's k-means (k-means|| seeding) gives the start; Lloyd rounds then run
+    Spark ML's k-means (k-means|| seeding) runs until its centres rest; Lloyd rounds then run
     to a fixed point where every point is nearest to its own centre and each
     centre is the mean of its members.  Only the k centres reach the driver.
     """
     profiles = cut_lineage(daily_profiles(counts))
     dims = [f"h{h}" for h in PROFILE_HOURS]
     vectors = VectorAssembler(inputCols=dims, outputCol="features").transform(profiles)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(vectors)
+    model = KMeans(k=k, seed=seed, maxIter=1000, tol=0.0, featuresCol="features").fit(vectors)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = cut_lineage(profiles.withColumn("cluster", _nearest_centre(centres)))
+    # The cluster follows from the profile and the centres, so no round needs to store it.
+    assigned = profiles.withColumn("cluster", _nearest_centre(centres))
     tried = set()
     while tuple(map(tuple, centres)) not in tried:  # centres that come back cannot improve any more
         tried.add(tuple(map(tuple, centres)))
@@ -113,11 +114,8 @@ def cluster_profiles(counts: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
                 far = _farthest_point(assigned, centres, dims, taken=list(means.values()))
                 means[i] = far if far is not None else centres[i]
         centres = [means[i] for i in range(len(centres))]
-        nxt = cut_lineage(profiles.withColumn("cluster", _nearest_centre(centres)))
-        moved = nxt.join(assigned.withColumnRenamed("cluster", "_old"), "count_point_id").where(
-            F.col("cluster") != F.col("_old")).count()
-        assigned = nxt
-        if moved == 0:
+        before, assigned = assigned, profiles.withColumn("cluster", _nearest_centre(centres))
+        if before.where(F.col("cluster") != _nearest_centre(centres)).isEmpty():
             break
     return assigned.select("count_point_id", F.col("cluster").cast("int"))
 

@@ -64,3 +64,15 @@ def test_clusters_use_all_four_on_made_up_profiles(spark):
     got = {r["count_point_id"]: r["cluster"] for r in models.cluster_profiles(df).collect()}
     assert set(got.values()) == {0, 1, 2, 3}
     assert got[1] == got[2] and got[3] == got[4]
+
+
+def test_clustering_rounds_store_and_join_nothing(spark, small, monkeypatch):
+    """Only the profiles are stored; a round sends its centres to the driver and no points."""
+    stored = []
+    def cut(df):
+        stored.append(df)
+        return df.checkpoint(eager=True)
+    monkeypatch.setattr(models, "cut_lineage", cut)
+    clusters = models.cluster_count_points_by_profile(spark, small)
+    assert len(stored) == 1
+    assert "Join" not in clusters._jdf.queryExecution().optimizedPlan().toString()
