@@ -38,6 +38,7 @@ from roadstar.plans.sql_parts import (
 )
 from roadstar.session import cut_lineage
 from roadstar.sources import inputs
+from roadstar.sources.warehouse import MONTH, month_of
 
 DAY = cf.SECONDS_PER_DAY
 AUTH = schemas.COUNT_AUTHORITY
@@ -216,6 +217,22 @@ def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFra
     )
 
 
+def _one_per_class(rows: DataFrame, written: bool) -> DataFrame:
+    """Eleven facts for each of ``rows``, which have all ids of a fact but the vehicle type's.
+
+    Rows of a month come together for a table split by month.  They do so before they are
+    unpivoted: a count row moves once, and not once for every vehicle class.  With ``written``
+    the rows are also written out here, for facts that are read more than once.
+    """
+    rows = rows.select("direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id", *schemas.VEHICLE_COLUMNS,
+                       month_of("D_time_id").alias(MONTH)).hint("rebalance", MONTH)
+    long = unpivot_with_ids(
+        cut_lineage(rows) if written else rows, ["direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id"],
+        schemas.VEHICLE_TYPES, "D_vehicle_type_id", "vehicle_count",
+    )
+    return long.select(*[f.name for f in schemas.F_RIDES.fields])
+
+
 def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
                 d_weather: DataFrame) -> DataFrame:
     """Facts from count rows and raw weather lines; see :func:`rides_facts_from_reports`."""
@@ -223,7 +240,7 @@ def rides_facts(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
 
 
 def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: DataFrame,
-                             d_weather: DataFrame) -> DataFrame:
+                             d_weather: DataFrame, written: bool = False) -> DataFrame:
     """Facts as the established load computes them (see :func:`kept_count_rows`).
 
     Road and weather ids are looked up for the kept rows only, then each row
@@ -235,11 +252,7 @@ def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: Data
         .join(broadcast_if_small(d_weather), "description", "inner")
         .withColumnRenamed("count_time", "D_time_id")
     )
-    long = unpivot_with_ids(
-        kept, ["direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id"],
-        schemas.VEHICLE_TYPES, "D_vehicle_type_id", "vehicle_count",
-    )
-    return long.select(*[f.name for f in schemas.F_RIDES.fields])
+    return _one_per_class(kept, written)
 
 
 def fact_row_loss(counts: DataFrame, lines: DataFrame, descriptions: DataFrame) -> DataFrame:
@@ -273,7 +286,7 @@ def fact_row_loss(counts: DataFrame, lines: DataFrame, descriptions: DataFrame)
 # -- lossless facts -----------------------------------------------------------------
 
 def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
-                         d_weather: DataFrame) -> DataFrame:
+                         d_weather: DataFrame, written: bool = False) -> DataFrame:
     """Eleven fact rows for every count row, repeats included.
 
     The road id is matched NULL-safely, the time id is NULL when the date or
@@ -292,21 +305,17 @@ def rides_facts_lossless(counts: DataFrame, lines: DataFrame, d_road: DataFrame,
         t.select(F.col(AUTH).alias("ons"), "count_time"), reports,
         "ons", "count_time", "report_time", DAY, ["D_weather_id"],
     ).select(F.col("ons").alias(AUTH), "count_time", "D_weather_id")
-    return matched_rides(t, nearest, d_road)
+    return matched_rides(t, nearest, d_road, written)
 
 
-def matched_rides(timed: DataFrame, weather: DataFrame, d_road: DataFrame) -> DataFrame:
+def matched_rides(timed: DataFrame, weather: DataFrame, d_road: DataFrame, written: bool = False) -> DataFrame:
     """Eleven facts for every row of ``timed`` (with count_time), given the ``D_weather_id``
     of each (authority, count_time) that has one."""
     key = schemas.ROAD_KEY
     road = broadcast_if_small(d_road.select("D_road_id", *[F.col(k).alias(f"_r_{k}") for k in key]))
     with_road = timed.join(road, [timed[k].eqNullSafe(road[f"_r_{k}"]) for k in key], "left")
     full = with_road.join(weather, [AUTH, "count_time"], "left").withColumn("D_time_id", F.col("count_time"))
-    long = unpivot_with_ids(
-        full, ["direction_of_travel", AUTH, "D_time_id", "D_weather_id", "D_road_id"],
-        schemas.VEHICLE_TYPES, "D_vehicle_type_id", "vehicle_count",
-    )
-    return long.select(*[f.name for f in schemas.F_RIDES.fields])
+    return _one_per_class(full, written)
 
 
 # -- reporting over the facts ---------------------------------------------------------

@@ -32,9 +32,12 @@ def checksums(rows: DataFrame) -> DataFrame:
 
 
 def store_version(facts: DataFrame, folder: str) -> None:
-    """Write ``facts`` and their checksums as a version; ``folder`` must not hold one yet."""
+    """Write ``facts`` and their checksums as a version; ``folder`` must not hold one yet.
+
+    Facts come from their builders with each month together.
+    """
     rows = facts.select(*FACT, month_of(SPLIT_BY_MONTH["f_rides"]).alias(MONTH))
-    rows.hint("rebalance", MONTH).write.partitionBy(MONTH).orc(f"{folder}/rows")
+    rows.write.partitionBy(MONTH).orc(f"{folder}/rows")
     # The checksums come last: a version without them is incomplete and cannot be compared.
     checksums(_rows(facts.sparkSession, folder)).write.orc(f"{folder}/checksums")
 

@@ -237,3 +237,16 @@ def test_join_check_sees_lost_and_repeated_keys(spark, small):
     assert got["d_weather"]["repeated_keys"] == 1
     assert got["d_weather"]["multiplied_facts"] == facts_of("D_weather_id", repeated[0]["D_weather_id"])
     assert got["d_time"]["unmatched_facts"] == got["d_vehicle_type"]["multiplied_facts"] == 0
+
+
+@pytest.mark.parametrize("mode", ["compatible", "lossless"])
+def test_count_rows_are_brought_together_before_they_become_facts(spark, small, mode):
+    """Each count row moves once for the split by month, not once for every vehicle class."""
+    counts, lines = spark.read.parquet(f"{small}/traffic_counts.parquet"), spark.read.parquet(f"{small}/weather_log.parquet")
+    build = facts.rides_facts if mode == "compatible" else facts.rides_facts_lossless
+    wh = fresh_warehouse(spark)
+    wh.create_table("f_rides")
+    written = wh._by_name("f_rides", build(counts, lines, dims.road_dim(counts), dims.weather_dim(lines)))
+    plan = written._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 1
+    assert plan.index("Generate") < plan.index("RebalancePartitions")
