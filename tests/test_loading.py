@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.classic.dataframe import DataFrame
 
 from roadstar import schemas
 from roadstar.plans import dimensions as dims
@@ -250,3 +251,22 @@ def test_count_rows_are_brought_together_before_they_become_facts(spark, small,
     plan = written._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RebalancePartitions") == 1
     assert plan.index("Generate") < plan.index("RebalancePartitions")
+
+
+@pytest.fixture
+def stored_columns(monkeypatch):
+    """The columns of everything that is written out between two steps of a job."""
+    stored, checkpoint = [], DataFrame.checkpoint
+    def noted(self, *args, **kwargs):
+        stored.append(self.columns)
+        return checkpoint(self, *args, **kwargs)
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    return stored
+
+
+def test_increment_stores_count_rows_between_steps_and_not_their_facts(spark, small, stored_columns):
+    wh = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, wh).run(growing=True)
+    stored_columns.clear()
+    loading.load_increment(wh, inputs.counts(spark, small).where("year = 2015"), inputs.weather_lines(spark, small).limit(5))
+    assert stored_columns and not any("D_vehicle_type_id" in c for c in stored_columns)
