@@ -322,8 +322,8 @@ def replace_year(wh: Warehouse, year: int, counts: DataFrame, lines: DataFrame)
     if not set(times) <= set(months):
         raise ValueError(f"the delivery holds counts outside {year}")
     merge_road_keys(wh, counts)
-    rides = facts.rides_facts_lossless(counts, lines, wh.read("d_road"), wh.read("d_weather"))
-    wh.replace_months("f_rides", cut_lineage(rides), months)
+    rides = facts.rides_facts_lossless(counts, lines, wh.read("d_road"), wh.read("d_weather"), written=True)
+    wh.replace_months("f_rides", rides, months)
     return wh.read("f_rides")
 
 

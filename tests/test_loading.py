@@ -270,3 +270,12 @@ def test_increment_stores_count_rows_between_steps_and_not_their_facts(spark, sm
     stored_columns.clear()
     loading.load_increment(wh, inputs.counts(spark, small).where("year = 2015"), inputs.weather_lines(spark, small).limit(5))
     assert stored_columns and not any("D_vehicle_type_id" in c for c in stored_columns)
+
+
+def test_replaced_year_stores_count_rows_between_steps_and_not_their_facts(spark, small, stored_columns):
+    wh = fresh_warehouse(spark)
+    loading.StarLoad(spark, small, wh, mode="lossless").publish("f_rides")
+    stored_columns.clear()
+    delivery = inputs.counts(spark, small).where("count_date LIKE '2015%' AND hour < 24")
+    loading.replace_year(wh, 2015, delivery, inputs.weather_lines(spark, small))
+    assert stored_columns and not any("D_vehicle_type_id" in c for c in stored_columns)
