@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadstar.operators.joins import BROADCAST_MAX_ROWS
 from roadstar.session import cut_lineage, prepare
 
 #: Characters by which turns of the same number and role are ordered, before their hash decides.
@@ -167,13 +168,20 @@ def _ranked(arcs: DataFrame) -> DataFrame:
     named = lambda df, prefix: df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
     onward = arcs.where("NOT over").select(*[F.col(n).alias(c) for n, c in zip(_NEXT, _ARC)]).distinct()
     heads = cut_lineage(arcs.join(onward, _ARC, "left_semi"))
+    # The list keeps its length, so one look tells for all rounds whether every task can hold it.
+    small = heads.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    follows = [~F.col("over"), *[F.col(n) == F.col("f_" + c) for n, c in zip(_NEXT, _ARC)]]
+
+    def far(columns: list[str]) -> DataFrame:
+        ahead = named(heads.select(*columns), "f_")
+        return F.broadcast(ahead) if small else ahead
+
     while not heads.where("NOT over").isEmpty():
-        far = named(heads, "f_")
-        met = heads.where("NOT over").join(far, [F.col(n) == F.col("f_" + c) for n, c in zip(_NEXT, _ARC)])
-        heads = cut_lineage(heads.where("over").unionByName(met.select(
-            *_ARC, *[F.col("f_" + c).alias(c) for c in [*_NEXT, "over"]], *[(F.col(c) + F.col("f_" + c)).alias(c) for c in _SUMS])))
-    far = named(heads.select(*_ARC, *_SUMS), "f_")
-    met = arcs.join(far, [~F.col("over"), *[F.col(n) == F.col("f_" + c) for n, c in zip(_NEXT, _ARC)]], "left")
+        hopped = F.col("f_conv_id").isNotNull()
+        heads = cut_lineage(heads.join(far(heads.columns), follows, "left").select(
+            *_ARC, *[F.when(hopped, F.col("f_" + c)).otherwise(F.col(c)).alias(c) for c in [*_NEXT, "over"]],
+            *[(F.col(c) + F.coalesce("f_" + c, F.lit(0))).alias(c) for c in _SUMS]))
+    met = arcs.join(far([*_ARC, *_SUMS]), follows, "left")
     return met.select(*_ARC, *[(F.col(c) + F.coalesce("f_" + c, F.lit(0))).alias(c) for c in _SUMS])
 
 

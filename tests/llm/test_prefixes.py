@@ -68,3 +68,19 @@ def test_random_tree(spark, batch):
 
 def test_no_conversations(spark):
     assert tree_of(spark, []) == {}
+
+
+def test_rounds_of_ranking_keep_their_partitions(spark, monkeypatch):
+    """A made-up tour of twenty arcs, each in a block of its own."""
+    sizes = []
+    def cut(df):
+        stored = df.checkpoint(eager=True)
+        sizes.append(stored.rdd.getNumPartitions())
+        return stored
+    monkeypatch.setattr(prefixes, "cut_lineage", cut)
+    arcs = spark.range(20).selectExpr(
+        "id AS conv_id", "1L AS depth", "false AS leaving", "least(id + 1, 19) AS next_conv", "1L AS next_depth",
+        "false AS next_leaving", "id = 19 AS over", "1L AS leaves", "id AS saved")
+    sums = {r["conv_id"]: (r["leaves"], r["saved"]) for r in prefixes._ranked(arcs).collect()}
+    assert sums == {i: (20 - i, sum(range(i, 20))) for i in range(20)}
+    assert len(sizes) > 2 and max(sizes) == sizes[0]
