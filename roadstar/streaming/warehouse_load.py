@@ -11,7 +11,7 @@ from roadstar.operators.joins import broadcast_if_small
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, loading
 from roadstar.plans.sql_parts import VEHICLE_TYPE_DIM
-from roadstar.session import cut_lineage, scratch_path
+from roadstar.session import scratch_path
 from roadstar.sources.warehouse import Warehouse
 from roadstar.streaming.jobs import table_stream
 from roadstar.streaming.matching import Matching
@@ -58,7 +58,7 @@ def stream_into(wh: Warehouse, location: str, name: str, max_files_per_trigger:
         d_road = loading.merge_road_keys(wh, rows)
         weather = matching.nearest(months).join(broadcast_if_small(wh.read("d_weather")), "description").select(
             AUTH, "count_time", "D_weather_id")
-        wh.replace_months("f_rides", cut_lineage(facts.matched_rides(rows, weather, d_road)), months)
+        wh.replace_months("f_rides", facts.matched_rides(rows, weather, d_road, written=True), months)
 
     matching.keep_counts(counts.select("direction_of_travel", "count_date", "hour", AUTH, *schemas.ROAD_KEY, *schemas.VEHICLE_COLUMNS))
     matching.follow(_readings(lines), load)

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, ingest
@@ -171,3 +172,13 @@ def test_warehouse_follows_the_streams_over_restarts(spark, odd, monkeypatch):
 ], ids=["hourly", "dedup", "totals", "observations"])
 def test_stream_jobs_match_reference_sql(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), odd, sql) >= 0
+
+
+def test_streamed_load_stores_count_rows_between_steps_and_not_their_facts(spark, odd, monkeypatch):
+    stored, checkpoint = [], DataFrame.checkpoint
+    def noted(self, *args, **kwargs):
+        stored.append(self.columns)
+        return checkpoint(self, *args, **kwargs)
+    monkeypatch.setattr(DataFrame, "checkpoint", noted)
+    warehouse_load.stream_warehouse_load(spark, odd)
+    assert stored and not any("D_vehicle_type_id" in c for c in stored)
