@@ -198,11 +198,15 @@ def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFra
     (count time, road) one row is kept: least distance, then earlier report,
     smaller weather id (smaller description), authority, direction and the
     eleven counts, NULL first.  The nearest report is already the best
-    candidate of its row, so the choice is a ``min`` over a struct: an
-    aggregate with a map-side partial step.
+    candidate of its row, so the choice is a ``min`` over a struct.
+
+    Both sides are dealt out by count time alone.  Where a warehouse table is written,
+    the join and the choice share this: a count row moves once for both.  The rows of
+    one time are bounded by the number of count points.
     """
     c, nearest = _fact_inputs(counts, reports, descriptions)
-    candidates = c.join(nearest, [AUTH, "count_time"], "inner")
+    candidates = c.repartition("count_time").join(
+        nearest.repartition("count_time").hint("shuffle_hash"), [AUTH, "count_time"], "inner")
     order = F.struct(
         "distance", "report_time", "description", AUTH, "direction_of_travel",
         *schemas.VEHICLE_COLUMNS,

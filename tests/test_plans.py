@@ -9,6 +9,8 @@ import pytest
 
 from roadstar.plans import dimensions as dims
 from roadstar.plans import facts, reports
+from roadstar.session import setting
+from roadstar.sources.warehouse import ALL_KEYS
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -42,3 +44,10 @@ def test_time_dimension_reads_three_columns(spark, small):
 def test_top_n_is_limited_before_the_shuffle(spark, small):
     text = plan_text(reports.busiest_roads_per_region_top10(spark, small))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_count_rows_move_once_when_facts_are_written(spark, small):
+    with setting(spark, ALL_KEYS, "false"):
+        text = plan_text(facts.StarInputs(spark, small).kept())
+    assert re.search(r"hashpartitioning\(count_time#\d+L, \d+\)", text)
+    assert not re.search(r"hashpartitioning\(count_time#\d+L, road_name", text)
