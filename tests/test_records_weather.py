@@ -2,6 +2,7 @@
 
 import pytest
 
+from roadstar.functions.counts import count_day
 from roadstar.plans import records as rec
 from roadstar.plans import weather_reports as wr
 from tests.compare import assert_matches_sql
@@ -28,6 +29,15 @@ def test_matches_reference_sql(spark, request, job, sql, where):
     assert_matches_sql(job(spark, location), location, sql, digits=6) >= 0
 
 
+def test_count_days_are_read_by_a_cast_of_whole_dates_only(spark):
+    # Made-up dates: some are valid for a cast, but not in the form yyyy-MM-dd.
+    days = {"2016-02-29 00:00:00": "2016-02-29", "2015-02-29": None, "2015-01-1 00:00": None, "2015-01-1T": None,
+            " 2015-01-31": None, "2015": None, "2015-1-31 ": None, "2015-01-1\n": None}
+    read = spark.createDataFrame([(d,) for d in days], "count_date string").select("count_date", count_day().cast("string"))
+    assert dict(map(tuple, read.collect())) == days
+    assert "to_date(" not in read._jdf.queryExecution().analyzed().toString()
+
+
 def test_unpivot_rejects_mixed_types(spark):
     from roadstar.operators.reshape import MixedValueTypes, unpivot_checked
     df = spark.createDataFrame([(1, 2, 3.5)], "id int, a int, b double")
