@@ -193,33 +193,27 @@ def impute_counts(counts: DataFrame) -> DataFrame:
     """A fill value for every NULL class count, from the same point's other rows.
 
     First choice is the mean of the column over the same point, direction and
-    hour; then over the same point and direction; rounded half up.  The means
-    are aggregated once and joined only to the rows that have a gap.
+    hour; then over the same point and direction; rounded half up.  The rows of a
+    point are brought together and sorted once for both means, so a task needs
+    memory for its rows only and can spill them.
     """
     cols = schemas.VEHICLE_COLUMNS
+    rows = counts.select(*POINT_DIR, "count_date", "hour", *cols).repartition(*POINT_DIR).sortWithinPartitions(
+        *POINT_DIR, "hour")
 
-    def means(keys, tag):
-        return counts.groupBy(*keys).agg(*[F.avg(c).alias(f"{tag}_{c}") for c in cols])
+    def means(tag, *keys):
+        return {f"{tag}_{c}": F.avg(c).over(Window.partitionBy(*keys)) for c in cols}
 
-    gaps = counts.where(F.greatest(*[F.col(c).isNull() for c in cols])).select(
-        *POINT_DIR, "count_date", "hour", F.inline(F.array(*[
-            F.struct(F.lit(c).alias("vehicle_type"), F.col(c).isNull().alias("_gap"))
+    gaps = rows.withColumns(means("p", *POINT_DIR)).withColumns(means("h", *POINT_DIR, "hour")).select(
+        *POINT_DIR, "count_date", "hour", F.inline(F.filter(F.array(*[
+            F.struct(F.lit(c).alias("vehicle_type"), F.col(c).isNull().alias("_gap"),
+                     F.col(f"h_{c}").alias("_h"), F.col(f"p_{c}").alias("_p"))
             for c in cols
-        ]))).where(F.col("_gap")).drop("_gap")
-    by_hour = means(POINT_DIR + ["hour"], "h")
-    by_point = means(POINT_DIR, "p")
-    hour_cond = [gaps[k] == by_hour[k] for k in POINT_DIR] + [gaps["hour"].eqNullSafe(by_hour["hour"])]
-    joined = (
-        gaps.join(by_hour, hour_cond, "left").drop(by_hour["count_point_id"])
-        .drop(by_hour["direction_of_travel"]).drop(by_hour["hour"])
-        .join(by_point, POINT_DIR, "left")
-    )
-    pick_h = F.coalesce(*[F.when(F.col("vehicle_type") == c, F.col(f"h_{c}")) for c in cols])
-    pick_p = F.coalesce(*[F.when(F.col("vehicle_type") == c, F.col(f"p_{c}")) for c in cols])
-    return joined.select(
+        ]), lambda value: value["_gap"])))
+    return gaps.select(
         *POINT_DIR, "count_date", "hour", "vehicle_type",
-        F.round(F.coalesce(pick_h, pick_p)).cast("bigint").alias("imputed"),
-        F.when(pick_h.isNotNull(), "point_hour").when(pick_p.isNotNull(), "point")
+        F.round(F.coalesce("_h", "_p")).cast("bigint").alias("imputed"),
+        F.when(F.col("_h").isNotNull(), "point_hour").when(F.col("_p").isNotNull(), "point")
         .otherwise("none").alias("source"),
     )
 

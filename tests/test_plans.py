@@ -51,3 +51,8 @@ def test_count_rows_move_once_when_facts_are_written(spark, small):
         text = plan_text(facts.StarInputs(spark, small).kept())
     assert re.search(r"hashpartitioning\(count_time#\d+L, \d+\)", text)
     assert not re.search(r"hashpartitioning\(count_time#\d+L, road_name", text)
+
+
+def test_imputed_counts_need_no_table_of_all_groups(spark, small):
+    text = plan_text(reports.impute_missing_counts(spark, small))
+    assert "HashAggregate" not in text and len(re.findall(r"hashpartitioning", text)) == 1
