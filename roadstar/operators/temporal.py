@@ -1,9 +1,9 @@
 """Joins on time distance: all pairs within a band, and the nearest event.
 
-Both split time into buckets as wide as the tolerance and copy each event into
-its own bucket and both neighbours, so any two rows less than one tolerance
-apart meet in exactly one ``(key, bucket)`` group.  A hot key is thereby spread
-over its buckets, and no group grows beyond a few tolerances of events.
+Both split time into buckets and copy each event into every bucket that is less than
+one tolerance away, so any two rows less than one tolerance apart meet in exactly one
+``(key, bucket)`` group.  A hot key is thereby spread over its buckets, and no group
+grows beyond a few tolerances of events.
 """
 
 from __future__ import annotations
@@ -12,15 +12,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BUCKET = "_time_bucket"
+#: Width of a bucket of the nearest event in tolerances.  No pairs are formed there, so wide
+#: buckets cost nothing, and few events lie near enough to an edge to be copied.
+WIDE = 7
 
 
 def _bucket(t: Column, width: int) -> Column:
     return F.floor(t / F.lit(width)).cast("bigint")
 
 
-def _spread(events: DataFrame, time_col: str, width: int) -> DataFrame:
-    b = _bucket(F.col(time_col), width)
-    return events.withColumn(_BUCKET, F.explode(F.array(b - 1, b, b + 1)))
+def _spread(events: DataFrame, time_col: str, width: int, tolerance: int) -> DataFrame:
+    t = F.col(time_col)
+    return events.withColumn(_BUCKET, F.explode(F.sequence(_bucket(t - tolerance, width), _bucket(t + tolerance, width))))
 
 
 def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
@@ -32,7 +35,7 @@ def band_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     The bucket column is dropped from the result.
     """
     lb = left.withColumn(_BUCKET, _bucket(F.col(left_time), tolerance))
-    rb = _spread(right, right_time, tolerance).withColumnRenamed(_BUCKET, "_rb")
+    rb = _spread(right, right_time, tolerance, tolerance).withColumnRenamed(_BUCKET, "_rb")
     cond = [
         lb[left_key] == rb[right_key],
         lb[_BUCKET] == rb["_rb"],
@@ -52,15 +55,16 @@ def nearest_event(probes: DataFrame, events: DataFrame, key: str, probe_time: st
     ``event_time``, the ``payload`` columns and ``distance``; the event columns
     are NULL when no event qualifies.
 
-    Per ``(key, bucket)`` group the probes and the events of three buckets are
+    Per ``(key, bucket)`` group the probes and the events in and around it are
     sorted once each way, carrying the last event forward with a running
     ``last(ignorenulls)``: no pairs are formed.
     """
+    width = WIDE * tolerance
     probe_keys = (
         probes.select(F.col(key).alias("_k"), F.col(probe_time).cast("bigint").alias("_t"))
         .where(F.col("_k").isNotNull() & F.col("_t").isNotNull())
         .distinct()
-        .withColumn(_BUCKET, _bucket(F.col("_t"), tolerance))
+        .withColumn(_BUCKET, _bucket(F.col("_t"), width))
         .withColumn("_is_probe", F.lit(1))
         .withColumn("_ev", F.lit(None).cast(_event_type(events, event_time, payload)))
     )
@@ -68,7 +72,7 @@ def nearest_event(probes: DataFrame, events: DataFrame, key: str, probe_time: st
         events.where(F.col(key).isNotNull() & F.col(event_time).isNotNull())
         .select(F.col(key).alias("_k"), F.col(event_time).cast("bigint").alias("_t"),
                 F.struct(F.col(event_time).cast("bigint").alias("_et"), *payload).alias("_ev")),
-        "_t", tolerance,
+        "_t", width, tolerance,
     ).withColumn("_is_probe", F.lit(0))
     stacked = probe_keys.unionByName(ev)
     running = Window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -162,14 +162,14 @@ def weather_coverage(counts: DataFrame, lines: DataFrame, by_month: bool = False
 
 # -- compatible-mode facts ---------------------------------------------------------
 
-def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame):
+def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame, d_road: DataFrame | None = None):
     """Count rows with a complete road key and time, and the per-key nearest matching report.
 
     ``reports`` holds parsed reports (``ons``, ``timestamp``, ``description``);
     ``descriptions`` the weather dimension's descriptions.  Everything stays on
-    natural keys: a road id identifies exactly one road key, and weather ids
-    rank descriptions in code point order, so ordering by description is
-    ordering by id.  Surrogate ids are attached only to the rows that survive.
+    natural keys, as weather ids rank descriptions in code point order, so ordering by
+    description is ordering by id.  Only with ``d_road`` the five road parts give way to
+    the road id, which identifies exactly one road key and takes less room.
     """
     complete = F.least(*[F.col(k).isNotNull() for k in schemas.ROAD_KEY])
     c = (
@@ -177,6 +177,8 @@ def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame)
         .where(F.col("count_time").isNotNull() & complete)
         .select("direction_of_travel", "count_time", AUTH, *schemas.ROAD_KEY, *schemas.VEHICLE_COLUMNS)
     )
+    if d_road is not None:
+        c = c.join(broadcast_if_small(d_road), schemas.ROAD_KEY, "inner").drop(*schemas.ROAD_KEY)
     matched = one_per_time(
         reports.where(F.col("ons").isNotNull() & F.col("timestamp").isNotNull())
         .join(broadcast_if_small(descriptions.select("description")), "description", "inner")
@@ -190,9 +192,12 @@ def _fact_inputs(counts: DataFrame, reports: DataFrame, descriptions: DataFrame)
     return c, nearest
 
 
-def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFrame) -> DataFrame:
+def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFrame,
+                    d_road: DataFrame | None = None) -> DataFrame:
     """The count rows the established load keeps, with their weather description.
 
+    They have the five road parts, or the road id if ``d_road`` is given.
+
     A count row needs all five road parts, a count time and a report of its
     authority under a day away whose description is a dimension entry.  Per
     (count time, road) one row is kept: least distance, then earlier report,
@@ -204,18 +209,19 @@ def kept_count_rows(counts: DataFrame, reports: DataFrame, descriptions: DataFra
     the join and the choice share this: a count row moves once for both.  The rows of
     one time are bounded by the number of count points.
     """
-    c, nearest = _fact_inputs(counts, reports, descriptions)
+    c, nearest = _fact_inputs(counts, reports, descriptions, d_road)
+    road = schemas.ROAD_KEY if d_road is None else ["D_road_id"]
     candidates = c.repartition("count_time").join(
         nearest.repartition("count_time").hint("shuffle_hash"), [AUTH, "count_time"], "inner")
     order = F.struct(
         "distance", "report_time", "description", AUTH, "direction_of_travel",
         *schemas.VEHICLE_COLUMNS,
     )
-    best = candidates.groupBy("count_time", *schemas.ROAD_KEY).agg(F.min(order).alias("_b"))
+    best = candidates.groupBy("count_time", *road).agg(F.min(order).alias("_b"))
     return best.select(
         F.col("_b.direction_of_travel").alias("direction_of_travel"),
         F.col(f"_b.{AUTH}").alias(AUTH),
-        "count_time", *schemas.ROAD_KEY,
+        "count_time", *road,
         F.col("_b.description").alias("description"),
         *[F.col(f"_b.{v}").alias(v) for v in schemas.VEHICLE_COLUMNS],
     )
@@ -247,12 +253,11 @@ def rides_facts_from_reports(counts: DataFrame, reports: DataFrame, d_road: Data
                              d_weather: DataFrame, written: bool = False) -> DataFrame:
     """Facts as the established load computes them (see :func:`kept_count_rows`).
 
-    Road and weather ids are looked up for the kept rows only, then each row
-    becomes one fact per vehicle class.
+    Road ids are looked up before rows move, weather ids for the kept rows only, then each
+    row becomes one fact per vehicle class.
     """
     kept = (
-        kept_count_rows(counts, reports, d_weather)
-        .join(broadcast_if_small(d_road), schemas.ROAD_KEY, "inner")
+        kept_count_rows(counts, reports, d_weather, d_road)
         .join(broadcast_if_small(d_weather), "description", "inner")
         .withColumnRenamed("count_time", "D_time_id")
     )

@@ -56,3 +56,10 @@ def test_count_rows_move_once_when_facts_are_written(spark, small):
 def test_imputed_counts_need_no_table_of_all_groups(spark, small):
     text = plan_text(reports.impute_missing_counts(spark, small))
     assert "HashAggregate" not in text and len(re.findall(r"hashpartitioning", text)) == 1
+
+
+def test_count_rows_move_with_their_road_id(spark, small):
+    text = plan_text(facts.build_rides_facts(spark, small))
+    moved = re.findall(r"Input \[\d+\]: \[([^\n]*)\]\nArguments: hashpartitioning", text)
+    wide = [columns for columns in moved if "cars_and_taxis" in columns]
+    assert wide and not [columns for columns in wide if "start_junction_road_name" in columns]
