@@ -223,6 +223,15 @@ def test_raw_files_with_other_column_orders_and_unreadable_numbers(spark, tmp_pa
     assert good.where("id = 3 AND name IS NULL").count() == 1
     (row,) = bad.collect()
     assert (row["reason"], row["name"], row["id"]) == ("unreadable id", "lost", "n/a") and row["file"].endswith("a2.csv")
+    kept = inputs.split_readable(text, schema, f"{tmp_path}/kept")
+    assert [sorted(map(repr, df.collect())) for df in kept] == [sorted(map(repr, df.collect())) for df in (good, bad)]
+
+
+def test_raw_count_files_are_read_once(spark, small, tmp_path):
+    inputs.counts(spark, small).write.csv(f"{tmp_path}/mainData1.csv", header=True)
+    good, bad = inputs.raw_counts(spark, str(tmp_path))
+    assert good.count() == inputs.counts(spark, small).count() and bad.count() == 0
+    assert not [f for df in (good, bad) for f in df.inputFiles() if "mainData" in f]
 
 
 def test_join_check_sees_lost_and_repeated_keys(spark, small):
