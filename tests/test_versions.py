@@ -7,7 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from roadstar import schemas
+from roadstar.operators.joins import without_repeats
+from roadstar.plans import dimensions as dims
+from roadstar.plans.facts import rides_facts_lossless
 from roadstar.session import scratch_path
+from roadstar.sources import inputs
 from roadstar.sources.versions import differing_parts, store_version, version_changes
 
 
@@ -56,3 +60,26 @@ def test_equal_and_empty_versions(spark):
     assert list(_changes(spark, none, some).values()) == [1]
     with pytest.raises(AnalysisException):
         store_version(spark.createDataFrame([], schemas.F_RIDES), some)
+
+
+def test_versions_are_compared_by_count_row(spark, small):
+    counts, lines = inputs.counts(spark, small), inputs.weather_lines(spark, small)
+    road, weather = dims.road_dim(counts), dims.weather_dim(lines)
+    folder = scratch_path(spark, "version-test")
+    for name, rows in (("old", counts), ("new", counts.where("count_point_id % 20 <> 0"))):
+        store_version(rides_facts_lossless(rows, lines, road, weather, together=True), f"{folder}/{name}")
+    changes = version_changes(spark, f"{folder}/old", f"{folder}/new")
+    removed = rides_facts_lossless(counts.where("count_point_id % 20 = 0"), lines, road, weather)
+    assert {tuple(r)[:-1]: -r["change"] for r in changes.collect()} == Counter(
+        tuple(r) for r in removed.select(*changes.columns[:-1]).collect())
+    # Rows are compared whole, and only those that differ are taken apart.
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Union") and plan[:plan.index("Union")].count("Aggregate") == 2
+
+
+def test_only_possible_repeats_are_moved_whole(spark):
+    rows = [(1, None), (None, 1), (1, None), (2, 2), (2, 2), (3, 3)]
+    got = without_repeats(spark.createDataFrame(rows, "a int, b int"))
+    assert Counter(tuple(r) for r in got.collect()) == Counter(set(rows))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
